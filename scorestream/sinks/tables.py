@@ -138,7 +138,9 @@ class ResultTable:
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.name)
+            .partitionBy(*self.partition_by)
+            .parquet(self.location())
         )
+        self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
