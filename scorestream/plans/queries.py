@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorestream import schemas
-from scorestream.operators import activity, approx, dedupe, messages, parsing, rankings, reports, scores
+from scorestream.operators import activity, approx, dedupe, graph, messages, models, parsing, rankings, reports, scores
 from scorestream.plans import batch
 from scorestream.plans.incremental import IncrementalUserTotals, before_hour, files_after
 from scorestream.plans.run import JobRun
@@ -333,6 +333,26 @@ def sample_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsing.parse_events(sampled)
 
 
+def team_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams linked through shared players, grouped into connected components."""
+    return graph.team_user_components(_accepted_lines(spark, data_dir))
+
+
+def robot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robot probability per user from its scoring rhythm."""
+    return models.robot_detection(_timed_lines(spark, data_dir))
+
+
+def forecast_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's forecast total for its next hour."""
+    return models.forecast_team_scores(_timed_lines(spark, data_dir))
+
+
+def user_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Play-style cluster per user."""
+    return models.user_activity_clusters(_timed_lines(spark, data_dir))
+
+
 # -- messages -----------------------------------------------------------------
 
 
