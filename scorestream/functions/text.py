@@ -28,14 +28,23 @@ def strip_ascii(col: Column) -> Column:
     return F.btrim(col, F.lit(ASCII_WHITESPACE))
 
 
+def integer_digits(col: Column) -> Column:
+    """The signed digits of a feed integer field, or ``''`` when it is not one."""
+    return F.regexp_extract(col, INTEGER_FIELD_PATTERN, 1)
+
+
+def digits_to_long(digits: Column) -> Column:
+    """BIGINT of signed digits from ``integer_digits``; NULL if empty or beyond 64 bits."""
+    return F.when(digits != "", digits.try_cast("bigint"))
+
+
 def parse_integer_field(col: Column) -> Column:
     """Read a feed integer field as BIGINT, or NULL when it is not one.
 
     Accepts surrounding ASCII whitespace, a sign and an ``L`` suffix, and
     rejects decimals, exponents, empty text and values outside 64 bits.
     """
-    digits = F.regexp_extract(col, INTEGER_FIELD_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    return digits_to_long(integer_digits(col))
 
 
 def parse_bare_integer(col: Column) -> Column:

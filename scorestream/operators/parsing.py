@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorestream.functions.text import parse_integer_field, strip_ascii
+from scorestream.functions.text import digits_to_long, integer_digits, strip_ascii
 from scorestream.functions.time import event_time_from_millis
 
 EVENT_COLUMNS = ("user", "team", "score", "timestamp", "timestamp_string")
@@ -35,30 +35,40 @@ REASON_NO_TIMESTAMP_ATTRIBUTE = "no timestamp attribute"
 REASON_BAD_TIMESTAMP_ATTRIBUTE = "timestamp attribute is not a valid epoch time"
 
 _PARTS = "__parts"
+_SCORE_DIGITS = "__score_digits"
+_TIMESTAMP_DIGITS = "__timestamp_digits"
 
 
 def with_parsed_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the five event columns and ``parse_error`` (NULL for a good line).
 
-    The line is split once; the later projection reads the split array, so
-    the per-field work is not repeated for every output column.
+    The line is split once and each integer field is matched once, in
+    projections of their own; the typed fields are then produced together
+    by one generator. Spark does not push a later filter below a generator,
+    so the validity test reuses these values instead of repeating the
+    regular expressions in a filter next to the scan.
     """
-    parts = F.split(F.col(value_col), ",", 6)
-    staged = df.withColumn(_PARTS, parts)
+    value = F.col(value_col)
+    split = df.select(*df.columns, F.split(value, ",", 6).alias(_PARTS))
 
     def field(i: int) -> Column:
         return F.get(F.col(_PARTS), i)
 
-    score = parse_integer_field(field(2))
-    timestamp = parse_integer_field(field(3))
+    matched = split.select(
+        *df.columns,
+        _PARTS,
+        integer_digits(field(2)).alias(_SCORE_DIGITS),
+        integer_digits(field(3)).alias(_TIMESTAMP_DIGITS),
+    )
+    score = digits_to_long(F.col(_SCORE_DIGITS))
+    timestamp = digits_to_long(F.col(_TIMESTAMP_DIGITS))
     error: Column = (
-        F.when(F.col(value_col).isNull(), F.lit(REASON_NULL_LINE))
+        F.when(value.isNull(), F.lit(REASON_NULL_LINE))
         .when(field(4).isNull(), F.lit(REASON_TOO_FEW_FIELDS))
         .when(score.isNull(), F.lit(REASON_BAD_SCORE))
         .when(timestamp.isNull(), F.lit(REASON_BAD_TIMESTAMP))
     )
-    return staged.select(
-        *[c for c in df.columns],
+    fields = F.struct(
         strip_ascii(field(0)).alias("user"),
         strip_ascii(field(1)).alias("team"),
         score.alias("score"),
@@ -66,6 +76,7 @@ def with_parsed_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
         field(4).alias("timestamp_string"),
         error.alias("parse_error"),
     )
+    return matched.select(*df.columns, F.inline(F.array(fields)))
 
 
 def is_parsed() -> Column:

@@ -29,12 +29,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return schemas.conform(df, declared) if declared is not None else df
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster runs at once.
+
+    Raw lines are parsed with regular expressions, which is CPU work done by
+    the scan's own tasks. A table stored as one or two row groups would be
+    parsed by one or two tasks while the rest of the cluster idles, so such
+    an input is redistributed round-robin first. A large input already scans
+    as many partitions and is left alone, so this never adds a shuffle of
+    big data.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "score_lines")
+    return spread_small_input(read_table(spark, data_dir, "score_lines"))
 
 
 def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "score_messages")
+    return spread_small_input(read_table(spark, data_dir, "score_messages"))
 
 
 def game_events(spark: SparkSession, data_dir: str) -> DataFrame:

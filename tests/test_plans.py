@@ -14,7 +14,8 @@ def test_user_totals_shuffle_once_and_stay_in_jvm(spark, small_dir):
     lines = tables.score_lines(spark, small_dir)
     totals = scores.format_user_scores(scores.sum_score_by_key(parsing.parse_events(lines), "user"))
     plan = _plan(totals)
-    assert plan.count("Exchange") == 1
+    # One hash shuffle for the total; a tiny input may also be spread round-robin first.
+    assert plan.count("hashpartitioning") == 1
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "ReadSchema: struct<value:string>" in plan or "struct<value:string>" in plan
 
@@ -22,7 +23,7 @@ def test_user_totals_shuffle_once_and_stay_in_jvm(spark, small_dir):
 def test_hourly_totals_shuffle_once(spark, small_dir):
     events = parsing.timed_events(tables.score_lines(spark, small_dir))
     plan = _plan(scores.team_scores(events, scores.HOUR))
-    assert plan.count("Exchange") == 1
+    assert plan.count("hashpartitioning") == 1
     assert "EvalPython" not in plan
 
 
@@ -30,3 +31,9 @@ def test_lookup_pushes_filter_to_scan(spark, small_dir):
     history = reports.team_score_history(tables.team_window_scores(spark, small_dir), "CobaltIbex")
     plan = _plan(history)
     assert "PushedFilters: [IsNotNull(team), EqualTo(team,CobaltIbex)]" in plan
+
+
+def test_parse_filter_stays_above_the_generator(spark, small_dir):
+    events = parsing.parse_events(tables.score_lines(spark, small_dir))
+    plan = _plan(events)
+    assert plan.count("regexp_extract") == 2
