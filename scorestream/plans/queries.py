@@ -407,8 +407,10 @@ def _append_windows(spark: SparkSession, data_dir: str, job: str, duration: str,
     run = JobRun(spark, job)
     stream, _ = _landed(spark, data_dir, run)
     paths = run.stream("team_scores")
-    streams.append_stream(streams.windowed_team_scores_plan(stream, duration, delay), paths)
-    streams.quarantine_stream(read_message_stream(spark, run.path("landing")), run.stream("quarantine"))
+    streams.run_together(
+        streams.start_append(streams.windowed_team_scores_plan(stream, duration, delay), paths),
+        streams.start_quarantine(read_message_stream(spark, run.path("landing")), run.stream("quarantine")),
+    )
     return streams.read_sink(spark, paths.output, schemas.TEAM_SCORES)
 
 
@@ -488,8 +490,10 @@ def import_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = JobRun(spark, "import_messages_stream")
     stream, landing = _landed(spark, data_dir, run)
     paths = run.stream("events")
-    streams.import_stream(stream, paths)
-    streams.quarantine_stream(read_message_stream(spark, landing), run.stream("quarantine"))
+    streams.run_together(
+        streams.start_import(stream, paths),
+        streams.start_quarantine(read_message_stream(spark, landing), run.stream("quarantine")),
+    )
     return streams.read_sink(spark, paths.output, schemas.TIMED_EVENTS)
 
 

@@ -86,20 +86,36 @@ def approx_distinct_users_plan(messages: DataFrame, duration: str, delay: str) -
 # -- jobs ------------------------------------------------------------------
 
 
+def start_append(plan: DataFrame, paths: StreamPaths) -> StreamingQuery:
+    """Start appending a plan's output to a file sink until the landed input is consumed."""
+    return _file_sink(plan, paths)
+
+
+def run_together(*queries: StreamingQuery) -> None:
+    """Wait for several started queries, which run side by side on the cluster."""
+    for query in queries:
+        run_until_caught_up(query)
+
+
 def append_stream(plan: DataFrame, paths: StreamPaths) -> None:
     """Append a plan's output to a file sink until the landed input is consumed."""
-    run_until_caught_up(_file_sink(plan, paths))
+    run_until_caught_up(start_append(plan, paths))
+
+
+def start_quarantine(messages: DataFrame, paths: StreamPaths) -> StreamingQuery:
+    """Start appending every unusable message, with its reason, to a quarantine sink."""
+    return _file_sink(msg.message_rejects(messages), paths)
 
 
 def quarantine_stream(messages: DataFrame, paths: StreamPaths) -> None:
     """Append every unusable message, with its reason, to a quarantine sink."""
-    run_until_caught_up(_file_sink(msg.message_rejects(messages), paths))
+    run_until_caught_up(start_quarantine(messages, paths))
 
 
-def import_stream(messages: DataFrame, paths: StreamPaths) -> None:
-    """Append usable messages as typed, timed events; nothing is dropped by lateness."""
+def start_import(messages: DataFrame, paths: StreamPaths) -> StreamingQuery:
+    """Start appending usable messages as typed, timed events; nothing is dropped by lateness."""
     events = msg.timed_message_events(messages)
-    run_until_caught_up(_file_sink(schemas.conform(events, schemas.TIMED_EVENTS), paths))
+    return _file_sink(schemas.conform(events, schemas.TIMED_EVENTS), paths)
 
 
 def foreach_batch_stream(
