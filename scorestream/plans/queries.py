@@ -469,11 +469,16 @@ def team_scores_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals kept in a keyed table, open windows included."""
     run = JobRun(spark, "team_scores_stream_upsert")
     stream, _ = _landed(spark, data_dir, run)
-    table = run.table("team_scores", schemas.TEAM_SCORES)
+    table = run.table("team_scores", streams.TEAM_SCORES_BY_DAY, partition_by=("window_date",))
     streams.upsert_team_scores_stream(
-        stream, table, run.stream("team_scores").checkpoint, scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY
+        stream,
+        table,
+        run.stream("team_scores").checkpoint,
+        run.path("merge_staging"),
+        scores.THIRTY_SECONDS,
+        streams.LOSSLESS_DELAY,
     )
-    return table.read()
+    return table.read().select(*schemas.TEAM_SCORES.names)
 
 
 def user_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:

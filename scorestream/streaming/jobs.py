@@ -9,6 +9,7 @@ idempotent per batch id.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -131,17 +132,33 @@ def foreach_batch_stream(
     run_until_caught_up(query)
 
 
-def upsert_team_scores_stream(messages: DataFrame, table: ResultTable, checkpoint: str, duration: str, delay: str) -> None:
+# Team window totals stored by UTC date of the window, so a micro-batch
+# rewrites only the days it touches.
+TEAM_SCORES_BY_DAY = schemas.declare(
+    *[(f.name, f.dataType) for f in schemas.TEAM_SCORES.fields], ("window_date", schemas.T.DateType())
+)
+
+
+def with_window_date(team_scores: DataFrame) -> DataFrame:
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / F.lit(86_400)).cast("int"))
+    return team_scores.select(*schemas.TEAM_SCORES.names, day.alias("window_date"))
+
+
+def upsert_team_scores_stream(
+    messages: DataFrame, table: ResultTable, checkpoint: str, staging_root: str, duration: str, delay: str
+) -> None:
     """Keep a table keyed by (team, window_start) current, open windows included.
 
     Update mode emits the full new total of every window a batch touched;
     merging it replaces the stored total, so replaying a batch after a
-    failure writes the same values again.
+    failure writes the same values again. The table is partitioned by the
+    window's date and each batch rewrites only the dates it touched.
     """
     plan = windowed_team_scores_plan(messages, duration, delay)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(schemas.conform(batch, table.schema), ["team", "window_start"])
+        updates = with_window_date(schemas.conform(batch, schemas.TEAM_SCORES))
+        table.merge_partitions(updates, ["team", "window_start"], f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}")
 
     foreach_batch_stream(plan, checkpoint, merge, mode="update")
 

@@ -88,3 +88,13 @@ def test_incremental_merge_skips_a_file_merged_twice(spark, scratch):
     assert totals.merge_file(lines, "x/scores-20260301-01.csv")
     assert not totals.merge_file(lines, "x/scores-20260301-01.csv")
     assert sorted(totals.totals().collect()) == [(3, "a"), (5, "b")]
+
+
+def test_partition_merge_rewrites_only_touched_partitions(spark, scratch):
+    schema = schemas.declare(("k", schemas.STRING), ("n", schemas.LONG), ("day", schemas.STRING))
+    table = _table(spark, scratch, schema, partition_by=("day",))
+    table.overwrite_partitions(spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d1"), ("a", 3, "d2")], schema))
+    updates = spark.createDataFrame([("a", 10, "d1"), ("c", 4, "d1")], schema)
+    table.merge_partitions(updates, ["k", "day"], f"{scratch}/staging-1")
+    table.merge_partitions(updates, ["k", "day"], f"{scratch}/staging-2")
+    assert sorted(table.read().collect()) == [("a", 3, "d2"), ("a", 10, "d1"), ("b", 2, "d1"), ("c", 4, "d1")]
