@@ -39,8 +39,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     as many partitions and is left alone, so this never adds a shuffle of
     big data.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as scanned.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 

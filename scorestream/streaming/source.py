@@ -77,4 +77,7 @@ def land_messages(
     chunks = plan_chunks(messages, min_chunks, rows_per_file)
     for bounds in chunks:
         land_chunk(messages, landing_dir, bounds)
+    if not chunks:
+        # An empty replay still creates the folder, so the stream can start.
+        messages.sparkSession.createDataFrame([], schemas.SCORE_MESSAGES).write.mode("append").parquet(landing_dir)
     return chunks
