@@ -55,11 +55,22 @@ def parse_errors_by_file(lines: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line texts that occur more than once, with their count and first position.
 
-    ``min`` over a ``(source_file, line_no)`` struct is a partial aggregate,
-    so even a text repeated in a third of all rows is combined before the
-    shuffle.
+    Most lines are unique, so grouping by the full text would shuffle almost
+    every line. Lines are first counted by a 64-bit hash of their text (a
+    partial aggregate of eight-byte keys); only lines whose hash repeats are
+    kept, by a semi-join that adaptive execution broadcasts when the repeated
+    hashes are few and shuffles otherwise; only those lines are grouped by
+    their exact text. Hash collisions merely add candidates, which the exact
+    grouping then filters out. ``min`` over a ``(source_file, line_no)``
+    struct is a partial aggregate too, so a text repeated in a third of all
+    rows is combined before its shuffle.
     """
-    grouped = lines.groupBy("value").agg(
+    hashed = lines.withColumn("text_hash", F.xxhash64("value"))
+    repeated = (
+        hashed.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= 2).select("text_hash")
+    )
+    candidates = hashed.join(repeated, "text_hash", "left_semi")
+    grouped = candidates.groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("source_file", "line_no")).alias("first"),
     )
