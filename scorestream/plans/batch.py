@@ -19,9 +19,9 @@ from scorestream.sinks.tables import ResultTable
 def _record_metrics(observation: Observation, metrics: ResultTable | None) -> dict:
     counts = observation.get
     if metrics is not None:
-        spark = metrics.spark
-        row = spark.createDataFrame(
-            [(int(counts.get("ParsedRecords", 0)), int(counts.get("ParseErrors", 0)))], schemas.PARSE_METRICS
+        row = metrics.spark.range(1).select(
+            F.lit(int(counts.get("ParsedRecords", 0))).cast("bigint").alias("ParsedRecords"),
+            F.lit(int(counts.get("ParseErrors", 0))).cast("bigint").alias("ParseErrors"),
         )
         metrics.append(row)
     return counts

@@ -87,7 +87,7 @@ class IncrementalUserTotals:
             "user",
         )
         files = self.merged_files().unionByName(
-            self.spark.createDataFrame([(source_file,)], MERGED_FILES)
+            self.spark.range(1).select(F.lit(source_file).cast("string").alias("source_file"))
         )
         self._commit(merged, files)
         return True

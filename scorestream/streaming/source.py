@@ -81,3 +81,34 @@ def land_messages(
         # An empty replay still creates the folder, so the stream can start.
         messages.sparkSession.createDataFrame([], schemas.SCORE_MESSAGES).write.mode("append").parquet(landing_dir)
     return chunks
+
+
+def _header(name: str):
+    """The first Kafka header called ``name``, as a string, or NULL."""
+    matching = F.filter(F.col("headers"), lambda h: h["key"] == F.lit(name))
+    return F.get(matching, 0)["value"].cast("string")
+
+
+def kafka_to_envelope(records: DataFrame) -> DataFrame:
+    """Map Kafka records onto the message envelope used by every streaming job.
+
+    ``records`` has the columns of Spark's Kafka source read with
+    ``includeHeaders``: the payload is the record value, the publish time the
+    record timestamp, the attributes the ``timestamp`` and ``unique_id``
+    headers, and the message id is ``topic/partition/offset``, which a
+    redelivered record keeps. Works on batch and streaming DataFrames.
+    """
+    attributes = F.map_filter(
+        F.create_map(
+            F.lit("timestamp"), _header("timestamp"),
+            F.lit("unique_id"), _header("unique_id"),
+        ),
+        lambda _, v: v.isNotNull(),
+    )
+    message_id = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    return records.select(
+        message_id.alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("value").cast("string").alias("value"),
+        F.when(F.col("headers").isNotNull(), attributes).alias("attributes"),
+    )
