@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 MIN_EVENT_MILLIS = -62135596800000
 MAX_EVENT_MILLIS = 253402300799999
 
-# The readable time the feed writes after the epoch timestamp.
-READABLE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def millis_in_range(millis: Column) -> Column:
     """True when epoch milliseconds fall in years 1 to 9999, NULL when NULL."""
@@ -36,15 +33,24 @@ def floor_to_seconds(ts: Column) -> Column:
 def utc_readable_seconds(millis: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of floor(millis / 1000) seconds in UTC.
 
-    A TIMESTAMP_NTZ built from the epoch offset is formatted as is, so the
-    session time zone plays no part.
+    Built from integer day and time-of-day parts: formatting a timestamp
+    would pass through the session time zone, which shifts wall-clock times
+    that fall into a daylight-saving gap of that zone.
     """
-    seconds = F.floor(millis / F.lit(1000)).cast("bigint")
-    ntz = F.make_timestamp_ntz(
-        F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+    seconds = F.floor(millis.cast("decimal(20,0)") / F.lit(1000))
+    days = F.floor(seconds / F.lit(86_400))
+    of_day = (seconds - days * F.lit(86_400)).cast("int")
+
+    def two_digits(value: Column) -> Column:
+        return F.lpad(value.cast("string"), 2, "0")
+
+    clock = F.concat_ws(
+        ":",
+        two_digits(F.floor(of_day / 3600)),
+        two_digits(F.floor(F.pmod(of_day, F.lit(3600)) / 60)),
+        two_digits(F.pmod(of_day, F.lit(60))),
     )
-    local = F.timestamp_add("SECOND", seconds, ntz)
-    return F.date_format(local, READABLE_TIME_FORMAT)
+    return F.concat(F.date_from_unix_date(days.cast("int")).cast("string"), F.lit(" "), clock)
 
 
 def parse_readable_seconds(text: Column) -> Column:
