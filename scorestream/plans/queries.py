@@ -485,9 +485,10 @@ def user_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-user totals over the message stream."""
     run = JobRun(spark, "user_scores_stream")
     stream, _ = _landed(spark, data_dir, run)
-    table = run.table("user_scores", schemas.USER_SCORES)
-    streams.user_totals_stream(stream, table, run.stream("user_scores").checkpoint)
-    return table.read()
+    table = run.table("user_score_updates", streams.USER_TOTAL_UPDATES, partition_by=("batch_id",))
+    log = streams.KeyedUpdateLog(table, ["user"])
+    streams.user_totals_stream(stream, log, run.stream("user_scores").checkpoint)
+    return log.current().select(*schemas.USER_SCORES.names)
 
 
 def import_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -163,20 +163,50 @@ def upsert_team_scores_stream(
     foreach_batch_stream(plan, checkpoint, merge, mode="update")
 
 
-def user_totals_stream(messages: DataFrame, table: ResultTable, checkpoint: str) -> None:
-    """Running per-user totals; after each batch the table holds all current totals.
+class KeyedUpdateLog:
+    """Latest values per key, kept as a log of per-batch updates.
+
+    Each micro-batch writes only the rows it changed into its own
+    ``batch_id`` partition, overwriting that partition if the batch is
+    replayed, so a batch costs what it changed rather than the whole table.
+    Readers resolve the current value of every key as its entry from the
+    highest batch; ``max_by`` is a partial aggregate, so that read spreads
+    over the cluster.
+    """
+
+    def __init__(self, table: ResultTable, keys: list[str]) -> None:
+        if table.partition_by != ("batch_id",):
+            raise ValueError("the update log must be partitioned by batch_id")
+        self.table = table
+        self.keys = keys
+        self.values = [n for n in table.schema.names if n not in keys and n != "batch_id"]
+
+    def write_batch(self, updates: DataFrame, batch_id: int) -> None:
+        stamped = updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.table.overwrite_partitions(stamped.select(*self.table.schema.names))
+
+    def current(self) -> DataFrame:
+        latest = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("latest")
+        resolved = self.table.read().groupBy(*self.keys).agg(latest)
+        return resolved.select(*self.keys, *[F.col(f"latest.{v}").alias(v) for v in self.values])
+
+
+USER_TOTAL_UPDATES = schemas.declare(("total_score", schemas.LONG), ("user", schemas.STRING), ("batch_id", schemas.LONG))
 
-    Update mode emits only the users a batch changed, and the merge swaps
-    in their new totals, so each batch rewrites only what changed in state
-    and the table is replaced atomically.
+
+def user_totals_stream(messages: DataFrame, log: KeyedUpdateLog, checkpoint: str) -> None:
+    """Running per-user totals; after each batch the log resolves to all current totals.
+
+    Update mode emits the new running total of every user the batch changed;
+    only those rows are written.
     """
     events = msg.timed_message_events(messages)
     plan = scores.format_user_scores(scores.sum_score_by_key(events, "user"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(schemas.conform(batch, table.schema), ["user"])
+    def record(batch: DataFrame, batch_id: int) -> None:
+        log.write_batch(schemas.conform(batch, schemas.USER_SCORES), batch_id)
 
-    foreach_batch_stream(plan, checkpoint, merge, mode="update")
+    foreach_batch_stream(plan, checkpoint, record, mode="update")
 
 
 def parse_metrics_stream(messages: DataFrame, table: ResultTable, checkpoint: str) -> None:

@@ -76,3 +76,18 @@ def test_restart_midway_writes_each_window_once(spark, scratch):
     _land(spark, landing, FILES[2:] + [SENTINEL], first_id=100)
     assert _run(spark, scratch, "10 minutes") == [(0, 25), (30, 38), (90, 64)]
     assert os.path.isdir(f"{scratch}/ckpt/offsets")
+
+
+def test_update_log_resolves_latest_values_and_replays_idempotently(spark, scratch):
+    import uuid
+
+    from scorestream.sinks.tables import ResultTable
+
+    table = ResultTable(
+        spark, f"default.log_{uuid.uuid4().hex[:8]}", streams.USER_TOTAL_UPDATES, f"{scratch}/log", ("batch_id",)
+    )
+    log = streams.KeyedUpdateLog(table, ["user"])
+    log.write_batch(spark.createDataFrame([(5, "a"), (1, "b")], schemas.USER_SCORES), 0)
+    log.write_batch(spark.createDataFrame([(7, "a")], schemas.USER_SCORES), 1)
+    log.write_batch(spark.createDataFrame([(7, "a")], schemas.USER_SCORES), 1)
+    assert sorted((r.user, r.total_score) for r in log.current().collect()) == [("a", 7), ("b", 1)]
