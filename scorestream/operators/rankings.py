@@ -1,8 +1,9 @@
 """Leaderboards and per-team histories built on score totals.
 
-Window functions here run over aggregated rows (one per team and hour, or
-one per user and team), never over raw events, so no partition holds more
-than a key's distinct hours or users.
+Window functions here run over aggregated rows (one per team and hour, per
+team and window, or per team and distinct total), never over raw events or
+a team's users, so no partition holds more than a key's distinct hours or
+distinct totals.
 """
 
 from __future__ import annotations
@@ -41,10 +42,24 @@ def hourly_team_leaders(hourly: DataFrame) -> DataFrame:
 
 
 def user_rank_in_team(events: DataFrame) -> DataFrame:
-    """Each user's total and rank within every team it scored for."""
+    """Each user's total and rank within every team it scored for.
+
+    rank = 1 + number of the team's users with a strictly larger total, so
+    it depends only on how many users hold each total. The ordered window
+    therefore runs over each team's distinct totals with their user counts,
+    not over its users, and the ranks are joined back on (team, total).
+    """
     pairs = events.groupBy("team", "user").agg(F.sum("score").alias("total_score"))
-    by_total = Window.partitionBy("team").orderBy(F.col("total_score").desc())
-    return pairs.withColumn("rank", F.rank().over(by_total).cast("int"))
+    histogram = pairs.groupBy("team", "total_score").agg(F.count(F.lit(1)).alias("n_users"))
+    larger = Window.partitionBy("team").orderBy(F.col("total_score").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = histogram.select(
+        "team",
+        "total_score",
+        (F.coalesce(F.sum("n_users").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
+    )
+    return pairs.join(ranks, ["team", "total_score"]).select("team", "user", "total_score", "rank")
 
 
 def team_running_total(hourly: DataFrame) -> DataFrame:

@@ -29,15 +29,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return schemas.conform(df, declared) if declared is not None else df
 
 
+# Spread an input only when its scan would fill at most a quarter of the cluster's task slots.
+SPREAD_BELOW_FRACTION_INV = 4
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster runs at once.
+    """Spread an input that scans as far fewer partitions than the cluster runs at once.
 
     Raw lines are parsed with regular expressions, which is CPU work done by
     the scan's own tasks. A table stored as one or two row groups would be
-    parsed by one or two tasks while the rest of the cluster idles, so such
-    an input is redistributed round-robin first. A large input already scans
-    as many partitions and is left alone, so this never adds a shuffle of
-    big data.
+    parsed by one or two tasks while the rest of the cluster idles, so an
+    input whose scan fills at most a quarter of the task slots is
+    redistributed round-robin first. A large input already scans as many
+    partitions and is left alone, so this never adds a shuffle of big data.
     """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
@@ -45,7 +49,7 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the input as scanned.
         return df
-    if partitions < target:
+    if partitions * SPREAD_BELOW_FRACTION_INV <= target:
         return df.repartition(target)
     return df
 
