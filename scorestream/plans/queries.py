@@ -396,6 +396,10 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- streaming jobs -------------------------------------------------------------
 
+APPROX_DISTINCT_USERS = schemas.declare(
+    ("team", schemas.STRING), ("window_start", schemas.TIMESTAMP), ("n_users", schemas.LONG)
+)
+
 
 def _landed(spark: SparkSession, data_dir: str, run: JobRun) -> tuple[DataFrame, str]:
     landing = run.path("landing")
@@ -405,13 +409,15 @@ def _landed(spark: SparkSession, data_dir: str, run: JobRun) -> tuple[DataFrame,
 
 def _append_windows(spark: SparkSession, data_dir: str, job: str, duration: str, delay: str) -> DataFrame:
     run = JobRun(spark, job)
-    stream, _ = _landed(spark, data_dir, run)
-    paths = run.stream("team_scores")
+    stream, landing = _landed(spark, data_dir, run)
+    results = run.table("team_scores", schemas.TEAM_SCORES)
     streams.run_together(
-        streams.start_append(streams.windowed_team_scores_plan(stream, duration, delay), paths),
-        streams.start_quarantine(read_message_stream(spark, run.path("landing")), run.stream("quarantine")),
+        streams.start_append(streams.windowed_team_scores_plan(stream, duration, delay), results, run.checkpoint("team_scores")),
+        streams.start_quarantine(
+            read_message_stream(spark, landing), run.table("message_rejects", schemas.MESSAGE_REJECTS), run.checkpoint("quarantine")
+        ),
     )
-    return streams.read_sink(spark, paths.output, schemas.TEAM_SCORES)
+    return results.read()
 
 
 def team_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,33 +442,35 @@ def team_scores_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = run.path("landing")
     chunks = plan_chunks(messages_df, 4, 1_000_000)
     half = len(chunks) // 2
-    paths = run.stream("team_scores")
+    results = run.table("team_scores", schemas.TEAM_SCORES)
     for part in (chunks[:half], chunks[half:]):
         for bounds in part:
             land_chunk(messages_df, landing, bounds)
-        plan = streams.windowed_team_scores_plan(read_message_stream(spark, landing), scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY)
-        streams.append_stream(plan, paths)
-    return streams.read_sink(spark, paths.output, schemas.TEAM_SCORES)
+        plan = streams.windowed_team_scores_plan(
+            read_message_stream(spark, landing), scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY
+        )
+        streams.append_stream(plan, results, run.checkpoint("team_scores"))
+    return results.read()
 
 
 def team_scores_stream_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals counting each published event once."""
     run = JobRun(spark, "team_scores_stream_deduped")
     stream, _ = _landed(spark, data_dir, run)
-    paths = run.stream("team_scores")
+    results = run.table("team_scores", schemas.TEAM_SCORES)
     plan = streams.deduped_team_scores_plan(stream, scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY)
-    streams.append_stream(plan, paths)
-    return streams.read_sink(spark, paths.output, schemas.TEAM_SCORES)
+    streams.append_stream(plan, results, run.checkpoint("team_scores"))
+    return results.read()
 
 
 def approx_distinct_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per team and closed hour from the message stream."""
     run = JobRun(spark, "approx_distinct_users_stream")
     stream, _ = _landed(spark, data_dir, run)
-    paths = run.stream("distinct_users")
-    streams.append_stream(streams.approx_distinct_users_plan(stream, scores.HOUR, streams.LOSSLESS_DELAY), paths)
-    schema = schemas.declare(("team", schemas.STRING), ("window_start", schemas.TIMESTAMP), ("n_users", schemas.LONG))
-    return streams.read_sink(spark, paths.output, schema)
+    results = run.table("distinct_users", APPROX_DISTINCT_USERS)
+    plan = streams.approx_distinct_users_plan(stream, scores.HOUR, streams.LOSSLESS_DELAY)
+    streams.append_stream(schemas.conform(plan, APPROX_DISTINCT_USERS), results, run.checkpoint("distinct_users"))
+    return results.read()
 
 
 def team_scores_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -473,7 +481,7 @@ def team_scores_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.upsert_team_scores_stream(
         stream,
         table,
-        run.stream("team_scores").checkpoint,
+        run.checkpoint("team_scores"),
         run.path("merge_staging"),
         scores.THIRTY_SECONDS,
         streams.LOSSLESS_DELAY,
@@ -487,7 +495,7 @@ def user_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, _ = _landed(spark, data_dir, run)
     table = run.table("user_score_updates", streams.USER_TOTAL_UPDATES, partition_by=("batch_id",))
     log = streams.KeyedUpdateLog(table, ["user"])
-    streams.user_totals_stream(stream, log, run.stream("user_scores").checkpoint)
+    streams.user_totals_stream(stream, log, run.checkpoint("user_scores"))
     return log.current().select(*schemas.USER_SCORES.names)
 
 
@@ -495,12 +503,14 @@ def import_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming load of usable messages into an events table."""
     run = JobRun(spark, "import_messages_stream")
     stream, landing = _landed(spark, data_dir, run)
-    paths = run.stream("events")
+    events = run.table("events", schemas.TIMED_EVENTS)
     streams.run_together(
-        streams.start_import(stream, paths),
-        streams.start_quarantine(read_message_stream(spark, landing), run.stream("quarantine")),
+        streams.start_import(stream, events, run.checkpoint("events")),
+        streams.start_quarantine(
+            read_message_stream(spark, landing), run.table("message_rejects", schemas.MESSAGE_REJECTS), run.checkpoint("quarantine")
+        ),
     )
-    return streams.read_sink(spark, paths.output, schemas.TIMED_EVENTS)
+    return events.read()
 
 
 def stream_parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,7 +518,7 @@ def stream_parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     run = JobRun(spark, "stream_parse_metrics")
     stream, _ = _landed(spark, data_dir, run)
     table = run.table("batch_parse_metrics", streams.BATCH_PARSE_METRICS, partition_by=("batch_id",))
-    streams.parse_metrics_stream(stream, table, run.stream("parse_metrics").checkpoint)
+    streams.parse_metrics_stream(stream, table, run.checkpoint("parse_metrics"))
     return streams.total_parse_metrics(table)
 
 
@@ -516,6 +526,6 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message the stream cannot use, with the reason."""
     run = JobRun(spark, "stream_quarantine")
     stream, _ = _landed(spark, data_dir, run)
-    paths = run.stream("quarantine")
-    streams.quarantine_stream(stream, paths)
-    return streams.read_sink(spark, paths.output, schemas.MESSAGE_REJECTS)
+    rejects = run.table("message_rejects", schemas.MESSAGE_REJECTS)
+    streams.quarantine_stream(stream, rejects, run.checkpoint("quarantine"))
+    return rejects.read()

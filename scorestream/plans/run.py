@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from scorestream.sinks.tables import ResultTable
-from scorestream.streaming.jobs import StreamPaths
 from scorestream.workspace import new_run_dir
 
 
@@ -16,8 +15,7 @@ class JobRun:
     """Names and locations for one run of a job.
 
     Tables go to a run-specific database whose folder lies under the shared
-    checkpoint folder; streaming jobs get their own output and checkpoint
-    folders there.
+    checkpoint folder; each streaming query gets its own checkpoint folder there.
     """
 
     def __init__(self, spark: SparkSession, job: str) -> None:
@@ -29,8 +27,9 @@ class JobRun:
     def table(self, name: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> ResultTable:
         return ResultTable(self.spark, f"{self.database}.{name}", schema, f"{self.dir}/tables/{name}", partition_by)
 
-    def stream(self, name: str) -> StreamPaths:
-        return StreamPaths(output=f"{self.dir}/streams/{name}/output", checkpoint=f"{self.dir}/streams/{name}/checkpoint")
+    def checkpoint(self, name: str) -> str:
+        """Checkpoint folder of one streaming query of this run."""
+        return f"{self.dir}/checkpoints/{name}"
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"

@@ -2,18 +2,17 @@
 
 Each job is a streaming DataFrame plan plus a sink and a checkpoint. The
 plans reuse the batch operators unchanged; only the source, the watermark
-and the sink differ. Every sink is exactly-once across restarts: the Parquet
-file sink commits through its metadata log, and ``foreachBatch`` sinks are
-idempotent per batch id.
+and the sink differ. Every sink is exactly-once across restarts: appends go
+to declared catalog tables through the file sink, which commits through its
+metadata log, and ``foreachBatch`` sinks are idempotent per batch id.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +21,7 @@ from scorestream.operators import messages as msg
 from scorestream.operators import parsing, scores
 from scorestream.operators.approx import approx_distinct_users_windowed
 from scorestream.operators.dedupe import dedupe_message_stream
+from scorestream.schemas import require_schema
 from scorestream.sinks.tables import ResultTable
 
 # Watermark delay that keeps every late event of the feed (events arrive at
@@ -29,14 +29,6 @@ from scorestream.sinks.tables import ResultTable
 LOSSLESS_DELAY = "10 minutes"
 
 
-@dataclass
-class StreamPaths:
-    """Where one streaming job keeps its output and checkpoint."""
-
-    output: str
-    checkpoint: str
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
@@ -45,21 +37,21 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _file_sink(df: DataFrame, paths: StreamPaths, mode: str = "append", available_now: bool = True) -> StreamingQuery:
-    writer = (
+def _table_sink(df: DataFrame, table: ResultTable, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """Start writing a stream into a declared catalog table until the landed input is consumed.
+
+    The table is created first if missing; its location then holds the file
+    sink's commit log, so batch readers of the table see only committed
+    micro-batches.
+    """
+    require_schema(df, table.schema)
+    table.create_if_missing()
+    return (
         df.writeStream.outputMode(mode)
-        .format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .toTable(table.name)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Committed output of a file sink (its metadata log decides which files count)."""
-    return spark.read.schema(schema).parquet(path)
 
 
 # -- plans -----------------------------------------------------------------
@@ -87,9 +79,9 @@ def approx_distinct_users_plan(messages: DataFrame, duration: str, delay: str) -
 # -- jobs ------------------------------------------------------------------
 
 
-def start_append(plan: DataFrame, paths: StreamPaths) -> StreamingQuery:
-    """Start appending a plan's output to a file sink until the landed input is consumed."""
-    return _file_sink(plan, paths)
+def start_append(plan: DataFrame, table: ResultTable, checkpoint: str) -> StreamingQuery:
+    """Start appending a plan's output to ``table``."""
+    return _table_sink(plan, table, checkpoint)
 
 
 def run_together(*queries: StreamingQuery) -> None:
@@ -98,25 +90,25 @@ def run_together(*queries: StreamingQuery) -> None:
         run_until_caught_up(query)
 
 
-def append_stream(plan: DataFrame, paths: StreamPaths) -> None:
-    """Append a plan's output to a file sink until the landed input is consumed."""
-    run_until_caught_up(start_append(plan, paths))
+def append_stream(plan: DataFrame, table: ResultTable, checkpoint: str) -> None:
+    """Append a plan's output to ``table`` until the landed input is consumed."""
+    run_until_caught_up(start_append(plan, table, checkpoint))
 
 
-def start_quarantine(messages: DataFrame, paths: StreamPaths) -> StreamingQuery:
-    """Start appending every unusable message, with its reason, to a quarantine sink."""
-    return _file_sink(msg.message_rejects(messages), paths)
+def start_quarantine(messages: DataFrame, table: ResultTable, checkpoint: str) -> StreamingQuery:
+    """Start appending every unusable message, with its reason, to a quarantine table."""
+    return _table_sink(msg.message_rejects(messages), table, checkpoint)
 
 
-def quarantine_stream(messages: DataFrame, paths: StreamPaths) -> None:
-    """Append every unusable message, with its reason, to a quarantine sink."""
-    run_until_caught_up(start_quarantine(messages, paths))
+def quarantine_stream(messages: DataFrame, table: ResultTable, checkpoint: str) -> None:
+    """Append every unusable message, with its reason, to a quarantine table."""
+    run_until_caught_up(start_quarantine(messages, table, checkpoint))
 
 
-def start_import(messages: DataFrame, paths: StreamPaths) -> StreamingQuery:
+def start_import(messages: DataFrame, table: ResultTable, checkpoint: str) -> StreamingQuery:
     """Start appending usable messages as typed, timed events; nothing is dropped by lateness."""
     events = msg.timed_message_events(messages)
-    return _file_sink(schemas.conform(events, schemas.TIMED_EVENTS), paths)
+    return _table_sink(schemas.conform(events, schemas.TIMED_EVENTS), table, checkpoint)
 
 
 def foreach_batch_stream(

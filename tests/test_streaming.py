@@ -37,11 +37,18 @@ def _land(spark, landing, files, first_id=0, malformed_last=False):
         time.sleep(0.02)
 
 
+def _results(spark, root):
+    from scorestream.sinks.tables import ResultTable
+
+    name = "default.s_" + os.path.basename(root).replace("-", "_")
+    return ResultTable(spark, name, schemas.TEAM_SCORES, f"{root}/out")
+
+
 def _run(spark, root, delay):
     plan = streams.windowed_team_scores_plan(read_message_stream(spark, f"{root}/landing"), "30 seconds", delay)
-    paths = streams.StreamPaths(f"{root}/out", f"{root}/ckpt")
-    streams.append_stream(plan, paths)
-    out = streams.read_sink(spark, paths.output, schemas.TEAM_SCORES)
+    results = _results(spark, root)
+    streams.append_stream(plan, results, f"{root}/ckpt")
+    out = results.read()
     rows = out.select(((F.unix_millis("window_start") - BASE_MS) / 1000).cast("int").alias("s"), "total_score").collect()
     return sorted((r.s, r.total_score) for r in rows)
 
