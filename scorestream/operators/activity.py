@@ -157,3 +157,48 @@ def user_sessions(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
         "n_events",
         "total_score",
     )
+
+
+def user_activity_span(events: DataFrame) -> DataFrame:
+    """First and last event time, event count, distinct teams and total score per user."""
+    return events.groupBy("user").agg(
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_distinct("team").alias("n_teams"),
+        F.sum("score").alias("total_score"),
+    )
+
+
+def late_lines(events: DataFrame, min_lag_ms: int = 60_000, chunk_lines: int = 10_000) -> DataFrame:
+    """Lines whose event time lags the newest event time of the earlier lines of their file.
+
+    A running maximum in line order would put a whole export file into one
+    task. Instead each file is cut into chunks of ``chunk_lines`` line
+    numbers: each chunk's maximum is a partial aggregate, a prefix maximum
+    over a file's chunks (one row per chunk) gives the newest time before
+    each chunk, and the running maximum inside a chunk is a window over at
+    most ``chunk_lines`` rows.
+    """
+    millis = F.unix_millis("event_time")
+    keyed = events.select(
+        "source_file", "line_no", "event_time", millis.alias("ms"),
+        F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("bigint").alias("chunk"),
+    )
+    chunk_max = keyed.groupBy("source_file", "chunk").agg(F.max("ms").alias("chunk_max"))
+    before_chunk = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.select("source_file", "chunk", F.max("chunk_max").over(before_chunk).alias("before_chunk"))
+    before_line = Window.partitionBy("source_file", "chunk").orderBy("line_no").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    within = keyed.withColumn("before_in_chunk", F.max("ms").over(before_line))
+    joined = within.join(prefix, ["source_file", "chunk"])
+    newest_before = F.greatest(F.col("before_chunk"), F.col("before_in_chunk"))
+    lag = newest_before - F.col("ms")
+    return joined.select(
+        "source_file",
+        "line_no",
+        "event_time",
+        F.timestamp_millis(newest_before).alias("newest_before"),
+        lag.alias("lag_ms"),
+    ).filter(F.col("lag_ms") > min_lag_ms)

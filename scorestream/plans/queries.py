@@ -302,6 +302,17 @@ def team_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.team_activity_span(_timed_lines(spark, data_dir))
 
 
+def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last activity, events, teams and total per user."""
+    return activity.user_activity_span(_timed_lines(spark, data_dir))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines more than a minute older than the newest earlier line of their file."""
+    lines = tables.score_lines(spark, data_dir)
+    return activity.late_lines(parsing.timed_events(lines, keep=("source_file", "line_no")))
+
+
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_sessions(_timed_lines(spark, data_dir))
 

@@ -302,3 +302,19 @@ SELECT "user", team, score, "timestamp", timestamp_string, {_ts('attr_ms')} AS e
 
 STREAM_PARSE_COUNTERS_SQL = _with(LINES_CTE, MESSAGES_CTE) + """
 SELECT count(*) FILTER (WHERE ok) AS "ParsedRecords", count(*) FILTER (WHERE NOT ok) AS "ParseErrors" FROM mparsed"""
+
+USER_SPANS_SQL = _with(LINES_CTE) + f"""
+SELECT "user", {_ts('min("timestamp")')} AS first_event_time, {_ts('max("timestamp")')} AS last_event_time,
+       count(*) AS n_events, count(DISTINCT team) AS n_teams, CAST(sum(score) AS BIGINT) AS total_score
+FROM timed GROUP BY 1"""
+
+LATE_LINES_SQL = _with(
+    LINES_CTE,
+    """m AS (SELECT source_file, line_no, "timestamp",
+                max("timestamp") OVER (PARTITION BY source_file ORDER BY line_no
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+         FROM timed)""",
+) + f"""
+SELECT source_file, line_no, {_ts('"timestamp"')} AS event_time, {_ts('newest')} AS newest_before,
+       newest - "timestamp" AS lag_ms
+FROM m WHERE newest - "timestamp" > 60000"""

@@ -84,3 +84,22 @@ def test_date_partitioned_rerun_replaces_only_its_dates(spark, scratch):
     batch.import_events_by_date(day2_only, table, rejects)
     assert sorted(r.user for r in table.read().collect()) == ["a", "z"]
     assert {r.line_no for r in rejects.read().collect()} == {3}
+
+
+def test_late_lines_across_chunks_match_brute_force(spark, small_dir):
+    from scorestream.operators import activity
+
+    events = parsing.timed_events(tables.score_lines(spark, small_dir), keep=("source_file", "line_no"))
+    got = {
+        (r.source_file, r.line_no): r.lag_ms
+        for r in activity.late_lines(events, min_lag_ms=1_000, chunk_lines=3).collect()
+    }
+    rows = sorted((r.source_file, r.line_no, r.ms) for r in events.select("source_file", "line_no", F.unix_millis("event_time").alias("ms")).collect())
+    expected, newest, current_file = {}, None, None
+    for source_file, line_no, ms in rows:
+        if source_file != current_file:
+            current_file, newest = source_file, None
+        if newest is not None and newest - ms > 1_000:
+            expected[(source_file, line_no)] = newest - ms
+        newest = ms if newest is None else max(newest, ms)
+    assert got == expected and expected

@@ -42,6 +42,8 @@ CHECKED = {
     "multi_team_users": reference_sql.MULTI_TEAM_USERS_SQL,
     "team_activity_span": reference_sql.TEAM_SPANS_SQL,
     "user_sessions": reference_sql.USER_SESSIONS_SQL,
+    "user_activity_span": reference_sql.USER_SPANS_SQL,
+    "late_line_report": reference_sql.LATE_LINES_SQL,
     "sliding_team_scores": reference_sql.SLIDING_HOUR_TEAM_TOTALS_SQL,
     "message_round_trip": reference_sql.ROUND_TRIP_EVENTS_SQL,
     "read_event_messages": reference_sql.MESSAGE_FIELDS_SQL,
