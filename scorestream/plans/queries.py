@@ -505,7 +505,8 @@ def user_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     run = JobRun(spark, "user_scores_stream")
     stream, _ = _landed(spark, data_dir, run)
     table = run.table("user_score_updates", streams.USER_TOTAL_UPDATES, partition_by=("batch_id",))
-    log = streams.KeyedUpdateLog(table, ["user"])
+    base = run.table("user_score_base", streams.USER_TOTAL_UPDATES)
+    log = streams.KeyedUpdateLog(table, ["user"], base)
     streams.user_totals_stream(stream, log, run.checkpoint("user_scores"))
     return log.current().select(*schemas.USER_SCORES.names)
 

@@ -156,47 +156,80 @@ def upsert_team_scores_stream(
 
 
 class KeyedUpdateLog:
-    """Latest values per key, kept as a log of per-batch updates.
+    """Latest values per key, kept as a log of per-batch updates plus a compacted base.
 
     Each micro-batch writes only the rows it changed into its own
     ``batch_id`` partition, overwriting that partition if the batch is
     replayed, so a batch costs what it changed rather than the whole table.
     Readers resolve the current value of every key as its entry from the
     highest batch; ``max_by`` is a partial aggregate, so that read spreads
-    over the cluster.
+    over the cluster. ``compact`` folds everything resolved so far into the
+    base table (replaced atomically), after which reads skip the log
+    partitions it covers.
     """
 
-    def __init__(self, table: ResultTable, keys: list[str]) -> None:
+    def __init__(self, table: ResultTable, keys: list[str], base: ResultTable | None = None) -> None:
         if table.partition_by != ("batch_id",):
             raise ValueError("the update log must be partitioned by batch_id")
         self.table = table
         self.keys = keys
+        self.base = base
         self.values = [n for n in table.schema.names if n not in keys and n != "batch_id"]
 
     def write_batch(self, updates: DataFrame, batch_id: int) -> None:
         stamped = updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         self.table.overwrite_partitions(stamped.select(*self.table.schema.names))
 
+    def _compacted_through(self) -> int | None:
+        if self.base is None or not self.base.exists():
+            return None
+        return self.base.read().agg(F.max("batch_id")).first()[0]
+
+    def _entries(self) -> DataFrame:
+        log = self.table.read()
+        through = self._compacted_through()
+        if through is None:
+            return log
+        return self.base.read().unionByName(log.filter(F.col("batch_id") > F.lit(through)))
+
     def current(self) -> DataFrame:
         latest = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("latest")
-        resolved = self.table.read().groupBy(*self.keys).agg(latest)
+        resolved = self._entries().groupBy(*self.keys).agg(latest)
         return resolved.select(*self.keys, *[F.col(f"latest.{v}").alias(v) for v in self.values])
 
+    def compact(self) -> None:
+        """Replace the base with every key's latest entry, stamped with the newest batch."""
+        if self.base is None:
+            raise ValueError("no base table to compact into")
+        latest = F.max_by(F.struct(*self.values), F.col("batch_id")).alias("latest")
+        entries = self._entries()
+        through = entries.agg(F.max("batch_id")).first()[0]
+        if through is None:
+            return
+        resolved = entries.groupBy(*self.keys).agg(latest).select(
+            *self.keys, *[F.col(f"latest.{v}").alias(v) for v in self.values]
+        )
+        stamped = resolved.withColumn("batch_id", F.lit(through).cast("bigint"))
+        self.base.replace(stamped.select(*self.base.schema.names))
+
 
 USER_TOTAL_UPDATES = schemas.declare(("total_score", schemas.LONG), ("user", schemas.STRING), ("batch_id", schemas.LONG))
 
 
-def user_totals_stream(messages: DataFrame, log: KeyedUpdateLog, checkpoint: str) -> None:
+def user_totals_stream(messages: DataFrame, log: KeyedUpdateLog, checkpoint: str, compact_every: int = 100) -> None:
     """Running per-user totals; after each batch the log resolves to all current totals.
 
     Update mode emits the new running total of every user the batch changed;
-    only those rows are written.
+    only those rows are written. Every ``compact_every`` batches the log is
+    compacted into its base, if it has one.
     """
     events = msg.timed_message_events(messages)
     plan = scores.format_user_scores(scores.sum_score_by_key(events, "user"))
 
     def record(batch: DataFrame, batch_id: int) -> None:
         log.write_batch(schemas.conform(batch, schemas.USER_SCORES), batch_id)
+        if log.base is not None and (batch_id + 1) % compact_every == 0:
+            log.compact()
 
     foreach_batch_stream(plan, checkpoint, record, mode="update")
 

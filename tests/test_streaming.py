@@ -98,3 +98,23 @@ def test_update_log_resolves_latest_values_and_replays_idempotently(spark, scrat
     log.write_batch(spark.createDataFrame([(7, "a")], schemas.USER_SCORES), 1)
     log.write_batch(spark.createDataFrame([(7, "a")], schemas.USER_SCORES), 1)
     assert sorted((r.user, r.total_score) for r in log.current().collect()) == [("a", 7), ("b", 1)]
+
+
+def test_update_log_compaction_keeps_the_same_answer(spark, scratch):
+    import uuid
+
+    from scorestream.sinks.tables import ResultTable
+
+    suffix = uuid.uuid4().hex[:8]
+    table = ResultTable(spark, f"default.clog_{suffix}", streams.USER_TOTAL_UPDATES, f"{scratch}/log", ("batch_id",))
+    base = ResultTable(spark, f"default.cbase_{suffix}", streams.USER_TOTAL_UPDATES, f"{scratch}/base")
+    log = streams.KeyedUpdateLog(table, ["user"], base)
+    log.write_batch(spark.createDataFrame([(5, "a"), (1, "b")], schemas.USER_SCORES), 0)
+    log.write_batch(spark.createDataFrame([(7, "a")], schemas.USER_SCORES), 1)
+    log.compact()
+    log.write_batch(spark.createDataFrame([(4, "b"), (2, "c")], schemas.USER_SCORES), 2)
+    expected = [("a", 7), ("b", 4), ("c", 2)]
+    assert sorted((r.user, r.total_score) for r in log.current().collect()) == expected
+    log.compact()
+    assert sorted((r.user, r.total_score) for r in log.current().collect()) == expected
+    assert sorted((r.user, r.total_score) for r in base.read().collect()) == expected
