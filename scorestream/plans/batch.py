@@ -70,13 +70,6 @@ def total_user_scores(
     return _record_metrics(observation, metrics)
 
 
-def total_team_windows(
-    events: DataFrame, duration: str, floor_seconds: bool = False
-) -> DataFrame:
-    """Team totals per tumbling window of timed events, in the team scores layout."""
-    return scores.team_scores(events, duration, floor_seconds)
-
-
 def windowed_team_scores(
     lines: DataFrame,
     duration: str,
@@ -89,6 +82,6 @@ def windowed_team_scores(
     parsed, observation = _observed_parse(lines)
     accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
     timed = accepted.filter(F.col("event_time").isNotNull())
-    totals.append(total_team_windows(timed, duration, floor_seconds))
+    totals.append(scores.team_scores(timed, duration, floor_seconds))
     rejects.append(parsing.reject_lines_with_time(lines))
     return _record_metrics(observation, metrics)

@@ -70,9 +70,7 @@ def import_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.read()
 
 
-EVENTS_BY_DATE = schemas.declare(
-    *[(f.name, f.dataType) for f in schemas.GAME_EVENTS.fields], ("event_date", schemas.T.DateType())
-)
+EVENTS_BY_DATE = schemas.EVENTS_BY_DATE
 
 
 def import_events_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,10 +370,7 @@ def encode_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run = JobRun(spark, "encode_event_messages")
     out = run.path("messages_json")
     messages.encode_event_messages(tables.game_events(spark, data_dir)).write.json(out)
-    schema = schemas.declare(
-        ("event_id", schemas.STRING), ("value", schemas.STRING), ("attributes", schemas.T.MapType(schemas.STRING, schemas.STRING))
-    )
-    return spark.read.schema(schema).json(out)
+    return spark.read.schema(schemas.ENCODED_MESSAGES).json(out)
 
 
 def message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

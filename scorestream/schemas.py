@@ -17,6 +17,8 @@ def declare(*fields: tuple[str, T.DataType]) -> T.StructType:
 STRING = T.StringType()
 LONG = T.LongType()
 TIMESTAMP = T.TimestampType()
+DATE = T.DateType()
+STRING_MAP = T.MapType(STRING, STRING, True)
 
 # Raw export lines: one row per line of an hourly export file.
 SCORE_LINES = declare(("source_file", STRING), ("line_no", LONG), ("value", STRING))
@@ -26,7 +28,7 @@ SCORE_MESSAGES = declare(
     ("message_id", STRING),
     ("publish_time", TIMESTAMP),
     ("value", STRING),
-    ("attributes", T.MapType(STRING, STRING, True)),
+    ("attributes", STRING_MAP),
 )
 
 # The events table loaded from the feed.
@@ -41,6 +43,12 @@ GAME_EVENTS = declare(
 # Parsed events that keep the position of their line.
 PARSED_LINES = declare(("source_file", STRING), ("line_no", LONG), *[(f.name, f.dataType) for f in GAME_EVENTS.fields])
 
+# Loaded events partitioned by the UTC date of their event time.
+EVENTS_BY_DATE = declare(*[(f.name, f.dataType) for f in GAME_EVENTS.fields], ("event_date", DATE))
+
+# Wire messages made from stored events.
+ENCODED_MESSAGES = declare(("event_id", STRING), ("value", STRING), ("attributes", STRING_MAP))
+
 # Totals per user over all time.
 USER_SCORES = declare(("total_score", LONG), ("user", STRING))
 

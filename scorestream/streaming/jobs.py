@@ -127,7 +127,7 @@ def foreach_batch_stream(
 # Team window totals stored by UTC date of the window, so a micro-batch
 # rewrites only the days it touches.
 TEAM_SCORES_BY_DAY = schemas.declare(
-    *[(f.name, f.dataType) for f in schemas.TEAM_SCORES.fields], ("window_date", schemas.T.DateType())
+    *[(f.name, f.dataType) for f in schemas.TEAM_SCORES.fields], ("window_date", schemas.DATE)
 )
 
 
