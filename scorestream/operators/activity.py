@@ -185,13 +185,14 @@ def late_lines(events: DataFrame, min_lag_ms: int = 60_000, chunk_lines: int = 1
         "source_file", "line_no", "event_time", millis.alias("ms"),
         F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("bigint").alias("chunk"),
     )
-    chunk_max = keyed.groupBy("source_file", "chunk").agg(F.max("ms").alias("chunk_max"))
-    before_chunk = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.select("source_file", "chunk", F.max("chunk_max").over(before_chunk).alias("before_chunk"))
     before_line = Window.partitionBy("source_file", "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, -1
     )
     within = keyed.withColumn("before_in_chunk", F.max("ms").over(before_line))
+    # Already partitioned by (source_file, chunk), so the chunk maxima need no further shuffle.
+    chunk_max = within.groupBy("source_file", "chunk").agg(F.max("ms").alias("chunk_max"))
+    before_chunk = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.select("source_file", "chunk", F.max("chunk_max").over(before_chunk).alias("before_chunk"))
     joined = within.join(prefix, ["source_file", "chunk"])
     newest_before = F.greatest(F.col("before_chunk"), F.col("before_in_chunk"))
     lag = newest_before - F.col("ms")
