@@ -240,63 +240,78 @@ def game_events_hourly_team_scores(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def user_hourly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and event count per user and hour of event time, for per-player histories."""
     return activity.user_hourly_scores(_timed_lines(spark, data_dir))
 
 
 def daily_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score and event count per team and UTC calendar day."""
     return activity.daily_team_scores(_timed_lines(spark, data_dir))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard: users ranked by total score, rank at most 10, ties kept."""
     return rankings.top_ranked(_user_totals(spark, data_dir), "user", 10)
 
 
 def hourly_team_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour, the team or teams with the highest hourly total."""
     return rankings.hourly_team_leaders(_hourly(spark, data_dir))
 
 
 def user_rank_in_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's total and rank within every team it scored for."""
     return rankings.user_rank_in_team(_accepted_lines(spark, data_dir))
 
 
 def team_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative score of each team over its hours, for score-history charts."""
     return rankings.team_running_total(_hourly(spark, data_dir))
 
 
 def team_window_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each team's hourly total against its previous active hour."""
     return rankings.team_window_delta(_hourly(spark, data_dir))
 
 
 def team_window_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a team scored more than three deviations above its usual hourly total."""
     return rankings.team_window_outliers(_hourly(spark, data_dir))
 
 
 def team_window_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's share of all points scored in each 30-second window."""
     windows = scores.team_scores(_timed_lines(spark, data_dir), scores.THIRTY_SECONDS)
     return rankings.team_window_share(windows)
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each score value occurs among parsed events, a check on the feed."""
     return activity.score_distribution(_accepted_lines(spark, data_dir))
 
 
 def parse_errors_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: lines, parsed lines and rejected lines, to find bad deliveries."""
     return activity.parse_errors_by_file(tables.score_lines(spark, data_dir))
 
 
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines delivered more than once, with their count and first position."""
     return activity.duplicate_lines(tables.score_lines(spark, data_dir))
 
 
 def readable_time_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per offset between the readable time text and the epoch timestamp, revealing producer time zones."""
     return activity.readable_time_offsets(_accepted_lines(spark, data_dir))
 
 
 def multi_team_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who scored for more than one team, such as shared robot accounts."""
     return activity.multi_team_users(_accepted_lines(spark, data_dir))
 
 
 def team_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last event time, event count and total score per team name."""
     return activity.team_activity_span(_timed_lines(spark, data_dir))
 
 
@@ -312,26 +327,32 @@ def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's play split into sessions at gaps of ten minutes or more."""
     return activity.user_sessions(_timed_lines(spark, data_dir))
 
 
 def sliding_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team totals over one-hour windows sliding every ten minutes."""
     return scores.sliding_team_scores(_timed_lines(spark, data_dir), 60, 10)
 
 
 def approx_distinct_users_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct players per team over all time (HyperLogLog++)."""
     return approx.approx_distinct_users_per_team(_accepted_lines(spark, data_dir))
 
 
 def approx_distinct_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct active players per hour across all teams."""
     return approx.approx_distinct_users_hourly(_timed_lines(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of event scores per team."""
     return approx.approx_score_quantiles(_accepted_lines(spark, data_dir))
 
 
 def approx_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most active players by event count."""
     return approx.top_users_by_events(_accepted_lines(spark, data_dir), 10)
 
 
@@ -380,6 +401,7 @@ def message_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered message: payload, attribute event time and unique id."""
     return messages.read_event_messages(tables.score_messages(spark, data_dir))
 
 
@@ -393,10 +415,12 @@ def read_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages whose event time lags their publish time by more than a minute."""
     return messages.late_messages(tables.score_messages(spark, data_dir))
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One delivery per published event, removing redeliveries and publisher retries."""
     return dedupe.dedupe_messages(tables.score_messages(spark, data_dir))
 
 
