@@ -1,17 +1,20 @@
 """Whole batch jobs: read lines, parse, set rejects aside, total, write tables.
 
-Each job parses its input once per output it writes. The parser counters
-ride along the main write as an observation, so counting costs no extra
-pass; the rejects table is a second pass over the input, which Spark prunes
-to the columns it needs.
+Each job writes two outputs from one parse: the parsed lines are persisted
+on the executors' disks for the length of the job, so the results and the
+rejects do not read and parse the raw text twice. A lost executor's blocks
+are recomputed from the lineage. The parser counters ride along the first
+write as an observation, so counting costs no extra pass.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorestream import schemas
+from scorestream.functions.time import event_time_from_millis
 from scorestream.operators import parsing, scores
 from scorestream.sinks.tables import ResultTable
 
@@ -28,9 +31,21 @@ def _record_metrics(observation: Observation, metrics: ResultTable | None) -> di
 
 
 def _observed_parse(lines: DataFrame) -> tuple[DataFrame, Observation]:
+    """Parsed lines, persisted for the job's several writes, and their counters."""
     observation = Observation("parse")
     parsed = parsing.with_parsed_fields(lines).observe(observation, *parsing.parse_counters())
-    return parsed, observation
+    return parsed.persist(StorageLevel.DISK_ONLY), observation
+
+
+def _rejects(parsed: DataFrame, with_time: bool = False) -> DataFrame:
+    """Rejected rows of an already parsed frame, with their reason."""
+    reason = F.col("parse_error")
+    if with_time:
+        reason = F.coalesce(
+            reason,
+            F.when(event_time_from_millis(F.col("timestamp")).isNull(), F.lit(parsing.REASON_EVENT_TIME_RANGE)),
+        )
+    return parsed.select("source_file", "line_no", "value", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def import_events(
@@ -38,9 +53,12 @@ def import_events(
 ) -> dict:
     """Load every accepted line once into ``events`` (bag semantics) and set the rest aside."""
     parsed, observation = _observed_parse(lines)
-    loaded = parsed.filter(parsing.is_parsed()).select(*parsing.EVENT_COLUMNS)
-    events.append(schemas.conform(loaded, schemas.GAME_EVENTS))
-    rejects.append(parsing.reject_lines(lines))
+    try:
+        loaded = parsed.filter(parsing.is_parsed()).select(*parsing.EVENT_COLUMNS)
+        events.append(schemas.conform(loaded, schemas.GAME_EVENTS))
+        rejects.append(_rejects(parsed))
+    finally:
+        parsed.unpersist()
     return _record_metrics(observation, metrics)
 
 
@@ -52,10 +70,15 @@ def import_events_by_date(lines: DataFrame, events: ResultTable, rejects: Result
     """
     from scorestream.operators.activity import utc_date
 
-    timed = parsing.timed_events(lines)
-    dated = timed.select(*parsing.EVENT_COLUMNS, utc_date("timestamp").alias("event_date"))
-    events.overwrite_partitions(dated)
-    rejects.append(parsing.reject_lines_with_time(lines))
+    parsed, _ = _observed_parse(lines)
+    try:
+        accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
+        timed = accepted.filter(F.col("event_time").isNotNull())
+        dated = timed.select(*parsing.EVENT_COLUMNS, utc_date("timestamp").alias("event_date"))
+        events.overwrite_partitions(dated)
+        rejects.append(_rejects(parsed, with_time=True))
+    finally:
+        parsed.unpersist()
 
 
 def total_user_scores(
@@ -63,10 +86,13 @@ def total_user_scores(
 ) -> dict:
     """Total score per user over all accepted lines; append (or replace) the totals table."""
     parsed, observation = _observed_parse(lines)
-    accepted = parsed.filter(parsing.is_parsed())
-    result = scores.format_user_scores(scores.sum_score_by_key(accepted, "user"))
-    (totals.replace if replace else totals.append)(result)
-    rejects.append(parsing.reject_lines(lines))
+    try:
+        accepted = parsed.filter(parsing.is_parsed())
+        result = scores.format_user_scores(scores.sum_score_by_key(accepted, "user"))
+        (totals.replace if replace else totals.append)(result)
+        rejects.append(_rejects(parsed))
+    finally:
+        parsed.unpersist()
     return _record_metrics(observation, metrics)
 
 
@@ -80,8 +106,11 @@ def windowed_team_scores(
 ) -> dict:
     """Team totals per window of event time from lines; bad lines and bad times are set aside."""
     parsed, observation = _observed_parse(lines)
-    accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
-    timed = accepted.filter(F.col("event_time").isNotNull())
-    totals.append(scores.team_scores(timed, duration, floor_seconds))
-    rejects.append(parsing.reject_lines_with_time(lines))
+    try:
+        accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
+        timed = accepted.filter(F.col("event_time").isNotNull())
+        totals.append(scores.team_scores(timed, duration, floor_seconds))
+        rejects.append(_rejects(parsed, with_time=True))
+    finally:
+        parsed.unpersist()
     return _record_metrics(observation, metrics)

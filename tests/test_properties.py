@@ -103,3 +103,18 @@ def test_late_lines_across_chunks_match_brute_force(spark, small_dir):
             expected[(source_file, line_no)] = newest - ms
         newest = ms if newest is None else max(newest, ms)
     assert got == expected and expected
+
+
+def test_job_rejects_and_counters_account_for_every_line(spark, odd_dir, scratch):
+    lines = tables.score_lines(spark, odd_dir)
+    suffix = uuid.uuid4().hex[:8]
+    totals = ResultTable(spark, f"default.tot_{suffix}", schemas.TEAM_SCORES, f"{scratch}/tot")
+    rejects = ResultTable(spark, f"default.rej_{suffix}", schemas.LINE_REJECTS, f"{scratch}/rej")
+    metrics = ResultTable(spark, f"default.met_{suffix}", schemas.PARSE_METRICS, f"{scratch}/met")
+    counts = batch.windowed_team_scores(lines, scores.HOUR, totals, rejects, metrics)
+    exact = parsing.parse_metrics(lines).first()
+    assert (counts["ParsedRecords"], counts["ParseErrors"]) == (exact.ParsedRecords, exact.ParseErrors)
+    assert metrics.read().collect() == [(exact.ParsedRecords, exact.ParseErrors)]
+    timed = parsing.timed_events(lines).count()
+    assert rejects.read().count() == lines.count() - timed
+    assert _total(totals.read()) == _total(parsing.timed_events(lines), "score")
