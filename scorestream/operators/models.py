@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROBOT_NAME_PATTERN = r"^Robot-[0-9]+$"
@@ -114,31 +114,39 @@ FORECAST_FEATURES = ["lag_1", "lag_2", "lag_3", "mean_24", "hour_of_day_sin", "h
 
 
 def team_hourly_series(events: DataFrame) -> DataFrame:
-    """Dense hourly totals per team, zero-filled between its first and last active hour.
+    """Hourly totals per team at its active hours and at the hour after each.
 
-    Each team expands to at most the hours of its own active span.
+    The hour after an active hour gets a total of 0 when the team was quiet,
+    so the series shows when activity stops without filling every quiet hour:
+    a team whose times span decades (a bad timestamp) still has at most twice
+    as many rows as active hours.
     """
     hour = F.floor(F.unix_millis("event_time") / F.lit(3_600_000)).cast("bigint")
-    totals = events.groupBy("team", hour.alias("hour")).agg(F.sum("score").alias("total_score"))
-    spans = totals.groupBy("team").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    hours = spans.select("team", F.explode(F.sequence("lo", "hi")).alias("hour"))
-    return hours.join(totals, ["team", "hour"], "left").select(
-        "team", "hour", F.coalesce("total_score", F.lit(0)).cast("double").alias("total_score")
-    )
+    totals = events.groupBy("team", hour.alias("hour")).agg(F.sum("score").cast("double").alias("total_score"))
+    following = totals.select("team", (F.col("hour") + 1).alias("hour"), F.lit(0.0).alias("total_score"))
+    return totals.unionByName(following).groupBy("team", "hour").agg(F.sum("total_score").alias("total_score"))
 
 
 def forecast_features(series: DataFrame) -> DataFrame:
+    """Lagged totals and the mean of the previous 24 hours for every row of the series.
+
+    Range frames over the hour number read quiet hours as 0, so no hour has
+    to be materialised for them.
+    """
     by_hour = Window.partitionBy("team").orderBy("hour")
-    last_day = by_hour.rowsBetween(-24, -1)
+
+    def hours_back(lo: int, hi: int) -> Column:
+        return F.coalesce(F.sum("total_score").over(by_hour.rangeBetween(-lo, -hi)), F.lit(0.0))
+
     angle = (F.col("hour") % 24) * F.lit(2 * 3.141592653589793 / 24)
     return series.select(
         "team",
         "hour",
         "total_score",
-        F.coalesce(F.lag("total_score", 1).over(by_hour), F.lit(0.0)).alias("lag_1"),
-        F.coalesce(F.lag("total_score", 2).over(by_hour), F.lit(0.0)).alias("lag_2"),
-        F.coalesce(F.lag("total_score", 3).over(by_hour), F.lit(0.0)).alias("lag_3"),
-        F.coalesce(F.avg("total_score").over(last_day), F.lit(0.0)).alias("mean_24"),
+        hours_back(1, 1).alias("lag_1"),
+        hours_back(2, 2).alias("lag_2"),
+        hours_back(3, 3).alias("lag_3"),
+        (hours_back(24, 1) / F.lit(24.0)).alias("mean_24"),
         F.sin(angle).alias("hour_of_day_sin"),
         F.cos(angle).alias("hour_of_day_cos"),
     )
@@ -153,18 +161,16 @@ def fit_forecast_model(training: DataFrame):
 def forecast_team_scores(events: DataFrame) -> DataFrame:
     """Each team's forecast total for the hour after its last active hour.
 
-    One linear model over lagged totals and hour of day is fitted on every
-    team's history; the forecast row for a team is built from its latest
-    hours the same way as the training rows.
+    One linear model over lagged totals, the previous day's mean and the hour
+    of day is fitted on every team's observed hours; the hour after a team's
+    last active hour is not observed yet, so it is left out of training and
+    is the row that gets the forecast.
     """
-    series = team_hourly_series(events)
-    training = forecast_features(series)
-    model = fit_forecast_model(training)
-    latest = series.groupBy("team").agg(F.max("hour").alias("last_hour"))
-    next_rows = latest.select("team", (F.col("last_hour") + 1).alias("hour"), F.lit(None).cast("double").alias("total_score"))
-    recent = series.join(latest, "team").filter(F.col("hour") > F.col("last_hour") - 25).select("team", "hour", "total_score")
-    features = forecast_features(recent.unionByName(next_rows)).join(next_rows.select("team", "hour"), ["team", "hour"])
-    predicted = model.transform(features)
+    features = forecast_features(team_hourly_series(events))
+    last = Window.partitionBy("team")
+    marked = features.withColumn("next_hour", F.max("hour").over(last))
+    model = fit_forecast_model(marked.filter(F.col("hour") < F.col("next_hour")))
+    predicted = model.transform(marked.filter(F.col("hour") == F.col("next_hour")))
     return predicted.select(
         "team",
         F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"),

@@ -83,3 +83,31 @@ def test_one_forecast_per_team_after_its_last_hour(spark, small_dir):
     rows = forecast.select("team", (F.unix_seconds("window_start") / 3600).cast("bigint").alias("h"), "forecast_total").collect()
     assert {r.team: r.h for r in rows} == {t: h + 1 for t, h in last.items()}
     assert all(r.forecast_total >= 0 for r in rows)
+
+
+def test_forecast_beats_naive_predictors_on_held_out_hours(spark, data_root):
+    events = parsing.timed_events(tables.score_lines(spark, f"{data_root}/sf0.01"))
+    features = models.forecast_features(models.team_hourly_series(events))
+    latest = features.groupBy("team").agg(F.max("hour").alias("next_hour"))
+    observed = features.join(latest, "team").filter(F.col("hour") < F.col("next_hour"))
+    cutoff = observed.agg(F.percentile_approx("hour", 0.8)).first()[0]
+    model = models.fit_forecast_model(observed.filter(F.col("hour") < cutoff))
+    scored = model.transform(observed.filter(F.col("hour") >= cutoff))
+    def error(guess):
+        return F.avg(F.abs(guess - F.col("total_score")))
+
+    row = scored.select(
+        error(F.greatest("prediction", F.lit(0.0))).alias("model"),
+        error(F.col("lag_1")).alias("last_hour"),
+        error(F.col("mean_24")).alias("day_mean"),
+    ).first()
+    assert row.model < row.last_hour and row.model < row.day_mean
+
+
+def test_hourly_series_does_not_fill_long_gaps(spark):
+    # Made-up events of one team, decades apart.
+    rows = [("T", 1, 0), ("T", 2, 1_772_409_600_000)]
+    events = spark.createDataFrame(rows, "team string, score bigint, ms bigint").withColumn(
+        "event_time", F.timestamp_millis("ms")
+    )
+    assert models.team_hourly_series(events).count() == 4
