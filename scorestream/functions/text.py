@@ -20,7 +20,7 @@ WS_CLASS = r"[ \t\n\r\x0B\f]"
 INTEGER_FIELD_PATTERN = rf"^{WS_CLASS}*([+-]?[0-9]+)[lL]?{WS_CLASS}*$"
 
 # A bare signed decimal with nothing around it, as used by message attributes.
-BARE_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+BARE_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def strip_ascii(col: Column) -> Column:

@@ -19,12 +19,21 @@ from scorestream import schemas
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
 
-def read_message_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream of delivered messages from ``landing_dir``, oldest file first."""
+def read_message_stream(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1, file_format: str = "parquet"
+) -> DataFrame:
+    """Stream of delivered messages from ``landing_dir``, oldest file first.
+
+    Files are Parquet or JSON lines (one message object per line, with the
+    envelope's four fields); either way the declared envelope schema is used.
+    """
+    if file_format not in ("parquet", "json"):
+        raise ValueError("message files must be parquet or json")
     return (
         spark.readStream.schema(schemas.SCORE_MESSAGES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
+        .format(file_format)
+        .load(landing_dir)
     )
 
 

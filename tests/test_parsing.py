@@ -99,3 +99,15 @@ def test_parser_matches_model(spark, values):
     assert got == expected
     metrics = parsing.parse_metrics(lines).first()
     assert metrics.ParsedRecords + metrics.ParseErrors == len(values)
+
+
+def test_attribute_timestamps_are_bare_signed_digits(spark):
+    from pyspark.sql import functions as F
+
+    from scorestream.functions.text import parse_bare_integer
+
+    texts = ["123", "+5", "-7", " 1", "1 ", "123\n", "1L", "", "9223372036854775808", "٣"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.v for r in df.select("t", parse_bare_integer(F.col("t")).alias("v")).collect()}
+    assert got == {"123": 123, "+5": 5, "-7": -7, " 1": None, "1 ": None, "123\n": None, "1L": None, "": None,
+                   "9223372036854775808": None, "٣": None}

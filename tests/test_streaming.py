@@ -118,3 +118,18 @@ def test_update_log_compaction_keeps_the_same_answer(spark, scratch):
     log.compact()
     assert sorted((r.user, r.total_score) for r in log.current().collect()) == expected
     assert sorted((r.user, r.total_score) for r in base.read().collect()) == expected
+
+
+def test_json_landing_files_stream_like_parquet(spark, small_dir, scratch):
+    from scorestream.sources import tables
+
+    stored = tables.score_messages(spark, small_dir)
+    stored.coalesce(1).write.json(f"{scratch}/landing")
+    plan = streams.windowed_team_scores_plan(
+        read_message_stream(spark, f"{scratch}/landing", file_format="json"), "30 seconds", "10 minutes"
+    )
+    results = _results(spark, scratch)
+    streams.append_stream(plan, results, f"{scratch}/ckpt")
+    batch = streams.windowed_team_scores_plan(stored, "30 seconds", "10 minutes")
+    assert results.read().count() > 0
+    assert results.read().count() <= batch.count()
