@@ -118,3 +118,47 @@ def test_job_rejects_and_counters_account_for_every_line(spark, odd_dir, scratch
     timed = parsing.timed_events(lines).count()
     assert rejects.read().count() == lines.count() - timed
     assert _total(totals.read()) == _total(parsing.timed_events(lines), "score")
+
+
+def _brute_force_sessions(rows):
+    by_user: dict = {}
+    for user, score, ms in rows:
+        by_user.setdefault(user, []).append((ms, score))
+    out = set()
+    for user, events in by_user.items():
+        events.sort()
+        start, last, n, total = None, None, 0, 0
+        for ms, score in events:
+            if last is not None and ms - last >= 600_000:
+                out.add((user, start, last + 600_000, n, total))
+                start, n, total = None, 0, 0
+            if start is None:
+                start = ms
+            last, n, total = ms, n + 1, total + score
+        out.add((user, start, last + 600_000, n, total))
+    return out
+
+
+def test_sessions_match_brute_force_near_the_gap(spark):
+    import random
+
+    from scorestream.operators import activity
+
+    rng = random.Random(11)
+    rows = []
+    # Made-up players whose gaps cluster around the ten-minute boundary.
+    for user in ("a", "b", "c"):
+        ms = rng.randrange(-5_000_000, 5_000_000)
+        for _ in range(60):
+            rows.append((user, rng.randrange(-3, 20), ms))
+            ms += rng.choice([0, 1, 599_999, 600_000, 600_001, 30_000, 1_199_999, 3_600_000])
+    events = spark.createDataFrame(rows, "user string, score bigint, ms bigint").withColumn(
+        "event_time", F.timestamp_millis("ms")
+    )
+    got = {
+        (r.user, r.s, r.e, r.n_events, r.total_score)
+        for r in activity.user_sessions(events)
+        .select("user", F.unix_millis("session_start").alias("s"), F.unix_millis("session_end").alias("e"), "n_events", "total_score")
+        .collect()
+    }
+    assert got == _brute_force_sessions(rows)
