@@ -38,15 +38,6 @@ def digits_to_long(digits: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def parse_integer_field(col: Column) -> Column:
-    """Read a feed integer field as BIGINT, or NULL when it is not one.
-
-    Accepts surrounding ASCII whitespace, a sign and an ``L`` suffix, and
-    rejects decimals, exponents, empty text and values outside 64 bits.
-    """
-    return digits_to_long(integer_digits(col))
-
-
 def parse_bare_integer(col: Column) -> Column:
     """Read a bare signed decimal as BIGINT, or NULL for anything else."""
     return F.when(col.rlike(BARE_INTEGER_PATTERN), col.try_cast("bigint"))

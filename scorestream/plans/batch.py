@@ -88,7 +88,7 @@ def total_user_scores(
     parsed, observation = _observed_parse(lines)
     try:
         accepted = parsed.filter(parsing.is_parsed())
-        result = scores.format_user_scores(scores.sum_score_by_key(accepted, "user"))
+        result = scores.format_user_scores(scores.sum_score_by_key(scores.extract_key_score(accepted, "user"), "user"))
         (totals.replace if replace else totals.append)(result)
         rejects.append(_rejects(parsed))
     finally:

@@ -194,7 +194,8 @@ def _accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scores.format_user_scores(scores.sum_score_by_key(_accepted_lines(spark, data_dir), "user"))
+    keyed = scores.extract_key_score(_accepted_lines(spark, data_dir), "user")
+    return scores.format_user_scores(scores.sum_score_by_key(keyed, "user"))
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,9 +40,6 @@ GAME_EVENTS = declare(
     ("timestamp_string", STRING),
 )
 
-# Parsed events that keep the position of their line.
-PARSED_LINES = declare(("source_file", STRING), ("line_no", LONG), *[(f.name, f.dataType) for f in GAME_EVENTS.fields])
-
 # Loaded events partitioned by the UTC date of their event time.
 EVENTS_BY_DATE = declare(*[(f.name, f.dataType) for f in GAME_EVENTS.fields], ("event_date", DATE))
 
