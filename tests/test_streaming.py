@@ -133,3 +133,31 @@ def test_json_landing_files_stream_like_parquet(spark, small_dir, scratch):
     batch = streams.windowed_team_scores_plan(stored, "30 seconds", "10 minutes")
     assert results.read().count() > 0
     assert results.read().count() <= batch.count()
+
+
+def test_stream_load_and_counters_survive_a_restart(spark, small_dir, scratch):
+    import uuid
+
+    from scorestream.operators import messages as msg
+    from scorestream.operators import parsing
+    from scorestream.sinks.tables import ResultTable
+    from scorestream.sources import tables
+    from scorestream.streaming.source import land_chunk, plan_chunks
+
+    stored = tables.score_messages(spark, small_dir)
+    chunks = plan_chunks(stored, 4, 1_000_000)
+    landing = f"{scratch}/landing"
+    suffix = uuid.uuid4().hex[:8]
+    events = ResultTable(spark, f"default.ev_{suffix}", schemas.TIMED_EVENTS, f"{scratch}/events")
+    counters = ResultTable(
+        spark, f"default.pm_{suffix}", streams.BATCH_PARSE_METRICS, f"{scratch}/metrics", ("batch_id",)
+    )
+    for part in (chunks[:2], chunks[2:]):
+        for bounds in part:
+            land_chunk(stored, landing, bounds)
+        streams.run_together(streams.start_import(read_message_stream(spark, landing), events, f"{scratch}/ck-events"))
+        streams.parse_metrics_stream(read_message_stream(spark, landing), counters, f"{scratch}/ck-metrics")
+    expected_events = sorted(msg.timed_message_events(stored).collect())
+    assert sorted(events.read().collect()) == expected_events
+    exact = parsing.parse_metrics(stored).first()
+    assert streams.total_parse_metrics(counters).first() == (exact.ParsedRecords, exact.ParseErrors)
