@@ -9,7 +9,7 @@ active hours rather than by raw events.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -70,6 +70,19 @@ def user_activity_features(events: DataFrame) -> DataFrame:
     )
 
 
+def saved_and_loaded(model: PipelineModel, model_dir: str | None) -> PipelineModel:
+    """Write a fitted pipeline to ``model_dir`` and score with the loaded copy.
+
+    The saved pipeline is the job's model artifact. The loaded copy carries
+    no training summary, whose reference to the session cannot be shipped to
+    executors once the session has run ``DataFrame.observe``.
+    """
+    if model_dir is None:
+        return model
+    model.write().save(model_dir)
+    return PipelineModel.load(model_dir)
+
+
 def _assembled(features: DataFrame) -> tuple[VectorAssembler, StandardScaler]:
     assembler = VectorAssembler(inputCols=USER_FEATURES, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
@@ -87,14 +100,14 @@ def fit_robot_model(labelled: DataFrame):
     return Pipeline(stages=[assembler, scaler, classifier]).fit(labelled)
 
 
-def robot_detection(events: DataFrame, threshold: float = 0.5) -> DataFrame:
+def robot_detection(events: DataFrame, threshold: float = 0.5, model_dir: str | None = None) -> DataFrame:
     """Per user: activity features, the model's robot probability and a flag.
 
     A logistic regression learns from the accounts whose names mark them as
     robots, then scores every account by its rhythm alone.
     """
     labelled = robot_training_labels(user_activity_features(events))
-    model = fit_robot_model(labelled)
+    model = saved_and_loaded(fit_robot_model(labelled), model_dir)
     scored = model.transform(labelled)
     probability = vector_to_array("probability")[1]
     return scored.select(
@@ -158,7 +171,7 @@ def fit_forecast_model(training: DataFrame):
     return Pipeline(stages=[assembler, regression]).fit(training)
 
 
-def forecast_team_scores(events: DataFrame) -> DataFrame:
+def forecast_team_scores(events: DataFrame, model_dir: str | None = None) -> DataFrame:
     """Each team's forecast total for the hour after its last active hour.
 
     One linear model over lagged totals, the previous day's mean and the hour
@@ -169,7 +182,7 @@ def forecast_team_scores(events: DataFrame) -> DataFrame:
     features = forecast_features(team_hourly_series(events))
     last = Window.partitionBy("team")
     marked = features.withColumn("next_hour", F.max("hour").over(last))
-    model = fit_forecast_model(marked.filter(F.col("hour") < F.col("next_hour")))
+    model = saved_and_loaded(fit_forecast_model(marked.filter(F.col("hour") < F.col("next_hour"))), model_dir)
     predicted = model.transform(marked.filter(F.col("hour") == F.col("next_hour")))
     return predicted.select(
         "team",
@@ -179,12 +192,12 @@ def forecast_team_scores(events: DataFrame) -> DataFrame:
     )
 
 
-def user_activity_clusters(events: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
+def user_activity_clusters(events: DataFrame, k: int = 4, seed: int = 7, model_dir: str | None = None) -> DataFrame:
     """Per user: activity profile and its k-means cluster over standardised features."""
     features = user_activity_features(events)
     assembler, scaler = _assembled(features)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed)
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
+    model = saved_and_loaded(Pipeline(stages=[assembler, scaler, kmeans]).fit(features), model_dir)
     return model.transform(features).select(
         "user",
         F.col("cluster").cast("int").alias("cluster"),

@@ -3,14 +3,14 @@
 Each job writes two outputs from one parse: the parsed lines are persisted
 on the executors' disks for the length of the job, so the results and the
 rejects do not read and parse the raw text twice. A lost executor's blocks
-are recomputed from the lineage. The parser counters ride along the first
-write as an observation, so counting costs no extra pass.
+are recomputed from the lineage. The parser counters are an aggregate over
+the same persisted rows, so they are exact even when a stage is recomputed.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorestream import schemas
@@ -19,8 +19,8 @@ from scorestream.operators import parsing, scores
 from scorestream.sinks.tables import ResultTable
 
 
-def _record_metrics(observation: Observation, metrics: ResultTable | None) -> dict:
-    counts = observation.get
+def _record_metrics(parsed: DataFrame, metrics: ResultTable | None) -> dict:
+    counts = parsed.agg(*parsing.parse_counters()).first().asDict()
     if metrics is not None:
         row = metrics.spark.range(1).select(
             F.lit(int(counts.get("ParsedRecords", 0))).cast("bigint").alias("ParsedRecords"),
@@ -30,11 +30,9 @@ def _record_metrics(observation: Observation, metrics: ResultTable | None) -> di
     return counts
 
 
-def _observed_parse(lines: DataFrame) -> tuple[DataFrame, Observation]:
-    """Parsed lines, persisted for the job's several writes, and their counters."""
-    observation = Observation("parse")
-    parsed = parsing.with_parsed_fields(lines).observe(observation, *parsing.parse_counters())
-    return parsed.persist(StorageLevel.DISK_ONLY), observation
+def _persisted_parse(lines: DataFrame) -> DataFrame:
+    """Parsed lines, persisted for the job's several writes and its counters."""
+    return parsing.with_parsed_fields(lines).persist(StorageLevel.DISK_ONLY)
 
 
 def _rejects(parsed: DataFrame, with_time: bool = False) -> DataFrame:
@@ -52,14 +50,14 @@ def import_events(
     lines: DataFrame, events: ResultTable, rejects: ResultTable, metrics: ResultTable | None = None
 ) -> dict:
     """Load every accepted line once into ``events`` (bag semantics) and set the rest aside."""
-    parsed, observation = _observed_parse(lines)
+    parsed = _persisted_parse(lines)
     try:
         loaded = parsed.filter(parsing.is_parsed()).select(*parsing.EVENT_COLUMNS)
         events.append(schemas.conform(loaded, schemas.GAME_EVENTS))
         rejects.append(_rejects(parsed))
+        return _record_metrics(parsed, metrics)
     finally:
         parsed.unpersist()
-    return _record_metrics(observation, metrics)
 
 
 def import_events_by_date(lines: DataFrame, events: ResultTable, rejects: ResultTable) -> None:
@@ -70,7 +68,7 @@ def import_events_by_date(lines: DataFrame, events: ResultTable, rejects: Result
     """
     from scorestream.operators.activity import utc_date
 
-    parsed, _ = _observed_parse(lines)
+    parsed = _persisted_parse(lines)
     try:
         accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
         timed = accepted.filter(F.col("event_time").isNotNull())
@@ -85,15 +83,15 @@ def total_user_scores(
     lines: DataFrame, totals: ResultTable, rejects: ResultTable, metrics: ResultTable | None = None, replace: bool = False
 ) -> dict:
     """Total score per user over all accepted lines; append (or replace) the totals table."""
-    parsed, observation = _observed_parse(lines)
+    parsed = _persisted_parse(lines)
     try:
         accepted = parsed.filter(parsing.is_parsed())
         result = scores.format_user_scores(scores.sum_score_by_key(scores.extract_key_score(accepted, "user"), "user"))
         (totals.replace if replace else totals.append)(result)
         rejects.append(_rejects(parsed))
+        return _record_metrics(parsed, metrics)
     finally:
         parsed.unpersist()
-    return _record_metrics(observation, metrics)
 
 
 def windowed_team_scores(
@@ -105,12 +103,12 @@ def windowed_team_scores(
     floor_seconds: bool = False,
 ) -> dict:
     """Team totals per window of event time from lines; bad lines and bad times are set aside."""
-    parsed, observation = _observed_parse(lines)
+    parsed = _persisted_parse(lines)
     try:
         accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
         timed = accepted.filter(F.col("event_time").isNotNull())
         totals.append(scores.team_scores(timed, duration, floor_seconds))
         rejects.append(_rejects(parsed, with_time=True))
+        return _record_metrics(parsed, metrics)
     finally:
         parsed.unpersist()
-    return _record_metrics(observation, metrics)

@@ -370,18 +370,21 @@ def team_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robot probability per user from its scoring rhythm."""
-    return models.robot_detection(_timed_lines(spark, data_dir))
+    """Robot probability per user from its scoring rhythm; the model is saved with the run."""
+    run = JobRun(spark, "robot_detection")
+    return models.robot_detection(_timed_lines(spark, data_dir), model_dir=run.path("model"))
 
 
 def forecast_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's forecast total for its next hour."""
-    return models.forecast_team_scores(_timed_lines(spark, data_dir))
+    """Each team's forecast total for its next hour; the model is saved with the run."""
+    run = JobRun(spark, "forecast_team_scores")
+    return models.forecast_team_scores(_timed_lines(spark, data_dir), model_dir=run.path("model"))
 
 
 def user_activity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Play-style cluster per user."""
-    return models.user_activity_clusters(_timed_lines(spark, data_dir))
+    """Play-style cluster per user; the model is saved with the run."""
+    run = JobRun(spark, "user_activity_clusters")
+    return models.user_activity_clusters(_timed_lines(spark, data_dir), model_dir=run.path("model"))
 
 
 # -- messages -----------------------------------------------------------------

@@ -111,3 +111,15 @@ def test_hourly_series_does_not_fill_long_gaps(spark):
         "event_time", F.timestamp_millis("ms")
     )
     assert models.team_hourly_series(events).count() == 4
+
+
+def test_models_score_after_an_observed_job_in_the_same_session(spark, small_dir, scratch):
+    from pyspark.sql import Observation
+
+    # Running any observed action first used to make fitted models unshippable.
+    observation = Observation("probe")
+    spark.range(5).observe(observation, F.count(F.lit(1)).alias("n")).collect()
+    events = parsing.timed_events(tables.score_lines(spark, small_dir))
+    assert models.robot_detection(events, model_dir=f"{scratch}/robots").count() > 0
+    assert models.user_activity_clusters(events, model_dir=f"{scratch}/clusters").count() > 0
+    assert models.forecast_team_scores(events, model_dir=f"{scratch}/forecast").count() > 0
