@@ -54,20 +54,20 @@ def _win(ms: str, width: int) -> str:
     return f"({ms} - ((({ms} % {width}) + {width}) % {width}))"
 
 
-def _with(*ctes: str) -> str:
+def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes)
 
 
-PARSED_EVENTS_SQL = _with(LINES_CTE) + """
+PARSED_EVENTS_SQL = with_ctes(LINES_CTE) + """
 SELECT source_file, line_no, "user", team, score, "timestamp", timestamp_string FROM accepted"""
 
-IMPORTED_EVENTS_SQL = _with(LINES_CTE) + """
+IMPORTED_EVENTS_SQL = with_ctes(LINES_CTE) + """
 SELECT "user", team, score, "timestamp", timestamp_string FROM accepted"""
 
-PARSE_COUNTERS_SQL = _with(LINES_CTE) + """
+PARSE_COUNTERS_SQL = with_ctes(LINES_CTE) + """
 SELECT count(*) FILTER (WHERE ok) AS "ParsedRecords", count(*) FILTER (WHERE NOT ok) AS "ParseErrors" FROM parsed"""
 
-USER_TOTALS_SQL = _with(LINES_CTE) + """
+USER_TOTALS_SQL = with_ctes(LINES_CTE) + """
 SELECT CAST(sum(score) AS BIGINT) AS total_score, "user" FROM accepted GROUP BY "user\""""
 
 
@@ -82,14 +82,14 @@ SELECT team, CAST(sum(score) AS BIGINT) AS total_score, {emitted} AS window_star
 FROM {source} GROUP BY team, {start}"""
 
 
-HOURLY_TEAM_TOTALS_SQL = _with(LINES_CTE) + _team_windows(3_600_000)
-THIRTY_SECOND_TEAM_TOTALS_SQL = _with(LINES_CTE) + _team_windows(30_000)
-THIRTY_MS_FLOORED_TEAM_TOTALS_SQL = _with(LINES_CTE) + _team_windows(30, floor_seconds=True)
+HOURLY_TEAM_TOTALS_SQL = with_ctes(LINES_CTE) + _team_windows(3_600_000)
+THIRTY_SECOND_TEAM_TOTALS_SQL = with_ctes(LINES_CTE) + _team_windows(30_000)
+THIRTY_MS_FLOORED_TEAM_TOTALS_SQL = with_ctes(LINES_CTE) + _team_windows(30, floor_seconds=True)
 HOURLY_TEAM_TOTALS_TWICE_SQL = (
-    _with(LINES_CTE, f"h AS ({_team_windows(3_600_000)})") + "\nSELECT * FROM h UNION ALL SELECT * FROM h"
+    with_ctes(LINES_CTE, f"h AS ({_team_windows(3_600_000)})") + "\nSELECT * FROM h UNION ALL SELECT * FROM h"
 )
 
-UPSERTED_TEAM_WINDOWS_SQL = _with(LINES_CTE, f"fresh AS ({_team_windows(30_000)})") + """
+UPSERTED_TEAM_WINDOWS_SQL = with_ctes(LINES_CTE, f"fresh AS ({_team_windows(30_000)})") + """
 SELECT s.team, s.total_score, CAST(s.window_start AS TIMESTAMP) AS window_start
 FROM team_window_scores s
 WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.team = s.team AND f.window_start = CAST(s.window_start AS TIMESTAMP))
@@ -98,7 +98,7 @@ UNION ALL SELECT team, total_score, window_start FROM fresh"""
 DISTINCT_GAME_EVENTS_SQL = """
 SELECT DISTINCT "user", team, score, "timestamp", timestamp_string FROM game_events"""
 
-ROBOT_7_TOTAL_SQL = _with(LINES_CTE) + """
+ROBOT_7_TOTAL_SQL = with_ctes(LINES_CTE) + """
 SELECT CAST(sum(score) AS BIGINT) AS total_score FROM accepted WHERE "user" = 'Robot-7' HAVING count(*) > 0"""
 
 COBALT_IBEX_WINDOW_TOTAL_SQL = """
@@ -118,21 +118,21 @@ ORDER BY window_start DESC"""
 STORED_EVENTS_USER_TOTALS_SQL = """
 SELECT CAST(sum(score) AS BIGINT) AS total_score, "user" FROM game_events GROUP BY "user\""""
 
-STORED_EVENTS_HOURLY_TEAM_TOTALS_SQL = _with(
+STORED_EVENTS_HOURLY_TEAM_TOTALS_SQL = with_ctes(
     f"""timed AS (SELECT * FROM game_events WHERE "timestamp" BETWEEN {_MIN_MS} AND {_MAX_MS})"""
 ) + _team_windows(3_600_000)
 
-USER_HOURLY_TOTALS_SQL = _with(LINES_CTE) + f"""
+USER_HOURLY_TOTALS_SQL = with_ctes(LINES_CTE) + f"""
 SELECT "user", {_ts(_win('"timestamp"', 3_600_000))} AS window_start,
        CAST(sum(score) AS BIGINT) AS total_score, count(*) AS n_events
 FROM timed GROUP BY "user", {_win('"timestamp"', 3_600_000)}"""
 
-DAILY_TEAM_TOTALS_SQL = _with(LINES_CTE) + f"""
+DAILY_TEAM_TOTALS_SQL = with_ctes(LINES_CTE) + f"""
 SELECT team, CAST({_ts(_win('"timestamp"', 86_400_000))} AS DATE) AS day,
        CAST(sum(score) AS BIGINT) AS total_score, count(*) AS n_events
 FROM timed GROUP BY team, {_win('"timestamp"', 86_400_000)}"""
 
-TOP_TEN_USERS_SQL = _with(
+TOP_TEN_USERS_SQL = with_ctes(
     LINES_CTE,
     """u AS (SELECT "user", CAST(sum(score) AS BIGINT) AS total_score FROM accepted GROUP BY "user")""",
 ) + """
@@ -141,26 +141,26 @@ WHERE rank <= 10"""
 
 _HOURLY_CTE = f"h AS ({_team_windows(3_600_000)})"
 
-HOURLY_LEADERS_SQL = _with(LINES_CTE, _HOURLY_CTE) + """
+HOURLY_LEADERS_SQL = with_ctes(LINES_CTE, _HOURLY_CTE) + """
 SELECT window_start, team, total_score FROM h
 WHERE total_score = (SELECT max(total_score) FROM h h2 WHERE h2.window_start = h.window_start)"""
 
-RANK_IN_TEAM_SQL = _with(
+RANK_IN_TEAM_SQL = with_ctes(
     LINES_CTE,
     """p AS (SELECT team, "user", CAST(sum(score) AS BIGINT) AS total_score FROM accepted GROUP BY team, "user")""",
 ) + """
 SELECT team, "user", total_score, CAST(rank() OVER (PARTITION BY team ORDER BY total_score DESC) AS INTEGER) AS rank FROM p"""
 
-RUNNING_TEAM_TOTALS_SQL = _with(LINES_CTE, _HOURLY_CTE) + """
+RUNNING_TEAM_TOTALS_SQL = with_ctes(LINES_CTE, _HOURLY_CTE) + """
 SELECT team, window_start, total_score,
        CAST(sum(total_score) OVER (PARTITION BY team ORDER BY window_start) AS BIGINT) AS running_total FROM h"""
 
-HOURLY_DELTAS_SQL = _with(LINES_CTE, _HOURLY_CTE) + """
+HOURLY_DELTAS_SQL = with_ctes(LINES_CTE, _HOURLY_CTE) + """
 SELECT team, window_start, total_score,
        lag(window_start) OVER (PARTITION BY team ORDER BY window_start) AS prev_window_start,
        total_score - lag(total_score) OVER (PARTITION BY team ORDER BY window_start) AS delta FROM h"""
 
-HOURLY_OUTLIERS_SQL = _with(
+HOURLY_OUTLIERS_SQL = with_ctes(
     LINES_CTE,
     _HOURLY_CTE,
     """s AS (SELECT *, avg(total_score) OVER (PARTITION BY team) AS m,
@@ -169,17 +169,17 @@ HOURLY_OUTLIERS_SQL = _with(
 SELECT team, window_start, total_score, (total_score - m) / sd AS z FROM s
 WHERE sd > 0 AND (total_score - m) / sd > 3"""
 
-WINDOW_SHARES_SQL = _with(LINES_CTE, f"w AS ({_team_windows(30_000)})") + """
+WINDOW_SHARES_SQL = with_ctes(LINES_CTE, f"w AS ({_team_windows(30_000)})") + """
 SELECT team, window_start, total_score,
        CAST(sum(total_score) OVER (PARTITION BY window_start) AS BIGINT) AS window_total,
        CASE WHEN sum(total_score) OVER (PARTITION BY window_start) <> 0
             THEN total_score / sum(total_score) OVER (PARTITION BY window_start) END AS share
 FROM w"""
 
-SCORE_COUNTS_SQL = _with(LINES_CTE) + """
+SCORE_COUNTS_SQL = with_ctes(LINES_CTE) + """
 SELECT score, count(*) AS n_events FROM accepted GROUP BY score"""
 
-FILE_PARSE_COUNTS_SQL = _with(LINES_CTE) + """
+FILE_PARSE_COUNTS_SQL = with_ctes(LINES_CTE) + """
 SELECT source_file, count(*) AS n_lines, count(*) FILTER (WHERE ok) AS n_parsed,
        count(*) FILTER (WHERE NOT ok) AS n_errors
 FROM parsed GROUP BY source_file"""
@@ -189,7 +189,7 @@ SELECT value, count(*) AS copies, arg_min(source_file, (source_file, line_no)) A
        arg_min(line_no, (source_file, line_no)) AS first_line
 FROM score_lines GROUP BY value HAVING count(*) >= 2"""
 
-READABLE_OFFSETS_SQL = _with(
+READABLE_OFFSETS_SQL = with_ctes(
     LINES_CTE,
     f"""r AS (SELECT trim(timestamp_string, {_WS}) AS t, "timestamp" FROM accepted)""",
 ) + """
@@ -200,16 +200,16 @@ SELECT CAST(CASE WHEN regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:
        count(*) AS n_lines
 FROM r GROUP BY ALL"""
 
-MULTI_TEAM_USERS_SQL = _with(LINES_CTE) + """
+MULTI_TEAM_USERS_SQL = with_ctes(LINES_CTE) + """
 SELECT "user", count(DISTINCT team) AS n_teams, CAST(sum(score) AS BIGINT) AS total_score
 FROM accepted GROUP BY "user" HAVING count(DISTINCT team) >= 2"""
 
-TEAM_SPANS_SQL = _with(LINES_CTE) + f"""
+TEAM_SPANS_SQL = with_ctes(LINES_CTE) + f"""
 SELECT team, {_ts('min("timestamp")')} AS first_event_time, {_ts('max("timestamp")')} AS last_event_time,
        count(*) AS n_events, CAST(sum(score) AS BIGINT) AS total_score
 FROM timed GROUP BY team"""
 
-USER_SESSIONS_SQL = _with(
+USER_SESSIONS_SQL = with_ctes(
     LINES_CTE,
     """g AS (SELECT "user", "timestamp", score,
                 CASE WHEN "timestamp" - lag("timestamp") OVER (PARTITION BY "user" ORDER BY "timestamp") < 600000
@@ -221,7 +221,7 @@ SELECT "user", {_ts('min("timestamp")')} AS session_start, {_ts('max("timestamp"
        count(*) AS n_events, CAST(sum(score) AS BIGINT) AS total_score
 FROM s GROUP BY "user", sid"""
 
-SLIDING_HOUR_TEAM_TOTALS_SQL = _with(LINES_CTE) + f"""
+SLIDING_HOUR_TEAM_TOTALS_SQL = with_ctes(LINES_CTE) + f"""
 SELECT team, {_ts('w')} AS window_start, CAST(sum(score) AS BIGINT) AS total_score
 FROM (SELECT team, score, {_win('"timestamp"', 600_000)} - k * 600000 AS w
       FROM timed, range(0, 6) t(k))
@@ -233,7 +233,7 @@ SELECT trim("user", {_WS}) AS "user", trim(team, {_WS}) AS team, score, "timesta
        {_ts('"timestamp"')} AS event_time
 FROM game_events"""
 
-MESSAGE_FIELDS_SQL = _with(
+MESSAGE_FIELDS_SQL = with_ctes(
     f"""m AS (SELECT *, CASE WHEN regexp_full_match(attributes['timestamp'], '[+-]?[0-9]+')
                         THEN TRY_CAST(attributes['timestamp'] AS BIGINT) END AS attr_ms FROM score_messages)"""
 ) + f"""
@@ -242,7 +242,7 @@ SELECT message_id, CAST(publish_time AS TIMESTAMP) AS publish_time, value,
        attributes['unique_id'] AS unique_id
 FROM m"""
 
-EVENTS_FROM_BOTH_SOURCES_SQL = _with(LINES_CTE, MESSAGES_CTE) + f"""
+EVENTS_FROM_BOTH_SOURCES_SQL = with_ctes(LINES_CTE, MESSAGES_CTE) + f"""
 SELECT 'files' AS source, "user", team, score, "timestamp", timestamp_string, {_ts('"timestamp"')} AS event_time
 FROM timed
 UNION ALL
@@ -266,7 +266,7 @@ WITH m AS (SELECT *, attributes['unique_id'] AS unique_id,
 SELECT DISTINCT ON (ident) message_id, CAST(publish_time AS TIMESTAMP) AS publish_time, value, unique_id
 FROM m ORDER BY ident, publish_time, message_id"""
 
-EVENTS_BY_DATE_SQL = _with(LINES_CTE) + f"""
+EVENTS_BY_DATE_SQL = with_ctes(LINES_CTE) + f"""
 SELECT "user", team, score, "timestamp", timestamp_string,
        CAST({_ts(_win('"timestamp"', 86_400_000))} AS DATE) AS event_date
 FROM timed"""
@@ -280,35 +280,35 @@ FROM {source} GROUP BY team, {start}
 HAVING {start} + {width} <= (SELECT watermark FROM mclose)"""
 
 
-STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL = _with(LINES_CTE, MESSAGES_CTE) + _closed_message_windows(30_000)
-STREAM_HOURLY_TEAM_TOTALS_SQL = _with(LINES_CTE, MESSAGES_CTE) + _closed_message_windows(3_600_000)
+STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL = with_ctes(LINES_CTE, MESSAGES_CTE) + _closed_message_windows(30_000)
+STREAM_HOURLY_TEAM_TOTALS_SQL = with_ctes(LINES_CTE, MESSAGES_CTE) + _closed_message_windows(3_600_000)
 
-STREAM_ALL_THIRTY_SECOND_TEAM_TOTALS_SQL = _with(LINES_CTE, MESSAGES_CTE) + f"""
+STREAM_ALL_THIRTY_SECOND_TEAM_TOTALS_SQL = with_ctes(LINES_CTE, MESSAGES_CTE) + f"""
 SELECT team, CAST(sum(score) AS BIGINT) AS total_score, {_ts(_win('attr_ms', 30_000))} AS window_start
 FROM mvalid GROUP BY team, {_win('attr_ms', 30_000)}"""
 
-STREAM_DEDUPED_THIRTY_SECOND_TEAM_TOTALS_SQL = _with(
+STREAM_DEDUPED_THIRTY_SECOND_TEAM_TOTALS_SQL = with_ctes(
     LINES_CTE,
     MESSAGES_CTE,
     """mfirst AS (SELECT DISTINCT ON (coalesce('u' || attributes['unique_id'], 'm' || message_id)) *
                  FROM mvalid ORDER BY coalesce('u' || attributes['unique_id'], 'm' || message_id), publish_time)""",
 ) + _closed_message_windows(30_000, "mfirst")
 
-STREAM_USER_TOTALS_SQL = _with(LINES_CTE, MESSAGES_CTE) + """
+STREAM_USER_TOTALS_SQL = with_ctes(LINES_CTE, MESSAGES_CTE) + """
 SELECT CAST(sum(score) AS BIGINT) AS total_score, "user" FROM mvalid GROUP BY "user\""""
 
-STREAM_IMPORTED_EVENTS_SQL = _with(LINES_CTE, MESSAGES_CTE) + f"""
+STREAM_IMPORTED_EVENTS_SQL = with_ctes(LINES_CTE, MESSAGES_CTE) + f"""
 SELECT "user", team, score, "timestamp", timestamp_string, {_ts('attr_ms')} AS event_time FROM mvalid"""
 
-STREAM_PARSE_COUNTERS_SQL = _with(LINES_CTE, MESSAGES_CTE) + """
+STREAM_PARSE_COUNTERS_SQL = with_ctes(LINES_CTE, MESSAGES_CTE) + """
 SELECT count(*) FILTER (WHERE ok) AS "ParsedRecords", count(*) FILTER (WHERE NOT ok) AS "ParseErrors" FROM mparsed"""
 
-USER_SPANS_SQL = _with(LINES_CTE) + f"""
+USER_SPANS_SQL = with_ctes(LINES_CTE) + f"""
 SELECT "user", {_ts('min("timestamp")')} AS first_event_time, {_ts('max("timestamp")')} AS last_event_time,
        count(*) AS n_events, count(DISTINCT team) AS n_teams, CAST(sum(score) AS BIGINT) AS total_score
 FROM timed GROUP BY 1"""
 
-LATE_LINES_SQL = _with(
+LATE_LINES_SQL = with_ctes(
     LINES_CTE,
     """m AS (SELECT source_file, line_no, "timestamp",
                 max("timestamp") OVER (PARTITION BY source_file ORDER BY line_no
