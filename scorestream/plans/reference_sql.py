@@ -55,6 +55,7 @@ def _win(ms: str, width: int) -> str:
 
 
 def with_ctes(*ctes: str) -> str:
+    """A WITH clause of the given ``name AS (...)`` definitions."""
     return "WITH " + ",".join(ctes)
 
 
