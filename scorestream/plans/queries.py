@@ -32,6 +32,9 @@ LOOKUP_WINDOW_START = dt.datetime(2026, 3, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 # Export files from this hour on are merged one by one by the incremental job.
 INCREMENTAL_CUTOFF_HOUR = "20260308-00"
 
+# Replayed messages land as one file per chunk; each chunk is one micro-batch.
+REPLAY_FILES_PER_BATCH = 1
+
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20260302
 
@@ -438,7 +441,7 @@ APPROX_DISTINCT_USERS = schemas.declare(
 def _landed(spark: SparkSession, data_dir: str, run: JobRun) -> tuple[DataFrame, str]:
     landing = run.path("landing")
     land_messages(tables.score_messages(spark, data_dir), landing)
-    return read_message_stream(spark, landing), landing
+    return read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), landing
 
 
 def _append_windows(spark: SparkSession, data_dir: str, job: str, duration: str, delay: str) -> DataFrame:
@@ -448,7 +451,7 @@ def _append_windows(spark: SparkSession, data_dir: str, job: str, duration: str,
     streams.run_together(
         streams.start_append(streams.windowed_team_scores_plan(stream, duration, delay), results, run.checkpoint("team_scores")),
         streams.start_quarantine(
-            read_message_stream(spark, landing), run.table("message_rejects", schemas.MESSAGE_REJECTS), run.checkpoint("quarantine")
+            read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), run.table("message_rejects", schemas.MESSAGE_REJECTS), run.checkpoint("quarantine")
         ),
     )
     return results.read()
@@ -481,7 +484,7 @@ def team_scores_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         for bounds in part:
             land_chunk(messages_df, landing, bounds)
         plan = streams.windowed_team_scores_plan(
-            read_message_stream(spark, landing), scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY
+            read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY
         )
         streams.append_stream(plan, results, run.checkpoint("team_scores"))
     return results.read()
@@ -542,7 +545,7 @@ def import_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.run_together(
         streams.start_import(stream, events, run.checkpoint("events")),
         streams.start_quarantine(
-            read_message_stream(spark, landing), run.table("message_rejects", schemas.MESSAGE_REJECTS), run.checkpoint("quarantine")
+            read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), run.table("message_rejects", schemas.MESSAGE_REJECTS), run.checkpoint("quarantine")
         ),
     )
     return events.read()

@@ -20,21 +20,22 @@ DEFAULT_ROWS_PER_FILE = 1_000_000
 
 
 def read_message_stream(
-    spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1, file_format: str = "parquet"
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Stream of delivered messages from ``landing_dir``, oldest file first.
 
     Files are Parquet or JSON lines (one message object per line, with the
     envelope's four fields); either way the declared envelope schema is used.
+    By default a micro-batch takes every file that has landed; a replay that
+    lands one file per chunk passes ``max_files_per_trigger=1`` to process
+    the chunks as separate micro-batches in arrival order.
     """
     if file_format not in ("parquet", "json"):
         raise ValueError("message files must be parquet or json")
-    return (
-        spark.readStream.schema(schemas.SCORE_MESSAGES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .format(file_format)
-        .load(landing_dir)
-    )
+    reader = spark.readStream.schema(schemas.SCORE_MESSAGES).format(file_format)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(landing_dir)
 
 
 def plan_chunks(messages: DataFrame, min_chunks: int, rows_per_file: int) -> list[tuple[object, object]]:

@@ -12,6 +12,9 @@ from scorestream import schemas
 from scorestream.streaming import jobs as streams
 from scorestream.streaming.source import read_message_stream
 
+# Each landed file is one micro-batch, as in a replay.
+REPLAY_FILES_PER_BATCH = 1
+
 BASE_MS = 1704067200000  # 2024-01-01T00:00:00Z
 
 # Files of (seconds after BASE_MS, score). The event time is in the attribute;
@@ -45,7 +48,7 @@ def _results(spark, root):
 
 
 def _run(spark, root, delay):
-    plan = streams.windowed_team_scores_plan(read_message_stream(spark, f"{root}/landing"), "30 seconds", delay)
+    plan = streams.windowed_team_scores_plan(read_message_stream(spark, f"{root}/landing", REPLAY_FILES_PER_BATCH), "30 seconds", delay)
     results = _results(spark, root)
     streams.append_stream(plan, results, f"{root}/ckpt")
     out = results.read()
@@ -126,7 +129,7 @@ def test_json_landing_files_stream_like_parquet(spark, small_dir, scratch):
     stored = tables.score_messages(spark, small_dir)
     stored.coalesce(1).write.json(f"{scratch}/landing")
     plan = streams.windowed_team_scores_plan(
-        read_message_stream(spark, f"{scratch}/landing", file_format="json"), "30 seconds", "10 minutes"
+        read_message_stream(spark, f"{scratch}/landing", 1, file_format="json"), "30 seconds", "10 minutes"
     )
     results = _results(spark, scratch)
     streams.append_stream(plan, results, f"{scratch}/ckpt")
@@ -155,8 +158,8 @@ def test_stream_load_and_counters_survive_a_restart(spark, small_dir, scratch):
     for part in (chunks[:2], chunks[2:]):
         for bounds in part:
             land_chunk(stored, landing, bounds)
-        streams.run_together(streams.start_import(read_message_stream(spark, landing), events, f"{scratch}/ck-events"))
-        streams.parse_metrics_stream(read_message_stream(spark, landing), counters, f"{scratch}/ck-metrics")
+        streams.run_together(streams.start_import(read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), events, f"{scratch}/ck-events"))
+        streams.parse_metrics_stream(read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), counters, f"{scratch}/ck-metrics")
     expected_events = sorted(msg.timed_message_events(stored).collect())
     assert sorted(events.read().collect()) == expected_events
     exact = parsing.parse_metrics(stored).first()
