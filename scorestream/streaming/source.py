@@ -38,10 +38,12 @@ def read_message_stream(
     return reader.load(landing_dir)
 
 
-def plan_chunks(messages: DataFrame, min_chunks: int, rows_per_file: int) -> list[tuple[object, object]]:
-    """Publish-time ranges ``[lo, hi)`` that split ``messages`` into arrival-ordered chunks.
+def plan_chunks(messages: DataFrame, min_chunks: int, rows_per_file: int) -> list[tuple[int, int]]:
+    """Publish-time ranges ``[lo, hi)`` in microseconds that split ``messages`` into arrival-ordered chunks.
 
-    Only the row count and the publish-time extremes reach the driver.
+    Boundaries are approximate quantiles of the publish time, so chunks hold
+    similar numbers of messages even when traffic has peaks. Only the row
+    count, the extremes and the boundaries reach the driver.
     """
     stats = messages.agg(
         F.count(F.lit(1)).alias("n"), F.min("publish_time").alias("lo"), F.max("publish_time").alias("hi")
@@ -51,8 +53,12 @@ def plan_chunks(messages: DataFrame, min_chunks: int, rows_per_file: int) -> lis
     n_chunks = max(min_chunks, math.ceil(stats["n"] / rows_per_file))
     lo_us = _micros(stats["lo"])
     hi_us = _micros(stats["hi"]) + 1
-    step = max(1, math.ceil((hi_us - lo_us) / n_chunks))
-    return [(lo_us + i * step, min(hi_us, lo_us + (i + 1) * step)) for i in range(n_chunks)]
+    probabilities = [i / n_chunks for i in range(1, n_chunks)]
+    inner = messages.select(F.unix_micros("publish_time").cast("double").alias("us")).approxQuantile(
+        "us", probabilities, 0.001
+    )
+    cuts = sorted({lo_us, hi_us, *(int(q) for q in inner if lo_us < int(q) < hi_us)})
+    return list(zip(cuts[:-1], cuts[1:]))
 
 
 def _micros(ts) -> int:
