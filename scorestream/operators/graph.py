@@ -1,13 +1,11 @@
-"""Connected components of the team-user graph.
-
-Teams and users are the nodes; a line pairing a user with a team is an edge.
-Components are found by min-label propagation over the distinct edges: every
-team starts labelled by its own name, each user takes the smallest label of
-its teams, each team the smallest label of its users, until nothing changes.
-Each round is two joins and two partial aggregates over the edges, so a hub
-(a robot playing for many teams) is combined per task before any shuffle.
-Labels are written to the shared checkpoint folder every round, which keeps
-the lineage one round long and lets a lost executor recompute one round only.
+"""Connected components, of any graph and of teams linked through players.
+
+Links are contracted in alternating star steps: every node hands its larger
+neighbours to the smallest one it knows, then its smaller ones. Long chains
+roughly halve with each round, so the number of rounds grows with the
+logarithm of their length. A hub is reduced to its smallest neighbour by a
+partial aggregate before any shuffle. The remaining links are written to the
+shared checkpoint folder every round, which keeps the lineage one round long.
 """
 
 from __future__ import annotations
@@ -18,25 +16,52 @@ from pyspark.sql import functions as F
 from scorestream.workspace import reliable_checkpoint
 
 
-def team_user_components(events: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Per team: the smallest team name of its component and the component's team count."""
-    edges = reliable_checkpoint(events.select("user", "team").distinct())
-    labels = reliable_checkpoint(edges.select("team").distinct().withColumn("label", F.col("team")))
-    for _ in range(max_rounds):
-        user_labels = edges.join(labels, "team").groupBy("user").agg(F.min("label").alias("label"))
-        new_labels = edges.join(user_labels, "user").groupBy("team").agg(F.min("label").alias("label"))
-        new_labels = reliable_checkpoint(new_labels)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "team")
-            .filter(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if not changed:
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest reachable node for every linked node.
+
+    ``links`` has two columns of one orderable type; direction, repeats and
+    links of a node to itself don't matter, and a link with a null end is
+    ignored. Returns ``(node, component)`` for the nodes that have a link to
+    another node; all others are components of their own.
+    """
+    one, other = links.columns
+    stars = (
+        links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("to"))
+        .where(F.col(one).isNotNull() & F.col(other).isNotNull() & (F.col("node") != F.col("to")))
+        .distinct()
+    )
+    stars = reliable_checkpoint(stars)
+    state = _fingerprint(stars)
+    while state[0]:
+        both = stars.union(stars.select("to", "node"))
+        smallest = both.groupBy("node").agg(F.min("to").alias("least"))
+        smallest = smallest.select("node", F.least("node", "least").alias("least"))
+        outward = both.join(smallest, "node").where(F.col("to") > F.col("node"))
+        outward = outward.select(F.col("to").alias("node"), F.col("least").alias("to")).distinct()
+        smallest = outward.groupBy("node").agg(F.min("to").alias("least"))
+        inward = outward.join(smallest, "node").where(F.col("to") != F.col("least")).select("to", "least")
+        stars = reliable_checkpoint(inward.union(smallest).toDF("node", "to").distinct())
+        before, state = state, _fingerprint(stars)
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_teams"))
-    return labels.join(sizes, "label").select("team", F.col("label").alias("component"), "component_teams")
+    roots = stars.select(F.col("to").alias("node")).distinct()
+    return stars.withColumnRenamed("to", "component").union(roots.withColumn("component", F.col("node")))
+
+
+def _fingerprint(stars: DataFrame) -> tuple[int, int]:
+    mixed = F.xxhash64("node", "to")
+    row = stars.agg(F.count(F.lit(1)), F.sum(F.shiftright(mixed, 24))).first()
+    return row[0], row[1] or 0
+
+
+def team_user_components(events: DataFrame) -> DataFrame:
+    """Per team: the smallest team name of its component and the component's team count."""
+    played = events.select("user", "team").distinct()
+    first_team = played.groupBy("user").agg(F.min("team").alias("first_team"))
+    components = connected_components(played.join(first_team, "user").select("team", "first_team"))
+    teams = played.select("team").distinct()
+    labels = teams.join(components, teams.team == components.node, "left").select(
+        "team", F.coalesce("component", "team").alias("component")
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_teams"))
+    return labels.join(sizes, "component").select("team", "component", "component_teams")
