@@ -26,7 +26,8 @@ from scorestream.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
+PIECE_BITS = 20
 #: Text encoded at a time; looking up the whole vocabulary is worth it for many words at once.
 STEP_BYTES = 8 << 20
 
@@ -60,9 +61,13 @@ class Vocabulary:
         joined = [names[i] for i in plain if len(names[i]) > 1]
         if any(re.search(f"[^{SPACE}]{SPACE}", name) for name in joined):
             raise ValueError("only models whose pieces end before a space are supported")
-        # Control characters that no longer piece holds separate words too.
+        # Cutting where no piece reaches across leaves fewer different words to encode: around control
+        # characters that no longer piece holds, and between a letter and a mark that none has after a letter.
         alone = "".join(char for char in "\n\t\r" if not any(char in name for name in joined))
-        self.split = f"[{alone}]|{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+"
+        marks = "".join(char for char in ",.;:!?" if not any(re.search(rf"[^\W\d_]\{char}", name) for name in joined))
+        cuts = [f"[{alone}]"] if alone else []
+        cuts += [rf"{SPACE}*[^\W\d_]+(?=[{marks}])"] if marks else []
+        self.split = "|".join([*cuts, f"{SPACE}*[^{SPACE}{alone}]+", f"{SPACE}+"])
 
 
 class Encoder:
@@ -102,9 +107,12 @@ def suffix_array(data: np.ndarray, ends: np.ndarray, depth: int) -> tuple[np.nda
     left = ends - np.arange(len(data))
 
     def column(at: np.ndarray, level: int) -> np.ndarray:
-        rest = np.clip(left[at] - 8 * level, 0, 8).astype(np.uint64)
-        key = packed[at + 8 * level]
-        return np.where(rest > 0, key >> (np.uint64(64) - np.uint64(8) * np.maximum(rest, 1)) << (np.uint64(64) - np.uint64(8) * np.maximum(rest, 1)), 0).astype(np.uint64)
+        result = np.zeros(len(at), np.uint64)
+        rest = left[at] - 8 * level
+        own = np.flatnonzero(rest > 0)
+        cut = (np.uint64(8) * (np.uint64(8) - np.minimum(rest[own], 8).astype(np.uint64)))
+        result[own] = packed[at[own] + 8 * level] >> cut << cut
+        return result
 
     key = column(np.arange(len(data)), 0)
     order = np.argsort(key, kind="stable")
@@ -160,9 +168,9 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
     ends = np.repeat(np.cumsum(sizes), sizes)
     piece, position = piece_occurrences(*suffix_array(data, ends, vocabulary.depth), vocabulary)
     step = 8 * vocabulary.depth + 1
-    edge = position * step + vocabulary.length[piece]
-    by_position = np.argsort(edge, kind="stable")
-    edge, piece = edge[by_position], piece[by_position]
+    # Position, length and piece share one integer, which sorts much faster than it can be ranked.
+    edge = np.sort((position * step + vocabulary.length[piece]) << PIECE_BITS | piece)
+    edge, piece = edge >> PIECE_BITS, edge & ((1 << PIECE_BITS) - 1)
 
     start = np.flatnonzero((data & 0xC0) != 0x80)  # each symbol begins as one character
     end = np.append(start[1:], len(data))
@@ -203,7 +211,9 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
             fits = value != worst
             value[fits] = value[fits] >> 32 << 32 | np.flatnonzero(fits)
             merged = place[left]
-            touched = np.unique(np.concatenate([merged, merged[merged > 0] - 1]))
+            changed = np.zeros(len(start), bool)
+            changed[merged] = changed[merged[merged > 0] - 1] = True
+            touched = np.flatnonzero(changed)
             value[touched] = worst
             touched = touched[touched < len(start) - 1]
             value[touched] = merit(touched, touched + 1)
