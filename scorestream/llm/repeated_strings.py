@@ -30,7 +30,7 @@ from scorestream.workspace import new_run_dir
 #: Text of a chunk, which one task holds at a time.
 CHUNK_BYTES = 16 << 20
 #: Bytes of a seed and of a symbol, as parts of a repeated string.
-SEED_SHARE, SYMBOLS = 4, 10
+SEED_SHARE, SYMBOLS = 4, 5
 #: Strings whose seeds are compared at once.
 TILE = 1 << 20
 
@@ -98,7 +98,7 @@ def longest_common_prefixes(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarra
     # of the suffix lies, symbols shared with the suffix before, and where it stands.
     symbol = np.zeros(count, np.uint64)
     rest = np.full(count, -1, np.int64)
-    shared = np.zeros(count, np.int32)
+    shared = np.zeros(count, np.int16)
     stands = np.full(count, -1, np.int64)
     place = np.arange(count)
     symbols = symbols | np.uint64(1)
@@ -124,21 +124,30 @@ def longest_common_prefixes(symbols: np.ndarray, sizes: np.ndarray) -> np.ndarra
         touched = np.flatnonzero(touched[1:-1]) + 1
         alike = touched[symbol[touched] == symbol[touched - 1]]
         alike = alike[symbol[alike] > 0]
-        before_shared, shared = np.append(shared, 0), merged(shared, 0)
+        before_shared, shared = shared, merged(shared, 0)
         shared[touched] = 0
-        if len(alike):
-            low, high = rest[alike - 1] + 1, rest[alike] + 1
-            by_low = np.argsort(low, kind="stable")
-            ranges = np.stack([low[by_low], high[by_low]], axis=1).ravel()
-            shared[alike[by_low]] = 1 + np.minimum.reduceat(before_shared, ranges)[::2]
+        shared[alike] = 1 + _range_minima(before_shared, rest[alike - 1] + 1, rest[alike] + 1)
         rest = np.where(rest >= 0, moved[rest], -1)
         place[texts] = added
     most = np.maximum(shared, np.append(shared[1:], 0))
-    result = np.zeros(len(symbols), np.int32)
+    result = np.zeros(len(symbols), np.int16)
     result[stands[stands >= 0]] = most[stands >= 0]
     return result
 
 
+def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Smallest value of each range ``low:high``, from minima over powers of two."""
+    result = np.empty(len(low), values.dtype)
+    power = np.frexp(high - low)[1] - 1
+    for level in range(int(power.max(initial=-1)) + 1):
+        if level:
+            step = 1 << (level - 1)
+            values = np.minimum(values[:-step], values[step:])
+        own = np.flatnonzero(power == level)
+        result[own] = np.minimum(values[low[own]], values[high[own] - (1 << level)])
+    return result
+
+
 def _search_within(values: np.ndarray, low: np.ndarray, high: np.ndarray, target: np.ndarray) -> np.ndarray:
     """First place in each sorted range ``low:high`` whose value isn't below the target."""
     low, high = low.copy(), high.copy()
@@ -222,7 +231,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, chunk_bytes: int =
             if own != row:
                 row, text = own, texts[at[own]].as_py().encode("utf-8", "surrogatepass")
             found.append(text[start : start + strings + length - 1])
-        bucket = pa.array(wanted["seed"].to_numpy() % parts, pa.int32())
+        bucket = pa.array(wanted["seed"].to_numpy() % (4 * parts), pa.int32())
         columns = [bucket, *(wanted[name] for name in ("seed", "digest", "copies")), pa.array(found, pa.binary())]
         return pa.table(columns, names=content.names)
 
