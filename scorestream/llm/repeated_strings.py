@@ -30,7 +30,7 @@ from scorestream.workspace import new_run_dir
 #: Text of a chunk, which one task holds at a time.
 CHUNK_BYTES = 16 << 20
 #: Bytes of a seed and of a symbol, as parts of a repeated string.
-SEED_SHARE, SYMBOLS = 4, 5
+SEED_SHARE, SYMBOLS = 2, 4
 #: Strings whose seeds are compared at once.
 TILE = 1 << 20
 
@@ -165,10 +165,12 @@ def repeated_starts(contents: list[bytes], length: int) -> list[np.ndarray]:
     lengths = np.array([len(content) for content in contents])
     begins = np.cumsum(lengths) - lengths
     sums = prefix_sums(_byte_values(3)[np.frombuffer(b"".join(contents), np.uint8)])
-    # One text for each content and offset of its blocks.
+    # One text for each content and offset that its blocks can start at.
     owner = np.repeat(np.arange(len(contents)), size)
     offset = np.tile(np.arange(size), len(contents))
-    sizes = np.maximum((lengths[owner] - offset) // size, 0)
+    sizes = (lengths[owner] - offset) // size
+    # From the other offsets on, no whole string is left.
+    owner, offset, sizes = (column[sizes >= SYMBOLS] for column in (owner, offset, sizes))
     text = np.repeat(np.arange(len(sizes)), sizes)
     number = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     at = begins[owner[text]] + offset[text] + number * size
