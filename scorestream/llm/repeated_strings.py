@@ -30,7 +30,7 @@ from scorestream.workspace import new_run_dir
 #: Text of a chunk, which one task holds at a time.
 CHUNK_BYTES = 16 << 20
 #: Bytes of a seed and of a symbol, as parts of a repeated string.
-SEED_SHARE, SYMBOLS = 2, 4
+SEED_SHARE, SYMBOLS = 4, 4
 #: Strings whose seeds are compared at once.
 TILE = 1 << 20
 
