@@ -17,7 +17,7 @@ WS_CLASS = r"[ \t\n\r\x0B\f]"
 
 # An integer field: optional whitespace, an optional sign directly followed
 # by digits, an optional L or l suffix, optional whitespace.
-INTEGER_FIELD_PATTERN = rf"^{WS_CLASS}*([+-]?[0-9]+)[lL]?{WS_CLASS}*$"
+INTEGER_FIELD_PATTERN = rf"^{WS_CLASS}*([+-]?[0-9]+)[lL]?{WS_CLASS}*\z"
 
 # A bare signed decimal with nothing around it, as used by message attributes.
 BARE_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"

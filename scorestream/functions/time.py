@@ -59,7 +59,7 @@ def parse_readable_seconds(text: Column) -> Column:
     The milliseconds are ignored; text in any other shape, or naming a date
     or time that does not exist, gives NULL.
     """
-    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$")
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z")
 
     def part(pos: int, length: int) -> Column:
         return F.substring(text, pos, length).cast("int")

@@ -41,8 +41,8 @@ def user_activity_features(events: DataFrame) -> DataFrame:
     hour = F.floor(F.unix_millis("event_time") / F.lit(3_600_000)).cast("bigint")
     per_hour = events.groupBy("user", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("score").alias("s"),
-        F.sum(F.col("score") * F.col("score")).alias("s2"),
+        F.sum(F.col("score").cast("double")).alias("s"),
+        F.sum(F.col("score").cast("double") * F.col("score")).alias("s2"),
     )
     teams = events.groupBy("user").agg(F.count_distinct("team").alias("n_teams"))
     per_user = per_hour.groupBy("user").agg(

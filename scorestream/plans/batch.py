@@ -1,15 +1,13 @@
 """Whole batch jobs: read lines, parse, set rejects aside, total, write tables.
 
-Each job writes two outputs from one parse: the parsed lines are persisted
-on the executors' disks for the length of the job, so the results and the
-rejects do not read and parse the raw text twice. A lost executor's blocks
-are recomputed from the lineage. The parser counters are an aggregate over
-the same persisted rows, so they are exact even when a stage is recomputed.
+Each job writes its results, its rejects and its counters in passes of their
+own over the raw lines. Every pass reads and keeps only what it needs, so no
+copy of the input is held on disk, and all counts are exact even when a stage
+is recomputed.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +28,6 @@ def _record_metrics(parsed: DataFrame, metrics: ResultTable | None) -> dict:
     return counts
 
 
-def _persisted_parse(lines: DataFrame) -> DataFrame:
-    """Parsed lines, persisted for the job's several writes and its counters."""
-    return parsing.with_parsed_fields(lines).persist(StorageLevel.DISK_ONLY)
-
-
 def _rejects(parsed: DataFrame, with_time: bool = False) -> DataFrame:
     """Rejected rows of an already parsed frame, with their reason."""
     reason = F.col("parse_error")
@@ -50,14 +43,11 @@ def import_events(
     lines: DataFrame, events: ResultTable, rejects: ResultTable, metrics: ResultTable | None = None
 ) -> dict:
     """Load every accepted line once into ``events`` (bag semantics) and set the rest aside."""
-    parsed = _persisted_parse(lines)
-    try:
-        loaded = parsed.filter(parsing.is_parsed()).select(*parsing.EVENT_COLUMNS)
-        events.append(schemas.conform(loaded, schemas.GAME_EVENTS))
-        rejects.append(_rejects(parsed))
-        return _record_metrics(parsed, metrics)
-    finally:
-        parsed.unpersist()
+    parsed = parsing.with_parsed_fields(lines)
+    loaded = parsed.filter(parsing.is_parsed()).select(*parsing.EVENT_COLUMNS)
+    events.append(schemas.conform(loaded, schemas.GAME_EVENTS))
+    rejects.append(_rejects(parsed))
+    return _record_metrics(parsed, metrics)
 
 
 def import_events_by_date(lines: DataFrame, events: ResultTable, rejects: ResultTable) -> None:
@@ -68,30 +58,24 @@ def import_events_by_date(lines: DataFrame, events: ResultTable, rejects: Result
     """
     from scorestream.operators.activity import utc_date
 
-    parsed = _persisted_parse(lines)
-    try:
-        accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
-        timed = accepted.filter(F.col("event_time").isNotNull())
-        dated = timed.select(*parsing.EVENT_COLUMNS, utc_date("timestamp").alias("event_date"))
-        events.overwrite_partitions(dated)
-        rejects.append(_rejects(parsed, with_time=True))
-    finally:
-        parsed.unpersist()
+    parsed = parsing.with_parsed_fields(lines)
+    accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
+    timed = accepted.filter(F.col("event_time").isNotNull())
+    dated = timed.select(*parsing.EVENT_COLUMNS, utc_date("timestamp").alias("event_date"))
+    events.overwrite_partitions(dated)
+    rejects.append(_rejects(parsed, with_time=True))
 
 
 def total_user_scores(
     lines: DataFrame, totals: ResultTable, rejects: ResultTable, metrics: ResultTable | None = None, replace: bool = False
 ) -> dict:
     """Total score per user over all accepted lines; append (or replace) the totals table."""
-    parsed = _persisted_parse(lines)
-    try:
-        accepted = parsed.filter(parsing.is_parsed())
-        result = scores.format_user_scores(scores.sum_score_by_key(scores.extract_key_score(accepted, "user"), "user"))
-        (totals.replace if replace else totals.append)(result)
-        rejects.append(_rejects(parsed))
-        return _record_metrics(parsed, metrics)
-    finally:
-        parsed.unpersist()
+    parsed = parsing.with_parsed_fields(lines)
+    accepted = parsed.filter(parsing.is_parsed())
+    result = scores.format_user_scores(scores.sum_score_by_key(scores.extract_key_score(accepted, "user"), "user"))
+    (totals.replace if replace else totals.append)(result)
+    rejects.append(_rejects(parsed))
+    return _record_metrics(parsed, metrics)
 
 
 def windowed_team_scores(
@@ -103,12 +87,9 @@ def windowed_team_scores(
     floor_seconds: bool = False,
 ) -> dict:
     """Team totals per window of event time from lines; bad lines and bad times are set aside."""
-    parsed = _persisted_parse(lines)
-    try:
-        accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
-        timed = accepted.filter(F.col("event_time").isNotNull())
-        totals.append(scores.team_scores(timed, duration, floor_seconds))
-        rejects.append(_rejects(parsed, with_time=True))
-        return _record_metrics(parsed, metrics)
-    finally:
-        parsed.unpersist()
+    parsed = parsing.with_parsed_fields(lines)
+    accepted = parsing.with_payload_event_time(parsed.filter(parsing.is_parsed()))
+    timed = accepted.filter(F.col("event_time").isNotNull())
+    totals.append(scores.team_scores(timed, duration, floor_seconds))
+    rejects.append(_rejects(parsed, with_time=True))
+    return _record_metrics(parsed, metrics)

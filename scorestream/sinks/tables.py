@@ -89,6 +89,8 @@ class ResultTable:
         """Create the table if needed and append ``df``; refuse any other schema."""
         require_schema(df, self.schema)
         self.create_if_missing()
+        # Rows are inserted by position, so the stored table has to match by name too.
+        require_schema(self.spark.table(self.name), self.schema)
         df.write.mode("append").insertInto(self.name)
 
     def _write_version(self, df: DataFrame) -> str:
@@ -100,16 +102,19 @@ class ResultTable:
         return location
 
     def _point_to(self, location: str) -> None:
-        if self.exists():
+        if self.partition_by:
+            # The catalog keeps a location for each partition, so the entry is made anew; the data is external.
+            self.spark.sql(f"DROP TABLE IF EXISTS {_quote(self.name)}")
+            self._create(location)
+            self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
+        elif self.exists():
             self.spark.sql(f"ALTER TABLE {_quote(self.name)} SET LOCATION '{location}'")
-            if self.partition_by:
-                self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
-            self.spark.catalog.refreshTable(self.name)
         else:
             self._create(location)
+        self.spark.catalog.refreshTable(self.name)
 
     def replace(self, df: DataFrame) -> None:
-        """Replace the whole table atomically with ``df``."""
+        """Replace the whole table with ``df``: atomically, unless it is partitioned."""
         require_schema(df, self.schema)
         self._point_to(self._write_version(df))
 

@@ -11,23 +11,26 @@ from scorestream.operators import parsing
 
 # Made-up feed lines for the test, covering each parsing rule.
 CASES = [
-    ("u1,A,10,1445230923951,2015-11-02 09:09:28.224,id-1", ("u1", "A", 10, 1445230923951, "2015-11-02 09:09:28.224")),
-    ("u1,A,7, 1445230923952, 2015-10-19 05:02:03.000,id-2", ("u1", "A", 7, 1445230923952, " 2015-10-19 05:02:03.000")),
-    ("u2,A,3,1445230923953,x", ("u2", "A", 3, 1445230923953, "x")),
-    (" u3\t,\tB ,+4,1445230923954,x,y,z", ("u3", "B", 4, 1445230923954, "x")),
-    (",,-5,1445230923955,", ("", "", -5, 1445230923955, "")),
-    ("u4,B,10L,1445230923956,x", ("u4", "B", 10, 1445230923956, "x")),
-    ("u5,B,1,1445230923957", None),
-    ("u5,B,1.5,1445230923958,x", None),
-    ("u5,B,,1445230923959,x", None),
+    ("u1,A,10,1772501400000,2026-03-03 01:30:00.000,id-1", ("u1", "A", 10, 1772501400000, "2026-03-03 01:30:00.000")),
+    ("u1,A,7, 1772587845500, 2026-03-03 17:30:45.000,id-2", ("u1", "A", 7, 1772587845500, " 2026-03-03 17:30:45.000")),
+    ("u2,A,3,1772600000000,x", ("u2", "A", 3, 1772600000000, "x")),
+    (" u3\t,\tB ,+4,1772600061007,x,y,z", ("u3", "B", 4, 1772600061007, "x")),
+    (",,-5,1772600122014,", ("", "", -5, 1772600122014, "")),
+    ("u4,B,10L,1772600183021,x", ("u4", "B", 10, 1772600183021, "x")),
+    ("u5,B,1,1772600244028", None),
+    ("u5,B,1.5,1772600305035,x", None),
+    ("u5,B,,1772600366042,x", None),
     ("u5,B,1,1e3,x", None),
-    ('"a,b",B,1,1445230923960,x', None),
+    ('"a,b",B,1,1772600427049,x', None),
     ("user,team,score,timestamp,readable", None),
     ("not an event", None),
     ("", None),
-    ("u6,B,9223372036854775808,1445230923961,x", None),
+    ("u6,B,9223372036854775808,1772600488056,x", None),
     (" u7,B,1,1,x", (" u7", "B", 1, 1, "x")),
     ("u8,B,- 1,1,x", None),
+    ("u8,B,5\u0085,1,x", None),
+    ("u8,B,5\u2028,1,x", None),
+    ("u8,B,5,1\u2029,x", None),
     ("u9,B,-9223372036854775808,9223372036854775807,x", ("u9", "B", -9223372036854775808, 9223372036854775807, "x")),
 ]
 
