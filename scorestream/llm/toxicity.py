@@ -115,7 +115,7 @@ def train(
     """
     share = float(np.average(labels, weights=weights)) if len(labels) else 0.5
     log_odds = np.zeros(BUCKETS, np.float32)
-    if not 0 < share < 1:
+    if not len(labels) or not 0 < share < 1:
         return SubwordModel(log_odds, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     seen = np.zeros((2, BUCKETS), np.float32)
     for (buckets, _), label in zip(bags, labels):
