@@ -170,36 +170,83 @@ def user_activity_span(events: DataFrame) -> DataFrame:
     )
 
 
-def late_lines(events: DataFrame, min_lag_ms: int = 60_000, chunk_lines: int = 10_000) -> DataFrame:
-    """Lines whose event time lags the newest event time of the earlier lines of their file.
-
-    A running maximum in line order would put a whole export file into one
-    task. Instead each file is cut into chunks of ``chunk_lines`` line
-    numbers: each chunk's maximum is a partial aggregate, a prefix maximum
-    over a file's chunks (one row per chunk) gives the newest time before
-    each chunk, and the running maximum inside a chunk is a window over at
-    most ``chunk_lines`` rows.
+def with_newest_before(events: DataFrame, file: str, row: str, chunk_rows: int = 10_000) -> DataFrame:
+    """Add ``ms``, the event time, and ``newest_ms``, the newest one among the earlier rows of the same file.
+
+    A running maximum in row order would put a whole file into one task.
+    Instead each file is cut into chunks of ``chunk_rows`` row numbers: each
+    chunk's maximum is a partial aggregate, a prefix maximum over a file's
+    chunks (one row per chunk) gives the newest time before each chunk, and
+    the running maximum inside a chunk is a window over at most
+    ``chunk_rows`` rows.
     """
-    millis = F.unix_millis("event_time")
-    keyed = events.select(
-        "source_file", "line_no", "event_time", millis.alias("ms"),
-        F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("bigint").alias("chunk"),
-    )
-    before_line = Window.partitionBy("source_file", "chunk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    within = keyed.withColumn("before_in_chunk", F.max("ms").over(before_line))
-    # Already partitioned by (source_file, chunk), so the chunk maxima need no further shuffle.
-    chunk_max = within.groupBy("source_file", "chunk").agg(F.max("ms").alias("chunk_max"))
-    before_chunk = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.select("source_file", "chunk", F.max("chunk_max").over(before_chunk).alias("before_chunk"))
-    joined = within.join(prefix, ["source_file", "chunk"])
-    newest_before = F.greatest(F.col("before_chunk"), F.col("before_in_chunk"))
-    lag = newest_before - F.col("ms")
-    return joined.select(
+    keyed = events.withColumn("ms", F.unix_millis("event_time")).withColumn(
+        "chunk", F.floor(F.col(row) / F.lit(chunk_rows)).cast("bigint")
+    )
+    before_row = Window.partitionBy(file, "chunk").orderBy(row).rowsBetween(Window.unboundedPreceding, -1)
+    within = keyed.withColumn("before_in_chunk", F.max("ms").over(before_row))
+    # Already partitioned by file and chunk, so the chunk maxima need no further shuffle.
+    chunk_max = within.groupBy(file, "chunk").agg(F.max("ms").alias("chunk_max"))
+    before_chunk = Window.partitionBy(file).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = chunk_max.select(file, "chunk", F.max("chunk_max").over(before_chunk).alias("before_chunk"))
+    newest = F.greatest("before_chunk", "before_in_chunk").alias("newest_ms")
+    return within.join(prefix, [file, "chunk"]).select(*events.columns, "ms", newest)
+
+
+def late_lines(events: DataFrame, min_lag_ms: int = 60_000) -> DataFrame:
+    """Lines whose event time lags the newest event time of the earlier lines of their file."""
+    return with_newest_before(events, "source_file", "line_no").select(
         "source_file",
         "line_no",
         "event_time",
-        F.timestamp_millis(newest_before).alias("newest_before"),
-        lag.alias("lag_ms"),
+        F.timestamp_millis("newest_ms").alias("newest_before"),
+        (F.col("newest_ms") - F.col("ms")).alias("lag_ms"),
     ).filter(F.col("lag_ms") > min_lag_ms)
+
+
+def events_after_close(events: DataFrame, window_ms: int = 30_000) -> DataFrame:
+    """Events per team and window that come, by ``position``, after a newer event has closed their window.
+
+    A window is closed once an earlier row has an event time at or after the
+    window's end, as in a stream whose watermark has no delay and moves with
+    every event.
+    """
+    timed = with_newest_before(events.withColumn("feed", F.lit(0)), "feed", "position", 100_000)
+    start = F.col("ms") - F.pmod(F.col("ms"), F.lit(window_ms))
+    dropped = timed.withColumn("start_ms", start).filter(F.col("start_ms") + window_ms <= F.col("newest_ms"))
+    sums = dropped.groupBy("team", "start_ms").agg(
+        F.count(F.lit(1)).alias("n_dropped"), F.sum("score").alias("dropped_score")
+    )
+    return sums.select("team", F.timestamp_millis("start_ms").alias("window_start"), "n_dropped", "dropped_score")
+
+
+def player_retention(events: DataFrame) -> DataFrame:
+    """Per first day of play and number of days later: the players active again, and their share.
+
+    Events are reduced to one row per user and active day first, so every
+    later step handles days instead of events.
+    """
+    active = events.select("user", utc_date("timestamp").alias("day")).distinct()
+    dated = active.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user")))
+    counts = dated.groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    # Everyone is active on the first day, so that count is the cohort's size and the largest.
+    cohort = F.max("active_users").over(Window.partitionBy("cohort_day"))
+    return counts.select(
+        "cohort_day", "days_later", cohort.alias("cohort_users"), "active_users",
+        (F.col("active_users") / cohort).alias("retention"),
+    )
+
+
+def automated_accounts(plays: DataFrame, fast_ms: int = 200) -> DataFrame:
+    """Label accounts as automated when more than half of their plays score within ``fast_ms``.
+
+    Redelivered plays count once; plays without a score, or dated after it, don't count.
+    """
+    lead = F.col("score_timestamp") - F.col("play_timestamp")
+    scored = plays.dropDuplicates(["unique_id"]).withColumn("lead", lead).filter(F.col("lead") >= 0)
+    counts = scored.groupBy(strip_ascii(F.col("user")).alias("user")).agg(
+        F.count(F.lit(1)).alias("n_plays"), F.count_if(F.col("lead") < fast_ms).alias("n_fast")
+    )
+    return counts.withColumn("automated", F.col("n_fast") * 2 > F.col("n_plays"))

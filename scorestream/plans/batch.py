@@ -8,6 +8,9 @@ is recomputed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,3 +96,31 @@ def windowed_team_scores(
     totals.append(scores.team_scores(timed, duration, floor_seconds))
     rejects.append(_rejects(parsed, with_time=True))
     return _record_metrics(parsed, metrics)
+
+
+def refresh_score_tables(lines: DataFrame, table: Callable[..., ResultTable]) -> DataFrame:
+    """Replace the events, rejects and score tables by what ``lines`` gives and report each table's rows and total.
+
+    ``table(name, schema)`` names the tables. Each is replaced at once, so a
+    failed run leaves every table readable, old or new.
+    """
+    events = parsing.parse_events(lines, keep=())
+    timed = parsing.timed_events(lines)
+    results = [
+        ("events", schemas.GAME_EVENTS, events, "score"),
+        ("rejects", schemas.LINE_REJECTS, parsing.reject_lines(lines), None),
+        ("user_scores", schemas.USER_SCORES, scores.format_user_scores(scores.sum_score_by_key(events, "user")), "total_score"),
+        ("hourly_team_scores", schemas.TEAM_SCORES, scores.team_scores(timed, scores.HOUR), "total_score"),
+        ("team_scores", schemas.TEAM_SCORES, scores.team_scores(timed, scores.THIRTY_SECONDS), "total_score"),
+    ]
+    reports = []
+    for name, schema, rows, score in results:
+        target = table(name, schema)
+        target.replace(rows)
+        total = F.sum(score) if score else F.lit(None)
+        reports.append(
+            target.read()
+            .agg(F.count(F.lit(1)).alias("n_rows"), total.cast("bigint").alias("total_score"))
+            .select(F.lit(name).alias("table_name"), "n_rows", "total_score")
+        )
+    return reduce(DataFrame.unionByName, reports)

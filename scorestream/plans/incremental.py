@@ -1,4 +1,4 @@
-"""Keep per-user totals current by merging hourly export files one at a time.
+"""Keep per-user totals current by merging the hourly export files that are new.
 
 The totals and the list of merged files are written together as one new
 version folder, and the catalog table is pointed at it in one call. A file
@@ -74,37 +74,14 @@ class IncrementalUserTotals:
         files = lines.select("source_file").distinct()
         self._commit(user_sums(lines), files)
 
-    def merge_file(self, lines: DataFrame, source_file: str) -> bool:
-        """Add one file's per-user sums; False if that file was merged before."""
-        already = self.merged_files().filter(F.col("source_file") == source_file).limit(1).count()
-        if already:
-            return False
-        one_file = lines.filter(F.col("source_file") == F.lit(source_file))
-        new = user_sums(one_file).withColumnRenamed("total_score", "added")
-        current = self.totals()
-        merged = current.join(new, "user", "full_outer").select(
-            (F.coalesce(F.col("total_score"), F.lit(0)) + F.coalesce(F.col("added"), F.lit(0))).alias("total_score"),
-            "user",
-        )
-        files = self.merged_files().unionByName(
-            self.spark.range(1).select(F.lit(source_file).cast("string").alias("source_file"))
-        )
-        self._commit(merged, files)
-        return True
-
-
-def files_after(lines: DataFrame, cutoff_hour: str) -> list[str]:
-    """Export files whose hour is at or after ``cutoff_hour``, in hour order.
-
-    Only the distinct file names reach the driver.
-    """
-    hours = (
-        lines.select("source_file", file_hour(F.col("source_file")).alias("hour"))
-        .filter(F.col("hour") >= F.lit(cutoff_hour))
-        .distinct()
-        .orderBy("hour", "source_file")
-    )
-    return [row.source_file for row in hours.collect()]
+    def merge_new_files(self, lines: DataFrame) -> None:
+        """Add the per-user sums of every file not merged before, all in one new version."""
+        merged = self.merged_files()
+        pending = lines.join(merged, lines["source_file"].eqNullSafe(merged["source_file"]), "left_anti")
+        new = user_sums(pending).withColumnRenamed("total_score", "added")
+        total = F.coalesce("total_score", F.lit(0)) + F.coalesce("added", F.lit(0))
+        totals = self.totals().join(new, "user", "full_outer").select(total.alias("total_score"), "user")
+        self._commit(totals, merged.unionByName(pending.select("source_file").distinct()))
 
 
 def before_hour(lines: DataFrame, cutoff_hour: str) -> DataFrame:

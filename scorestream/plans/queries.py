@@ -17,23 +17,30 @@ from pyspark.sql import functions as F
 from scorestream import schemas
 from scorestream.operators import activity, approx, dedupe, graph, messages, models, parsing, rankings, reports, scores
 from scorestream.plans import batch
-from scorestream.plans.incremental import IncrementalUserTotals, before_hour, files_after
+from scorestream.plans.incremental import IncrementalUserTotals, before_hour
 from scorestream.plans.run import JobRun
 from scorestream.sources import tables
 from scorestream.sources.events import read_game_events as choose_source
+from scorestream.sources.lines import read_line_files, write_line_files
 from scorestream.streaming import jobs as streams
-from scorestream.streaming.source import land_chunk, land_messages, plan_chunks, read_message_stream
+from scorestream.streaming.source import (
+    arrival_parts,
+    land_messages,
+    published_parts,
+    read_message_stream,
+    stream_stored_messages,
+)
 
 # Fixed parameters of the follow-up lookups.
 LOOKUP_USER = "Robot-7"
 LOOKUP_TEAM = "CobaltIbex"
 LOOKUP_WINDOW_START = dt.datetime(2026, 3, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 
-# Export files from this hour on are merged one by one by the incremental job.
+# Export files from this hour on are merged into the totals by the incremental job.
 INCREMENTAL_CUTOFF_HOUR = "20260308-00"
 
-# Replayed messages land as one file per chunk; each chunk is one micro-batch.
-REPLAY_FILES_PER_BATCH = 1
+# Parts in which messages arrive for the jobs that show what happens over time.
+ARRIVAL_PARTS = 4
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20260302
@@ -156,24 +163,23 @@ def append_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_scores_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User totals kept current by merging each later export file into the table."""
+    """User totals kept current by merging later export files into the table."""
     run = JobRun(spark, "user_scores_incremental_merge")
     lines = tables.score_lines(spark, data_dir)
     totals = IncrementalUserTotals(spark, f"{run.database}.user_scores", run.path("user_scores"))
     totals.start(before_hour(lines, INCREMENTAL_CUTOFF_HOUR))
-    for source_file in files_after(lines, INCREMENTAL_CUTOFF_HOUR):
-        totals.merge_file(lines, source_file)
+    totals.merge_new_files(lines)
     return totals.totals()
 
 
 def upsert_team_window_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh 30-second team totals into the stored results, replacing stale ones."""
     run = JobRun(spark, "upsert_team_window_scores")
-    stored = run.table("team_window_scores", schemas.TEAM_SCORES)
-    stored.replace(tables.team_window_scores(spark, data_dir))
+    stored = run.table("team_window_scores", streams.TEAM_SCORES_BY_DAY, partition_by=("window_date",))
+    stored.overwrite_partitions(streams.with_window_date(tables.team_window_scores(spark, data_dir)))
     fresh = scores.team_scores(parsing.timed_events(tables.score_lines(spark, data_dir)), scores.THIRTY_SECONDS)
-    stored.merge(fresh, ["team", "window_start"])
-    return stored.read()
+    stored.merge_partitions(streams.with_window_date(fresh), ["team", "window_start"], run.path("merge_staging"))
+    return stored.read().select(*schemas.TEAM_SCORES.names)
 
 
 def dedupe_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +191,20 @@ def dedupe_game_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.read()
 
 
+def export_lines_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export lines as text files by source file and rebuild every line from them."""
+    run = JobRun(spark, "export_lines_round_trip")
+    folder = run.path("export_files")
+    write_line_files(tables.score_lines(spark, data_dir), folder)
+    return read_line_files(spark, folder)
+
+
+def refresh_score_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild events, rejects and all score tables from the export lines and report what each holds."""
+    run = JobRun(spark, "refresh_score_tables")
+    return batch.refresh_score_tables(tables.score_lines(spark, data_dir), run.table)
+
+
 # -- follow-up queries --------------------------------------------------------
 
 
@@ -324,6 +344,19 @@ def user_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_activity_span(_timed_lines(spark, data_dir))
 
 
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each first day of play, how many of its players are active on each later day."""
+    return activity.player_retention(_timed_lines(spark, data_dir))
+
+
+def robot_detection_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts labelled as automated when most of their plays lead to a score too fast for a person."""
+    run = JobRun(spark, "robot_detection_labels")
+    labels = run.table("automated_accounts", schemas.AUTOMATED_ACCOUNTS)
+    labels.replace(activity.automated_accounts(tables.play_events(spark, data_dir)))
+    return labels.read()
+
+
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines more than a minute older than the newest earlier line of their file."""
     lines = tables.score_lines(spark, data_dir)
@@ -426,6 +459,12 @@ def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.late_messages(tables.score_messages(spark, data_dir))
 
 
+def late_events_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per team and 30-second window that arrive after a stream without delay has closed the window."""
+    events = messages.timed_message_events(tables.score_messages_in_order(spark, data_dir), keep=("position",))
+    return activity.events_after_close(events)
+
+
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One delivery per published event, removing redeliveries and publisher retries."""
     return dedupe.dedupe_messages(tables.score_messages(spark, data_dir))
@@ -438,62 +477,78 @@ APPROX_DISTINCT_USERS = schemas.declare(
 )
 
 
-def _landed(spark: SparkSession, data_dir: str, run: JobRun) -> tuple[DataFrame, str]:
-    landing = run.path("landing")
-    land_messages(tables.score_messages(spark, data_dir), landing)
-    return read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), landing
-
-
-def _append_windows(spark: SparkSession, data_dir: str, job: str, duration: str, delay: str) -> DataFrame:
+def _append_windows(spark: SparkSession, data_dir: str, job: str, duration: str) -> DataFrame:
     run = JobRun(spark, job)
-    stream, landing = _landed(spark, data_dir, run)
     results = run.table("team_scores", schemas.TEAM_SCORES)
+    plan = streams.windowed_team_scores_plan(stream_stored_messages(spark, data_dir), duration, streams.LOSSLESS_DELAY)
     streams.run_together(
-        streams.start_append(streams.windowed_team_scores_plan(stream, duration, delay), results, run.checkpoint("team_scores")),
+        streams.start_append(plan, results, run.checkpoint("team_scores")),
         streams.start_quarantine(
-            read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), run.table("message_rejects", schemas.MESSAGE_REJECTS), run.checkpoint("quarantine")
+            stream_stored_messages(spark, data_dir),
+            run.table("message_rejects", schemas.MESSAGE_REJECTS),
+            run.checkpoint("quarantine"),
         ),
     )
     return results.read()
 
 
+def _append_windows_in_parts(spark: SparkSession, data_dir: str, run: JobRun, n_parts: int, delay: str) -> DataFrame:
+    """Run the 30-second job again from its checkpoint after each arriving part of the messages."""
+    landing = run.path("landing")
+    results = run.table("team_scores", schemas.TEAM_SCORES)
+    for part in arrival_parts(tables.score_messages_in_order(spark, data_dir), n_parts):
+        land_messages(part, landing)
+        plan = streams.windowed_team_scores_plan(read_message_stream(spark, landing), scores.THIRTY_SECONDS, delay)
+        streams.append_stream(plan, results, run.checkpoint("team_scores"))
+    return results.read()
+
+
 def team_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals from the message stream, 10-minute watermark, appended."""
-    return _append_windows(spark, data_dir, "team_scores_stream", scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY)
+    return _append_windows(spark, data_dir, "team_scores_stream", scores.THIRTY_SECONDS)
 
 
 def team_scores_stream_no_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals with a zero watermark delay: late events are dropped."""
-    return _append_windows(spark, data_dir, "team_scores_stream_no_lateness", scores.THIRTY_SECONDS, "0 seconds")
+    run = JobRun(spark, "team_scores_stream_no_lateness")
+    return _append_windows_in_parts(spark, data_dir, run, ARRIVAL_PARTS, "0 seconds")
 
 
 def hourly_team_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly team totals from the message stream, emitted as hours close."""
-    return _append_windows(spark, data_dir, "hourly_team_scores_stream", scores.HOUR, streams.LOSSLESS_DELAY)
+    return _append_windows(spark, data_dir, "hourly_team_scores_stream", scores.HOUR)
 
 
 def team_scores_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the streaming job after half of the messages, then restart it from its checkpoint."""
     run = JobRun(spark, "team_scores_stream_resume")
-    messages_df = tables.score_messages(spark, data_dir)
+    return _append_windows_in_parts(spark, data_dir, run, 2, streams.LOSSLESS_DELAY)
+
+
+def team_scores_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-second team totals from a stream that runs while messages arrive, until it is stopped."""
+    run = JobRun(spark, "team_scores_live")
     landing = run.path("landing")
-    chunks = plan_chunks(messages_df, 4, 1_000_000)
-    half = len(chunks) // 2
     results = run.table("team_scores", schemas.TEAM_SCORES)
-    for part in (chunks[:half], chunks[half:]):
-        for bounds in part:
-            land_chunk(messages_df, landing, bounds)
-        plan = streams.windowed_team_scores_plan(
-            read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY
-        )
-        streams.append_stream(plan, results, run.checkpoint("team_scores"))
+    first, *later = published_parts(tables.score_messages(spark, data_dir), ARRIVAL_PARTS)
+    land_messages(first, landing)
+    plan = streams.windowed_team_scores_plan(
+        read_message_stream(spark, landing), scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY
+    )
+    query = streams.start_append(plan, results, run.checkpoint("team_scores"), {"processingTime": "1 second"})
+    try:
+        for part in later:
+            land_messages(part, landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return results.read()
 
 
 def team_scores_stream_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals counting each published event once."""
     run = JobRun(spark, "team_scores_stream_deduped")
-    stream, _ = _landed(spark, data_dir, run)
+    stream = stream_stored_messages(spark, data_dir)
     results = run.table("team_scores", schemas.TEAM_SCORES)
     plan = streams.deduped_team_scores_plan(stream, scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY)
     streams.append_stream(plan, results, run.checkpoint("team_scores"))
@@ -503,7 +558,7 @@ def team_scores_stream_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per team and closed hour from the message stream."""
     run = JobRun(spark, "approx_distinct_users_stream")
-    stream, _ = _landed(spark, data_dir, run)
+    stream = stream_stored_messages(spark, data_dir)
     results = run.table("distinct_users", APPROX_DISTINCT_USERS)
     plan = streams.approx_distinct_users_plan(stream, scores.HOUR, streams.LOSSLESS_DELAY)
     streams.append_stream(schemas.conform(plan, APPROX_DISTINCT_USERS), results, run.checkpoint("distinct_users"))
@@ -513,7 +568,7 @@ def approx_distinct_users_stream(spark: SparkSession, data_dir: str) -> DataFram
 def team_scores_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals kept in a keyed table, open windows included."""
     run = JobRun(spark, "team_scores_stream_upsert")
-    stream, _ = _landed(spark, data_dir, run)
+    stream = stream_stored_messages(spark, data_dir)
     table = run.table("team_scores", streams.TEAM_SCORES_BY_DAY, partition_by=("window_date",))
     streams.upsert_team_scores_stream(
         stream,
@@ -527,25 +582,29 @@ def team_scores_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-user totals over the message stream."""
+    """Running per-user totals over the message stream, current in a view after each batch."""
     run = JobRun(spark, "user_scores_stream")
-    stream, _ = _landed(spark, data_dir, run)
+    stream = stream_stored_messages(spark, data_dir)
     table = run.table("user_score_updates", streams.USER_TOTAL_UPDATES, partition_by=("batch_id",))
     base = run.table("user_score_base", streams.USER_TOTAL_UPDATES)
     log = streams.KeyedUpdateLog(table, ["user"], base)
+    published = f"{run.database}.user_scores"
+    log.publish(published)
     streams.user_totals_stream(stream, log, run.checkpoint("user_scores"))
-    return log.current().select(*schemas.USER_SCORES.names)
+    return spark.table(published)
 
 
 def import_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming load of usable messages into an events table."""
     run = JobRun(spark, "import_messages_stream")
-    stream, landing = _landed(spark, data_dir, run)
+    stream = stream_stored_messages(spark, data_dir)
     events = run.table("events", schemas.TIMED_EVENTS)
     streams.run_together(
         streams.start_import(stream, events, run.checkpoint("events")),
         streams.start_quarantine(
-            read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), run.table("message_rejects", schemas.MESSAGE_REJECTS), run.checkpoint("quarantine")
+            stream_stored_messages(spark, data_dir),
+            run.table("message_rejects", schemas.MESSAGE_REJECTS),
+            run.checkpoint("quarantine"),
         ),
     )
     return events.read()
@@ -554,7 +613,7 @@ def import_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parser counters of the stream, summed over all micro-batches."""
     run = JobRun(spark, "stream_parse_metrics")
-    stream, _ = _landed(spark, data_dir, run)
+    stream = stream_stored_messages(spark, data_dir)
     table = run.table("batch_parse_metrics", streams.BATCH_PARSE_METRICS, partition_by=("batch_id",))
     streams.parse_metrics_stream(stream, table, run.checkpoint("parse_metrics"))
     return streams.total_parse_metrics(table)
@@ -563,7 +622,7 @@ def stream_parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message the stream cannot use, with the reason."""
     run = JobRun(spark, "stream_quarantine")
-    stream, _ = _landed(spark, data_dir, run)
+    stream = stream_stored_messages(spark, data_dir)
     rejects = run.table("message_rejects", schemas.MESSAGE_REJECTS)
     streams.quarantine_stream(stream, rejects, run.checkpoint("quarantine"))
     return rejects.read()

@@ -319,3 +319,41 @@ LATE_LINES_SQL = with_ctes(
 SELECT source_file, line_no, {_ts('"timestamp"')} AS event_time, {_ts('newest')} AS newest_before,
        newest - "timestamp" AS lag_ms
 FROM m WHERE newest - "timestamp" > 60000"""
+
+EXPORT_LINES_SQL = "SELECT source_file, line_no, value FROM score_lines"
+
+PLAYER_RETENTION_SQL = with_ctes(
+    LINES_CTE,
+    f"""active AS (SELECT DISTINCT "user", CAST({_ts(_win('"timestamp"', 86_400_000))} AS DATE) AS day FROM timed),
+first_days AS (SELECT "user", min(day) AS cohort_day FROM active GROUP BY 1),
+sizes AS (SELECT cohort_day, count(*) AS cohort_users FROM first_days GROUP BY 1)""",
+) + """
+SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, cohort_users, count(*) AS active_users,
+       count(*) / cohort_users AS retention
+FROM active JOIN first_days USING ("user") JOIN sizes USING (cohort_day) GROUP BY 1, 2, 3"""
+
+AUTOMATED_ACCOUNTS_SQL = f"""
+WITH plays AS (SELECT DISTINCT ON (unique_id) trim("user", {_WS}) AS "user", score_timestamp - play_timestamp AS lead_ms
+               FROM play_events)
+SELECT "user", count(*) AS n_plays, count(*) FILTER (WHERE lead_ms < 200) AS n_fast,
+       count(*) FILTER (WHERE lead_ms < 200) * 2 > count(*) AS automated
+FROM plays WHERE lead_ms >= 0 GROUP BY 1"""
+
+EVENTS_AFTER_CLOSE_SQL = with_ctes(
+    """score_messages_placed AS (SELECT *, row_number() OVER () AS position FROM score_messages)""",
+    f"""placed AS ({_parsed("score_messages_placed", "attributes, position")})""",
+    f"""valid AS (SELECT *, CAST(attributes['timestamp'] AS BIGINT) AS ms FROM placed
+           WHERE ok AND regexp_full_match(attributes['timestamp'], '[+-]?[0-9]+')
+             AND TRY_CAST(attributes['timestamp'] AS BIGINT) BETWEEN {_MIN_MS} AND {_MAX_MS})""",
+    """judged AS (SELECT *, max(ms) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+            FROM valid)""",
+) + f"""
+SELECT team, {_ts(_win('ms', 30_000))} AS window_start, count(*) AS n_dropped, CAST(sum(score) AS BIGINT) AS dropped_score
+FROM judged WHERE {_win('ms', 30_000)} + 30000 <= newest GROUP BY 1, 2"""
+
+SCORE_TABLE_REPORT_SQL = with_ctes(LINES_CTE) + """
+SELECT 'events' AS table_name, count(*) AS n_rows, CAST(sum(score) AS BIGINT) AS total_score FROM accepted
+UNION ALL SELECT 'rejects', count(*), NULL FROM parsed WHERE NOT ok
+UNION ALL SELECT 'user_scores', count(DISTINCT "user"), CAST(sum(score) AS BIGINT) FROM accepted
+UNION ALL SELECT 'hourly_team_scores', count(DISTINCT (team, "timestamp" // 3600000)), CAST(sum(score) AS BIGINT) FROM timed
+UNION ALL SELECT 'team_scores', count(DISTINCT (team, "timestamp" // 30000)), CAST(sum(score) AS BIGINT) FROM timed"""

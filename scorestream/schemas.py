@@ -31,6 +31,11 @@ SCORE_MESSAGES = declare(
     ("attributes", STRING_MAP),
 )
 
+# Plays and the scores they led to.
+PLAY_EVENTS = declare(
+    ("unique_id", STRING), ("user", STRING), ("play_timestamp", LONG), ("score_timestamp", LONG)
+)
+
 # The events table loaded from the feed.
 GAME_EVENTS = declare(
     ("user", STRING),
@@ -52,6 +57,9 @@ USER_SCORES = declare(("total_score", LONG), ("user", STRING))
 # Totals per team and event-time window.
 TEAM_SCORES = declare(("team", STRING), ("total_score", LONG), ("window_start", TIMESTAMP))
 
+# Accounts labelled by how fast they score after a play.
+AUTOMATED_ACCOUNTS = declare(("user", STRING), ("n_plays", LONG), ("n_fast", LONG), ("automated", T.BooleanType()))
+
 # The parser's two counters.
 PARSE_METRICS = declare(("ParsedRecords", LONG), ("ParseErrors", LONG))
 

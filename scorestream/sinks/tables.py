@@ -137,9 +137,10 @@ class ResultTable:
     def merge_partitions(self, updates: DataFrame, keys: list[str], staging: str) -> None:
         """Upsert by ``keys`` rewriting only the partitions that ``updates`` touch.
 
-        The merged rows of the touched partitions are first written to
-        ``staging`` (a table cannot be overwritten while it is read), then
-        swapped in partition by partition. Work is proportional to the
+        The updates are written to ``staging`` first, so they are computed
+        once, and so are the merged rows of the touched partitions (a table
+        cannot be overwritten while it is read), which are then swapped in
+        partition by partition. Work is proportional to the
         touched partitions, not to the table. Rerunning the same updates
         gives the same table, which makes it safe for replayed batches.
         """
@@ -147,13 +148,15 @@ class ResultTable:
         if not self.partition_by:
             raise ValueError(f"{self.name} is not partitioned")
         self.create_if_missing()
+        updates.write.mode("errorifexists").parquet(f"{staging}/updates")
+        updates = self.spark.read.schema(self.schema).parquet(f"{staging}/updates")
         touched = updates.select(*self.partition_by).distinct()
         stored = self.read().join(touched, list(self.partition_by), "left_semi")
         new_keys = updates.select(*keys).distinct()
         same_key = reduce(and_, [stored[k].eqNullSafe(new_keys[k]) for k in keys])
         kept = stored.join(new_keys, on=same_key, how="left_anti")
-        kept.unionByName(updates).write.mode("errorifexists").parquet(staging)
-        merged = self.spark.read.schema(self.schema).parquet(staging)
+        kept.unionByName(updates).write.mode("errorifexists").parquet(f"{staging}/merged")
+        merged = self.spark.read.schema(self.schema).parquet(f"{staging}/merged")
         self.overwrite_partitions(merged.select(*self.schema.names))
 
     def overwrite_partitions(self, df: DataFrame) -> None:

@@ -6,7 +6,8 @@ Reads select the declared columns only, so scans prune everything else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from scorestream import schemas
 
@@ -15,6 +16,7 @@ DECLARED = {
     "score_messages": schemas.SCORE_MESSAGES,
     "game_events": schemas.GAME_EVENTS,
     "team_window_scores": schemas.TEAM_SCORES,
+    "play_events": schemas.PLAY_EVENTS,
 }
 
 
@@ -37,6 +39,27 @@ def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_messages")
 
 
+def score_messages_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored messages with their ``position``: 0-based, by file name and row within the file.
+
+    Rows are numbered where they are read. Only the row counts of the files,
+    one row each, pass through a single task.
+    """
+    raw = spark.read.schema(schemas.SCORE_MESSAGES).parquet(table_path(data_dir, "score_messages"))
+    placed = raw.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("file").agg(F.count(F.lit(1)).alias("n")).select(
+        "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset")
+    )
+    return placed.join(offsets, "file").select(
+        *schemas.SCORE_MESSAGES.names, (F.col("offset") + F.col("row")).alias("position")
+    )
+
+
+def play_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "play_events")
+
+
 def game_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "game_events")
 

@@ -29,6 +29,10 @@ from scorestream.sinks.tables import ResultTable
 LOSSLESS_DELAY = "10 minutes"
 
 
+# Process what has landed, then stop. A job that keeps running passes e.g. {"processingTime": "1 minute"}.
+UNTIL_CAUGHT_UP = {"availableNow": True}
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""
     query.awaitTermination()
@@ -37,8 +41,8 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def _table_sink(df: DataFrame, table: ResultTable, checkpoint: str, mode: str = "append") -> StreamingQuery:
-    """Start writing a stream into a declared catalog table until the landed input is consumed.
+def _table_sink(df: DataFrame, table: ResultTable, checkpoint: str, trigger: dict = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Start appending a stream to a declared catalog table.
 
     The table is created first if missing; its location then holds the file
     sink's commit log, so batch readers of the table see only committed
@@ -47,9 +51,9 @@ def _table_sink(df: DataFrame, table: ResultTable, checkpoint: str, mode: str =
     require_schema(df, table.schema)
     table.create_if_missing()
     return (
-        df.writeStream.outputMode(mode)
+        df.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .toTable(table.name)
     )
 
@@ -79,9 +83,11 @@ def approx_distinct_users_plan(messages: DataFrame, duration: str, delay: str) -
 # -- jobs ------------------------------------------------------------------
 
 
-def start_append(plan: DataFrame, table: ResultTable, checkpoint: str) -> StreamingQuery:
-    """Start appending a plan's output to ``table``."""
-    return _table_sink(plan, table, checkpoint)
+def start_append(
+    plan: DataFrame, table: ResultTable, checkpoint: str, trigger: dict = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Start appending a plan's output to ``table``; the trigger decides whether it ever stops by itself."""
+    return _table_sink(plan, table, checkpoint, trigger)
 
 
 def run_together(*queries: StreamingQuery) -> None:
@@ -164,8 +170,8 @@ class KeyedUpdateLog:
     Readers resolve the current value of every key as its entry from the
     highest batch; ``max_by`` is a partial aggregate, so that read spreads
     over the cluster. ``compact`` folds everything resolved so far into the
-    base table (replaced atomically), after which reads skip the log
-    partitions it covers.
+    base table (replaced atomically) and starts an empty log. ``publish``
+    offers the current values to other readers as a view.
     """
 
     def __init__(self, table: ResultTable, keys: list[str], base: ResultTable | None = None) -> None:
@@ -211,6 +217,23 @@ class KeyedUpdateLog:
         )
         stamped = resolved.withColumn("batch_id", F.lit(through).cast("bigint"))
         self.base.replace(stamped.select(*self.base.schema.names))
+        log = self.table.read()
+        self.table.replace(log.filter(F.col("batch_id") > F.lit(through)))
+
+    def publish(self, view: str) -> None:
+        """Create a catalog view that shows every key's latest values whenever it is read.
+
+        Entries already folded into the base don't disturb it: the base
+        holds the same values under the newest batch it covers.
+        """
+        stored = [self.table] if self.base is None else [self.table, self.base]
+        columns = ", ".join(f"`{n}`" for n in self.table.schema.names)
+        for table in stored:
+            table.create_if_missing()
+        entries = " UNION ALL ".join(f"SELECT {columns} FROM {table.name}" for table in stored)
+        latest = ", ".join(f"max_by(`{v}`, batch_id) AS `{v}`" for v in self.values)
+        keys = ", ".join(f"`{k}`" for k in self.keys)
+        self.table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {latest}, {keys} FROM ({entries}) GROUP BY {keys}")
 
 
 USER_TOTAL_UPDATES = schemas.declare(("total_score", schemas.LONG), ("user", schemas.STRING), ("batch_id", schemas.LONG))

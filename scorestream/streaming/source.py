@@ -2,9 +2,9 @@
 
 Producers (or a Kafka-to-files bridge) drop Parquet files of messages into a
 landing folder; the stream reads new files in arrival order with a fixed
-schema, so no file is ever sampled for inference. ``land_messages`` replays a
-stored message table into such a folder, chunk after chunk in publish order,
-so that the streaming jobs can be rerun over recorded traffic.
+schema, so no file is ever sampled for inference. A stored message table is
+streamed where it lies; ``arrival_parts`` cuts it into parts for jobs that need
+their input to arrive bit by bit.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from scorestream import schemas
 
-DEFAULT_ROWS_PER_FILE = 1_000_000
-
 
 def read_message_stream(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, file_format: str = "parquet"
@@ -26,9 +24,8 @@ def read_message_stream(
 
     Files are Parquet or JSON lines (one message object per line, with the
     envelope's four fields); either way the declared envelope schema is used.
-    By default a micro-batch takes every file that has landed; a replay that
-    lands one file per chunk passes ``max_files_per_trigger=1`` to process
-    the chunks as separate micro-batches in arrival order.
+    By default a micro-batch takes every file that has landed;
+    ``max_files_per_trigger`` limits it.
     """
     if file_format not in ("parquet", "json"):
         raise ValueError("message files must be parquet or json")
@@ -38,65 +35,45 @@ def read_message_stream(
     return reader.load(landing_dir)
 
 
-def plan_chunks(messages: DataFrame, min_chunks: int, rows_per_file: int) -> list[tuple[int, int]]:
-    """Publish-time ranges ``[lo, hi)`` in microseconds that split ``messages`` into arrival-ordered chunks.
+def stream_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream of the stored message table of ``data_dir``, be it one file or a folder of files.
 
-    Boundaries are approximate quantiles of the publish time, so chunks hold
-    similar numbers of messages even when traffic has peaks. Only the row
-    count, the extremes and the boundaries reach the driver.
+    The table's name is given as a pattern, because the file source takes a
+    plain path for a folder. All files form one micro-batch, so no message
+    is late whatever order the files are listed in.
     """
-    stats = messages.agg(
-        F.count(F.lit(1)).alias("n"), F.min("publish_time").alias("lo"), F.max("publish_time").alias("hi")
-    ).first()
-    if not stats or not stats["n"]:
-        return []
-    n_chunks = max(min_chunks, math.ceil(stats["n"] / rows_per_file))
-    lo_us = _micros(stats["lo"])
-    hi_us = _micros(stats["hi"]) + 1
-    probabilities = [i / n_chunks for i in range(1, n_chunks)]
-    inner = messages.select(F.unix_micros("publish_time").cast("double").alias("us")).approxQuantile(
-        "us", probabilities, 0.001
-    )
-    cuts = sorted({lo_us, hi_us, *(int(q) for q in inner if lo_us < int(q) < hi_us)})
-    return list(zip(cuts[:-1], cuts[1:]))
-
-
-def _micros(ts) -> int:
-    import datetime as dt
-
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+    return read_message_stream(spark, f"{data_dir.rstrip('/')}/{{score_messages.parquet}}")
 
 
-def land_chunk(messages: DataFrame, landing_dir: str, bounds: tuple[int, int]) -> None:
-    """Append the messages published in ``[lo, hi)`` microseconds as one file."""
-    lo, hi = bounds
-    us = F.unix_micros("publish_time")
-    chunk = messages.filter((us >= F.lit(lo)) & (us < F.lit(hi)))
-    chunk.select(*schemas.SCORE_MESSAGES.names).coalesce(1).write.mode("append").parquet(landing_dir)
+def arrival_parts(messages: DataFrame, n_parts: int) -> list[DataFrame]:
+    """Split messages that carry their ``position`` into consecutive parts of equal size."""
+    size = max(1, math.ceil(messages.count() / n_parts))
+    position = F.col("position")
+    return [
+        messages.filter((position >= i * size) & (position < (i + 1) * size)).select(*schemas.SCORE_MESSAGES.names)
+        for i in range(n_parts)
+    ]
 
 
-def land_messages(
-    messages: DataFrame,
-    landing_dir: str,
-    min_chunks: int = 4,
-    rows_per_file: int = DEFAULT_ROWS_PER_FILE,
-) -> list[tuple[int, int]]:
-    """Replay ``messages`` into ``landing_dir`` as files in publish order.
+def published_parts(messages: DataFrame, n_parts: int) -> list[DataFrame]:
+    """Split messages into parts of similar size that follow each other in publish time.
 
-    Each chunk is written by its own job, so file modification times follow
-    publish order and the stream reads the chunks in that order. Messages
-    with a NULL publish time cannot be placed and are not replayed.
+    Only the boundaries reach the driver. Messages without a publish time come first.
     """
-    chunks = plan_chunks(messages, min_chunks, rows_per_file)
-    for bounds in chunks:
-        land_chunk(messages, landing_dir, bounds)
-    if not chunks:
-        # An empty replay still creates the folder, so the stream can start.
-        messages.sparkSession.createDataFrame([], schemas.SCORE_MESSAGES).write.mode("append").parquet(landing_dir)
-    return chunks
+    micros = messages.select(F.unix_micros("publish_time").cast("double").alias("us"))
+    cuts = micros.approxQuantile("us", [i / n_parts for i in range(1, n_parts)], 0.01)
+    published = F.col("publish_time")
+    bounds = [F.timestamp_micros(F.lit(int(cut))) for cut in cuts]
+    if not bounds:
+        return [messages]
+    between = [(published > lower) & (published <= upper) for lower, upper in zip(bounds[:-1], bounds[1:])]
+    first = published.isNull() | (published <= bounds[0])
+    return [messages.filter(part) for part in (first, *between, published > bounds[-1])]
+
+
+def land_messages(messages: DataFrame, landing_dir: str) -> None:
+    """Add messages to a landing folder, as many files as the input has partitions."""
+    messages.select(*schemas.SCORE_MESSAGES.names).write.mode("append").parquet(landing_dir)
 
 
 def _header(name: str):

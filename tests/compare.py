@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("score_lines", "score_messages", "game_events", "team_window_scores")
+TABLES = ("score_lines", "score_messages", "game_events", "team_window_scores", "play_events")
 
 
 def _norm(v):

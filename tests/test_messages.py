@@ -51,3 +51,11 @@ def test_kafka_records_map_onto_the_envelope(spark):
     assert got["scores/1/8"].attributes is None
     timed = messages.read_event_messages(envelope).filter(F.col("event_time").isNotNull())
     assert [r.message_id for r in timed.collect()] == ["scores/0/7"]
+
+
+def test_encoded_stored_events_have_one_unique_id_each(spark, small_dir):
+    from scorestream.plans import queries
+    from scorestream.sources import tables
+
+    encoded = queries.encode_event_messages(spark, small_dir)
+    assert encoded.count() == encoded.select("event_id").distinct().count() == tables.game_events(spark, small_dir).count()

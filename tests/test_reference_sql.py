@@ -57,6 +57,14 @@ CHECKED = {
     "user_scores_stream": reference_sql.STREAM_USER_TOTALS_SQL,
     "import_messages_stream": reference_sql.STREAM_IMPORTED_EVENTS_SQL,
     "stream_parse_metrics": reference_sql.STREAM_PARSE_COUNTERS_SQL,
+    "late_events_dropped": reference_sql.EVENTS_AFTER_CLOSE_SQL,
+    "export_lines_round_trip": reference_sql.EXPORT_LINES_SQL,
+    "refresh_score_tables": reference_sql.SCORE_TABLE_REPORT_SQL,
+    "player_retention": reference_sql.PLAYER_RETENTION_SQL,
+    "robot_detection_labels": reference_sql.AUTOMATED_ACCOUNTS_SQL,
+    "team_scores_live": reference_sql.STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL,
+    "user_scores_incremental_merge": reference_sql.USER_TOTALS_SQL,
+    "hourly_team_scores_stream": reference_sql.STREAM_HOURLY_TEAM_TOTALS_SQL,
 }
 
 

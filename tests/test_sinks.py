@@ -85,8 +85,8 @@ def test_incremental_merge_skips_a_file_merged_twice(spark, scratch):
     )
     totals = IncrementalUserTotals(spark, f"default.inc_{uuid.uuid4().hex[:8]}", f"{scratch}/inc")
     totals.start(lines.filter(F.col("source_file").endswith("-00.csv")))
-    assert totals.merge_file(lines, "x/scores-20260301-01.csv")
-    assert not totals.merge_file(lines, "x/scores-20260301-01.csv")
+    totals.merge_new_files(lines)
+    totals.merge_new_files(lines)
     assert sorted(totals.totals().collect()) == [(3, "a"), (5, "b")]
 
 

@@ -121,6 +121,55 @@ def test_update_log_compaction_keeps_the_same_answer(spark, scratch):
     log.compact()
     assert sorted((r.user, r.total_score) for r in log.current().collect()) == expected
     assert sorted((r.user, r.total_score) for r in base.read().collect()) == expected
+    assert table.read().count() == 0
+
+
+def test_published_totals_are_complete_after_each_batch(spark, scratch):
+    import uuid
+
+    from scorestream.sinks.tables import ResultTable
+
+    suffix = uuid.uuid4().hex[:8]
+    table = ResultTable(spark, f"default.ulog_{suffix}", streams.USER_TOTAL_UPDATES, f"{scratch}/log", ("batch_id",))
+    base = ResultTable(spark, f"default.ubase_{suffix}", streams.USER_TOTAL_UPDATES, f"{scratch}/base")
+    log = streams.KeyedUpdateLog(table, ["user"], base)
+    log.publish(f"default.totals_{suffix}")
+    # Made-up lines: the second part changes one user and adds another.
+    parts = [["a,T,5, 0, x", "b,T,1, 0, x"], ["a,T,2, 0, x", "c,T,4, 0, x"], ["b,T,3, 0, x"]]
+    expected = [[("a", 5), ("b", 1)], [("a", 7), ("b", 1), ("c", 4)], [("a", 7), ("b", 4), ("c", 4)]]
+    sent = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    for n, (lines, totals) in enumerate(zip(parts, expected)):
+        rows = [(f"{n}-{i}", sent, line, {"timestamp": str(BASE_MS)}) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, schemas.SCORE_MESSAGES).write.mode("append").parquet(f"{scratch}/landing")
+        stream = read_message_stream(spark, f"{scratch}/landing")
+        streams.user_totals_stream(stream, log, f"{scratch}/ckpt", compact_every=2)
+        published = spark.table(f"default.totals_{suffix}").collect()
+        assert sorted((r.user, r.total_score) for r in published) == totals
+
+
+def test_running_stream_picks_up_messages_until_it_is_stopped(spark, scratch):
+    landing = f"{scratch}/landing"
+    _land(spark, landing, FILES[:1])
+    plan = streams.windowed_team_scores_plan(read_message_stream(spark, landing), "30 seconds", "10 minutes")
+    results = _results(spark, scratch)
+    query = streams.start_append(plan, results, f"{scratch}/ckpt", {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive and results.read().count() == 0
+        _land(spark, landing, FILES[1:] + [SENTINEL], first_id=100)
+        query.processAllAvailable()
+        assert query.isActive
+        assert sorted(r.total_score for r in results.read().collect()) == [25, 38, 64]
+    finally:
+        query.stop()
+    assert not query.isActive
+
+
+def test_interrupted_stream_ends_like_an_uninterrupted_one(spark, small_dir):
+    from scorestream.plans import queries
+
+    resumed = queries.team_scores_stream_resume(spark, small_dir).collect()
+    assert sorted(resumed) == sorted(queries.team_scores_stream(spark, small_dir).collect())
 
 
 def test_json_landing_files_stream_like_parquet(spark, small_dir, scratch):
@@ -145,19 +194,18 @@ def test_stream_load_and_counters_survive_a_restart(spark, small_dir, scratch):
     from scorestream.operators import parsing
     from scorestream.sinks.tables import ResultTable
     from scorestream.sources import tables
-    from scorestream.streaming.source import land_chunk, plan_chunks
+    from scorestream.streaming.source import arrival_parts, land_messages
 
     stored = tables.score_messages(spark, small_dir)
-    chunks = plan_chunks(stored, 4, 1_000_000)
+    parts = arrival_parts(tables.score_messages_in_order(spark, small_dir), 2)
     landing = f"{scratch}/landing"
     suffix = uuid.uuid4().hex[:8]
     events = ResultTable(spark, f"default.ev_{suffix}", schemas.TIMED_EVENTS, f"{scratch}/events")
     counters = ResultTable(
         spark, f"default.pm_{suffix}", streams.BATCH_PARSE_METRICS, f"{scratch}/metrics", ("batch_id",)
     )
-    for part in (chunks[:2], chunks[2:]):
-        for bounds in part:
-            land_chunk(stored, landing, bounds)
+    for part in parts:
+        land_messages(part, landing)
         streams.run_together(streams.start_import(read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), events, f"{scratch}/ck-events"))
         streams.parse_metrics_stream(read_message_stream(spark, landing, REPLAY_FILES_PER_BATCH), counters, f"{scratch}/ck-metrics")
     expected_events = sorted(msg.timed_message_events(stored).collect())
