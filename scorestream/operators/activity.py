@@ -193,9 +193,9 @@ def with_newest_before(events: DataFrame, file: str, row: str, chunk_rows: int =
     return within.join(prefix, [file, "chunk"]).select(*events.columns, "ms", newest)
 
 
-def late_lines(events: DataFrame, min_lag_ms: int = 60_000) -> DataFrame:
+def late_lines(events: DataFrame, min_lag_ms: int = 60_000, chunk_lines: int = 10_000) -> DataFrame:
     """Lines whose event time lags the newest event time of the earlier lines of their file."""
-    return with_newest_before(events, "source_file", "line_no").select(
+    return with_newest_before(events, "source_file", "line_no", chunk_lines).select(
         "source_file",
         "line_no",
         "event_time",
