@@ -1,7 +1,8 @@
 """Find secrets in texts; a random forest tells them from look-alikes.
 
-Every long run of key characters is a candidate. The forest judges it by its
-length, the transitions between its characters, how much of it common words
+Every long run of key characters is a candidate, and so is whatever a
+credential's name is given as its value, however short. The forest judges it by
+its length, the transitions between its characters, how much of it common words
 cover, the path it was found at and the words around it. It is trained on
 findings that somebody has labelled. Everything runs as DataFrame expressions
 and Spark ML.
@@ -20,10 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A run of key characters, long enough to be worth guarding.
-CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![\p{L}\p{N}+/_=-])"
+LONG_RUN = r"(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![\p{L}\p{N}+/_=-])"
+CREDENTIAL_WORDS = r"(?i)(key|token|secret|pass|pwd|auth|credential|private|bearer|signature)"
+#: What stands between a credential's name and its value: an assignment, perhaps with a scheme, and an opening quote.
+_ASSIGNS = r"""\h{0,9}(?:[:=]{1,2}>?|>)\h{0,9}(?:(?i:bearer|basic|token)\h{1,9})?\\?["'`]?"""
+#: Any value of a credential. In quotes it may hold blanks; without, closing marks and the next parameter end it.
+ASSIGNED_VALUE = (
+    r"""(?<=[:=>\h"'`])(?![\s"'`:=>]|\\["'])(?!(?i:bearer|basic|token)\h)"""
+    rf"""(?:(?<={_ASSIGNS})(?<={CREDENTIAL_WORDS}[\w.-]{{0,40}}["'\]\\]{{0,3}}{_ASSIGNS})"""
+    rf"""|(?<=\s--?[\w-]{{0,60}}\h{{1,9}}["']?)(?<={CREDENTIAL_WORDS}[\w-]{{0,40}}\h{{1,9}}["']?))"""
+    r"""(?:(?<=\\")[^\r\n]+?(?=\\")|(?<=(?<!\\)")[^\r\n]+?(?<!(?<!\\)\\)(?=")|(?<=')[^\r\n]+?(?<!(?<!\\)\\)(?=')|(?<=`)[^\r\n]+?(?=`)"""
+    r"""|\S+?(?=[]),;.}>"'`]{0,9}(?:\s|\z)|[&;,][\w.-]{1,60}=|</))"""
+)
 #: Characters looked at on either side of a candidate.
 CONTEXT = 40
-CREDENTIAL_WORDS = r"(?i)(key|token|secret|passw|pwd|auth|credential|private|bearer|signature)"
 PLACEHOLDER_WORDS = r"(?i)(example|dummy|sample|placeholder|changeme|redacted|your[_ -])"
 EXAMPLE_PATH = r"(?i)(test|example|fixture|sample|docs?/|readme)"
 FEATURES = [
@@ -46,11 +57,12 @@ def find_candidates(docs: DataFrame, text: str = "text", path: str | None = None
     A candidate that a document repeats is listed once, where it first stands
     (counted from 1). Null and empty texts have none.
     """
+    found_by = [F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0)) for pattern in (LONG_RUN, ASSIGNED_VALUE)]
     found = docs.select(
         F.col("doc_id"),
         (F.col(path) if path else F.lit("")).cast("string").alias("path"),
         F.col(text).alias("body"),
-        F.explode(F.array_distinct(F.regexp_extract_all(F.col(text), F.lit(f"({CANDIDATE})"), F.lit(1)))).alias("candidate"),
+        F.explode(F.array_distinct(F.concat(*found_by))).alias("candidate"),
     )
     found = found.withColumn("start", F.expr("locate(candidate, body)"))
     first = F.greatest(F.col("start") - CONTEXT, F.lit(1))

@@ -110,3 +110,27 @@ def test_secrets_are_told_from_long_words(spark):
     model = secret_scan.train_forest(found.where("doc_id < 80").withColumn("label", F.col("doc_id") % 2))
     judged = secret_scan.judge(found.where("doc_id >= 80"), model)
     assert judged.where(F.col("is_secret") != (F.col("doc_id") % 2 == 1)).count() == 0
+
+
+def test_assigned_values_are_candidates(spark):
+    key = "Zk3" * 13 + "x"
+    # Credentials made up for the test.
+    wanted = {
+        f"API_KEY={key}": {key},
+        f"export TOKEN={key}\n": {key},
+        f"GET /v1?api_key={key}&user=me": {key},
+        "password: hunter2, then": {"hunter2"},
+        '{"db_password": "p@ss w0rd!", "user": "me"}': {"p@ss w0rd!"},
+        "DB_PASS=a&b;c!d$\nUSER=me": {"a&b;c!d$"},
+        "Server=db;Password=x#1;Timeout=9": {"x#1"},
+        "Authorization: Basic bWU6cHc=": {"bWU6cHc="},
+        "run --password s3cr&t now": {"s3cr&t"},
+        "<password>tr0ub4dor</password>": {"tr0ub4dor"},
+        f'secret: "see {key} there"': {key, f"see {key} there"},
+        "PASSWORD=\nthe key question: none": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    found = {i: set() for i in range(len(wanted))}
+    for row in secret_scan.find_candidates(docs).collect():
+        found[row.doc_id].add(row.candidate)
+    assert found == dict(enumerate(wanted.values()))
