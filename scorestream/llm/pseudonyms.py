@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +98,7 @@ def _luhn_digit(body: str) -> str:
 def _card(text: str, key: bytes) -> str:
     digits = re.sub(r"\D", "", text)
     if _luhn_digit(digits[:-1]) != digits[-1] or not digits.strip("0"):
-        # Another number may stand right before or after the card's.
-        return text if text == digits else re.sub(r"\d{13,19}", lambda run: _card(run.group(), key), text)
+        return text
     body = _permute_characters(digits[:-1], key, "card")
     return _put_back(body + _luhn_digit(body), text)
 
@@ -110,7 +109,7 @@ def _iban(text: str, key: bytes) -> str:
     def remainder(country: str, check: str, account: str) -> int:
         return int("".join(str(int(char, 36)) for char in account + country + check)) % 97
 
-    if not 15 <= len(plain) <= 34 or remainder(plain[:2], plain[2:4], plain[4:]) != 1:
+    if not 15 <= len(plain) <= 34 or not re.match(r"[A-Z]{2}\d\d", plain) or remainder(plain[:2], plain[2:4], plain[4:]) != 1:
         return text
     account = _permute_characters(plain[4:], key, "iban")
     return _put_back(f"{plain[:2]}{98 - remainder(plain[:2], '00', account):02d}{account}", text)
@@ -172,20 +171,54 @@ REPLACE = {
 }
 
 
+def _runs(text: str, kind: str) -> Iterator[tuple[int, int]]:
+    """Parts of a match between its separators that may be the number itself, the longest from each start first.
+
+    A card's digits stand in groups of four to eight, but for the last one;
+    other splits would make cards out of most rows of small numbers.
+    """
+    groups = [group.span() for group in re.finditer(r"[A-Z0-9]+", text)]
+    for first, (start, _) in enumerate(groups):
+        for last in range(len(groups) - 1, first - 1, -1):
+            end = groups[last][1]
+            size = sum(b - a for a, b in groups[first : last + 1])
+            if kind == "card" and (not 13 <= size <= 19 or any(not 4 <= b - a <= 8 for a, b in groups[first:last])):
+                continue
+            yield start, end
+
+
+def _replace_within(text: str, kind: str, key: bytes, again: bool) -> tuple[str, int, bool]:
+    """What a match becomes, how much of it is settled, and whether a value was replaced.
+
+    The patterns of cards, accounts and phones may take in a neighbouring number
+    or word. The search goes on behind the valid part or, without one, behind the
+    first group, as the next number may begin there. ``again`` says that the
+    match begins inside an earlier one that wasn't valid.
+    """
+    if kind not in ("card", "iban") or not again:
+        other = REPLACE[kind](text, key)
+        if other != text or kind not in ("card", "iban", "phone"):
+            return other, len(text), other != text
+    for start, end in _runs(text, kind) if kind != "phone" else ():
+        other = REPLACE[kind](text[start:end], key)
+        if other != text[start:end]:
+            return text[:start] + other, end, True
+    settled = re.search(r"[A-Z0-9]+", text).end()
+    return text[:settled], settled, False
+
+
 def pseudonymise(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with every valid value replaced, and how many there were."""
     if not text or not TELLTALE.search(text):
         return text, 0
-    replaced = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal replaced
-        found = match.group()
-        other = REPLACE[match.lastgroup](found, key)
-        replaced += other != found
-        return other
-
-    return PERSONAL.sub(replace, text), replaced
+    replaced, done, tried, result = 0, 0, 0, []
+    while match := PERSONAL.search(text, done):
+        other, settled, valid = _replace_within(match.group(), match.lastgroup, key, match.start() < tried)
+        result += [text[done : match.start()], other]
+        done = match.start() + settled
+        replaced += valid
+        tried = tried if valid or match.start() < tried else match.end()
+    return "".join([*result, text[done:]]), replaced
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes, text: str = "text", count: str = "n_replaced") -> DataFrame:

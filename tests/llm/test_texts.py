@@ -53,6 +53,33 @@ def test_pseudonyms_keep_format_and_links(docs):
     assert rows.exceptAll(docs.select("*", F.lit(0).alias("n_replaced")).select(rows.columns)).count() == 0
 
 
+def test_numbers_next_to_others_are_replaced():
+    # Well-known test numbers with valid check digits, next to made-up ones.
+    card, account = "4111 1111 1111 1111", "AT61 1904 3002 3457 3201"
+    for number, around in [
+        (card, "{} 12/26"),
+        (card, "{} 123"),
+        (card, "7 {}"),
+        (card, "123456 {}"),
+        (card, "12-{} 99"),
+        (card, "AB12 {}"),
+        (card, "+1 2125550123 {}"),
+        (account, "{} EUR"),
+        (account, "{} PAID 2024"),
+        (account, "AB12 {} 7"),
+        (account.replace(" ", ""), "{} EUR"),
+    ]:
+        other = pseudonyms.pseudonymise(number, KEY)[0]
+        assert other != number
+        assert pseudonyms.pseudonymise(around.format(number), KEY) == (around.format(other), 1)
+    both = pseudonyms.pseudonymise(f"{card} 12/26/2024", KEY)
+    assert both[1] == 2 and "12/26/2024" not in both[0]
+    # Rows of small numbers hold no card, though some stretches of them have a valid check digit.
+    rows = [" ".join(str(n) for n in range(start, start + 9)) for start in range(10, 90)]
+    rows = [row for row in rows if pseudonyms._card(row, KEY) == row]
+    assert len(rows) > 50 and not any(pseudonyms.pseudonymise(row, KEY)[1] for row in rows)
+
+
 def test_token_ids_equal_the_models_and_round_trip(docs):
     from sentencepiece import SentencePieceProcessor
 
