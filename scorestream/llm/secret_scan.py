@@ -33,6 +33,11 @@ ASSIGNED_VALUE = (
     r"""(?:(?<=\\")[^\r\n]+?(?=\\")|(?<=(?<!\\)")[^\r\n]+?(?<!(?<!\\)\\)(?=")|(?<=')[^\r\n]+?(?<!(?<!\\)\\)(?=')|(?<=`)[^\r\n]+?(?=`)"""
     r"""|\S+?(?=[]),;.}>"'`]{0,9}(?:\s|\z)|[&;,][\w.-]{1,60}=|</))"""
 )
+#: Every text that either pattern finds something in has a match of these, which take far less time.
+MAY_HOLD = {
+    LONG_RUN: r"[A-Za-z0-9+/_-]{20}",
+    ASSIGNED_VALUE: CREDENTIAL_WORDS + r"""(?:[\w.-]{0,40}["'\]\\]{0,3}\h{0,9}[:=>]|(?<=\s--?[\w-]{0,60})[\w-]{0,40}\h)""",
+}
 #: Characters looked at on either side of a candidate.
 CONTEXT = 40
 PLACEHOLDER_WORDS = r"(?i)(example|dummy|sample|placeholder|changeme|redacted|your[_ -])"
@@ -51,24 +56,47 @@ FEATURES = [
 ]
 
 
+def _places(text: Column, pattern: str) -> Column:
+    """Where each match of the pattern starts (from 1) and its length, in one number: ``start << 32 | length``."""
+    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+    sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.char_length)
+    # The text behind the last match has no size.
+    steps = F.zip_with(gaps, sizes, lambda gap, size: F.struct(gap.alias("gap"), size.alias("size")))
+    nothing = F.struct(F.lit(1).cast("long").alias("next"), F.array().cast("array<bigint>").alias("places"))
+
+    def add(done: Column, step: Column) -> Column:
+        start = done["next"] + step["gap"]
+        place = F.shiftleft(start, 32).bitwiseOR(step["size"].cast("long"))
+        added = F.struct((start + step["size"]).alias("next"), F.array_append(done["places"], place).alias("places"))
+        return F.when(step["size"].isNull(), done).otherwise(added)
+
+    places = F.aggregate(steps, nothing, add, lambda done: done["places"])
+    return F.when(text.rlike(MAY_HOLD[pattern]), places).otherwise(F.array().cast("array<bigint>"))
+
+
 def find_candidates(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
     """Candidates of every document: ``(doc_id, path, candidate, start, before, after)``.
 
-    A candidate that a document repeats is listed once, where it first stands
-    (counted from 1). Null and empty texts have none.
+    A candidate that a document repeats is listed for each place where it
+    stands (counted from 1), with the text around it there. Null and empty
+    texts have none.
     """
-    found_by = [F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0)) for pattern in (LONG_RUN, ASSIGNED_VALUE)]
-    found = docs.select(
-        F.col("doc_id"),
-        (F.col(path) if path else F.lit("")).cast("string").alias("path"),
-        F.col(text).alias("body"),
-        F.explode(F.array_distinct(F.concat(*found_by))).alias("candidate"),
-    )
-    found = found.withColumn("start", F.expr("locate(candidate, body)"))
-    first = F.greatest(F.col("start") - CONTEXT, F.lit(1))
-    before = F.substring("body", first, F.col("start") - first)
-    after = F.substring("body", F.col("start") + F.char_length("candidate"), F.lit(CONTEXT))
-    return found.select("doc_id", "path", "candidate", "start", before.alias("before"), after.alias("after"))
+    body = F.col(text)
+
+    def cut(place: Column) -> Column:
+        start, size = F.shiftright(place, 32).cast("int"), place.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        first = F.greatest(start - CONTEXT, F.lit(1))
+        return F.struct(
+            F.substring(body, start, size).alias("candidate"),
+            start.alias("start"),
+            F.substring(body, first, start - first).alias("before"),
+            F.substring(body, start + size, F.lit(CONTEXT)).alias("after"),
+        )
+
+    places = F.array_distinct(F.concat(_places(body, LONG_RUN), _places(body, ASSIGNED_VALUE)))
+    found = F.explode(F.transform(places, cut)).alias("found")
+    where = (F.col(path) if path else F.lit("")).cast("string").alias("path")
+    return docs.select("doc_id", where, found).select("doc_id", "path", "found.*")
 
 
 def common_words(docs: DataFrame, text: str = "text", most: int = 400) -> list[str]:

@@ -161,3 +161,14 @@ def test_assigned_values_are_candidates(spark):
     for row in secret_scan.find_candidates(docs).collect():
         found[row.doc_id].add(row.candidate)
     assert found == dict(enumerate(wanted.values()))
+
+
+def test_repeated_secrets_are_listed_at_each_place(spark):
+    key = "Zk3" * 13 + "x"  # made up for the test
+    text = f"{key} é 😀 example {key}\npassword={key}"
+    found = secret_scan.find_candidates(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")).collect()
+    starts = [at + 1 for at in range(len(text)) if text.startswith(key, at)]
+    assert sorted((r.start, r.candidate) for r in found) == [(start, key) for start in starts]
+    for r in found:
+        at = r.start - 1
+        assert r.before == text[max(at - 40, 0) : at] and r.after == text[at + len(key) :][:40]
