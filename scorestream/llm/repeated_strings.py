@@ -284,6 +284,12 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, chunk_bytes: int =
 
 
 def deduplicated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without its repeated 400-byte strings, as counts and a digest."""
+    """Every document without its repeated 400-byte strings: counts, a digest of the remaining bytes and their text.
+
+    Where a removed string began or ended within a character, the text has U+FFFD instead of the rest of it.
+    """
     kept = drop_repeated_strings(read_table(spark, data_dir, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("kept_text")
+    )

@@ -231,6 +231,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents scored below one half, with their own columns."""
-    scored = score_toxicity(docs, toxicity_model(spark, data_dir), score="_toxicity")
+    """Documents scored below one half, with their own columns; all of them if the labels teach nothing."""
+    model = toxicity_model(spark, data_dir)
+    if not model.log_odds.any():
+        return docs
+    scored = score_toxicity(docs, model, score="_toxicity")
     return scored.where("_toxicity < 0.5").select(docs.columns)

@@ -26,6 +26,15 @@ def test_toxicity_learns_subwords_and_keeps_all_rows(spark, docs):
     assert 0 <= nothing.score([None])[0] <= 1
 
 
+def test_no_document_is_dropped_where_labels_teach_nothing(spark, docs, scratch):
+    for folder, label in (("none", None), ("toxic", 1)):
+        labels = spark.createDataFrame([(i, 1, label) for i in range(20)], "doc_id long, quality int, toxic int")
+        docs.write.parquet(f"{scratch}/{folder}/documents.parquet")
+        labels.write.parquet(f"{scratch}/{folder}/labels.parquet")
+        kept = toxicity.drop_toxic_documents(spark, docs, f"{scratch}/{folder}")
+        assert kept.count() == docs.count()
+
+
 def test_reordered_benchmark_items_are_found(spark, docs, no_docs):
     item = made_up_text(7000, 60)
     words = item.split()
