@@ -10,6 +10,7 @@ return what the job wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +24,7 @@ from scorestream.sources import tables
 from scorestream.sources.events import read_game_events as choose_source
 from scorestream.sources.lines import read_line_files, write_line_files
 from scorestream.streaming import jobs as streams
-from scorestream.streaming.source import (
-    arrival_parts,
-    land_messages,
-    published_parts,
-    read_message_stream,
-    stream_stored_messages,
-)
+from scorestream.streaming.source import arrival_parts, land_messages, read_message_stream, replay
 
 # Fixed parameters of the follow-up lookups.
 LOOKUP_USER = "Robot-7"
@@ -477,29 +472,28 @@ APPROX_DISTINCT_USERS = schemas.declare(
 )
 
 
-def _append_windows(spark: SparkSession, data_dir: str, job: str, duration: str) -> DataFrame:
-    run = JobRun(spark, job)
-    results = run.table("team_scores", schemas.TEAM_SCORES)
-    plan = streams.windowed_team_scores_plan(stream_stored_messages(spark, data_dir), duration, streams.LOSSLESS_DELAY)
-    streams.run_together(
-        streams.start_append(plan, results, run.checkpoint("team_scores")),
-        streams.start_quarantine(
-            stream_stored_messages(spark, data_dir),
-            run.table("message_rejects", schemas.MESSAGE_REJECTS),
-            run.checkpoint("quarantine"),
-        ),
-    )
-    return results.read()
+def _messages(run: JobRun, data_dir: str, n_parts: int | None = None) -> Iterator[DataFrame]:
+    """The stored messages as streams to run a job on one after the other."""
+    return replay(run.spark, data_dir, "score_messages", run.path("landing"), n_parts)
 
 
-def _append_windows_in_parts(spark: SparkSession, data_dir: str, run: JobRun, n_parts: int, delay: str) -> DataFrame:
-    """Run the 30-second job again from its checkpoint after each arriving part of the messages."""
-    landing = run.path("landing")
+def _append_windows(
+    spark: SparkSession,
+    data_dir: str,
+    job: str,
+    duration: str,
+    delay: str = streams.LOSSLESS_DELAY,
+    n_parts: int | None = None,
+) -> DataFrame:
+    run = JobRun(spark, job)
     results = run.table("team_scores", schemas.TEAM_SCORES)
-    for part in arrival_parts(tables.score_messages_in_order(spark, data_dir), n_parts):
-        land_messages(part, landing)
-        plan = streams.windowed_team_scores_plan(read_message_stream(spark, landing), scores.THIRTY_SECONDS, delay)
-        streams.append_stream(plan, results, run.checkpoint("team_scores"))
+    rejects = run.table("message_rejects", schemas.MESSAGE_REJECTS)
+    for messages_so_far in _messages(run, data_dir, n_parts):
+        plan = streams.windowed_team_scores_plan(messages_so_far, duration, delay)
+        streams.run_together(
+            streams.start_append(plan, results, run.checkpoint("team_scores")),
+            streams.start_quarantine(messages_so_far, rejects, run.checkpoint("quarantine")),
+        )
     return results.read()
 
 
@@ -510,8 +504,9 @@ def team_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_scores_stream_no_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals with a zero watermark delay: late events are dropped."""
-    run = JobRun(spark, "team_scores_stream_no_lateness")
-    return _append_windows_in_parts(spark, data_dir, run, ARRIVAL_PARTS, "0 seconds")
+    return _append_windows(
+        spark, data_dir, "team_scores_stream_no_lateness", scores.THIRTY_SECONDS, "0 seconds", ARRIVAL_PARTS
+    )
 
 
 def hourly_team_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,8 +516,7 @@ def hourly_team_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_scores_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the streaming job after half of the messages, then restart it from its checkpoint."""
-    run = JobRun(spark, "team_scores_stream_resume")
-    return _append_windows_in_parts(spark, data_dir, run, 2, streams.LOSSLESS_DELAY)
+    return _append_windows(spark, data_dir, "team_scores_stream_resume", scores.THIRTY_SECONDS, n_parts=2)
 
 
 def team_scores_live(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,7 +524,7 @@ def team_scores_live(spark: SparkSession, data_dir: str) -> DataFrame:
     run = JobRun(spark, "team_scores_live")
     landing = run.path("landing")
     results = run.table("team_scores", schemas.TEAM_SCORES)
-    first, *later = published_parts(tables.score_messages(spark, data_dir), ARRIVAL_PARTS)
+    first, *later = arrival_parts(tables.score_messages(spark, data_dir), "publish_time", ARRIVAL_PARTS)
     land_messages(first, landing)
     plan = streams.windowed_team_scores_plan(
         read_message_stream(spark, landing), scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY
@@ -548,81 +542,78 @@ def team_scores_live(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_scores_stream_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals counting each published event once."""
     run = JobRun(spark, "team_scores_stream_deduped")
-    stream = stream_stored_messages(spark, data_dir)
     results = run.table("team_scores", schemas.TEAM_SCORES)
-    plan = streams.deduped_team_scores_plan(stream, scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY)
-    streams.append_stream(plan, results, run.checkpoint("team_scores"))
+    for messages_so_far in _messages(run, data_dir):
+        plan = streams.deduped_team_scores_plan(messages_so_far, scores.THIRTY_SECONDS, streams.LOSSLESS_DELAY)
+        streams.append_stream(plan, results, run.checkpoint("team_scores"))
     return results.read()
 
 
 def approx_distinct_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per team and closed hour from the message stream."""
     run = JobRun(spark, "approx_distinct_users_stream")
-    stream = stream_stored_messages(spark, data_dir)
     results = run.table("distinct_users", APPROX_DISTINCT_USERS)
-    plan = streams.approx_distinct_users_plan(stream, scores.HOUR, streams.LOSSLESS_DELAY)
-    streams.append_stream(schemas.conform(plan, APPROX_DISTINCT_USERS), results, run.checkpoint("distinct_users"))
+    for messages_so_far in _messages(run, data_dir):
+        plan = streams.approx_distinct_users_plan(messages_so_far, scores.HOUR, streams.LOSSLESS_DELAY)
+        streams.append_stream(schemas.conform(plan, APPROX_DISTINCT_USERS), results, run.checkpoint("distinct_users"))
     return results.read()
 
 
 def team_scores_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals kept in a keyed table, open windows included."""
     run = JobRun(spark, "team_scores_stream_upsert")
-    stream = stream_stored_messages(spark, data_dir)
     table = run.table("team_scores", streams.TEAM_SCORES_BY_DAY, partition_by=("window_date",))
-    streams.upsert_team_scores_stream(
-        stream,
-        table,
-        run.checkpoint("team_scores"),
-        run.path("merge_staging"),
-        scores.THIRTY_SECONDS,
-        streams.LOSSLESS_DELAY,
-    )
+    for messages_so_far in _messages(run, data_dir):
+        streams.upsert_team_scores_stream(
+            messages_so_far,
+            table,
+            run.checkpoint("team_scores"),
+            run.path("merge_staging"),
+            scores.THIRTY_SECONDS,
+            streams.LOSSLESS_DELAY,
+        )
     return table.read().select(*schemas.TEAM_SCORES.names)
 
 
 def user_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-user totals over the message stream, current in a view after each batch."""
     run = JobRun(spark, "user_scores_stream")
-    stream = stream_stored_messages(spark, data_dir)
     table = run.table("user_score_updates", streams.USER_TOTAL_UPDATES, partition_by=("batch_id",))
     base = run.table("user_score_base", streams.USER_TOTAL_UPDATES)
     log = streams.KeyedUpdateLog(table, ["user"], base)
     published = f"{run.database}.user_scores"
     log.publish(published)
-    streams.user_totals_stream(stream, log, run.checkpoint("user_scores"))
+    for messages_so_far in _messages(run, data_dir):
+        streams.user_totals_stream(messages_so_far, log, run.checkpoint("user_scores"))
     return spark.table(published)
 
 
 def import_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming load of usable messages into an events table."""
     run = JobRun(spark, "import_messages_stream")
-    stream = stream_stored_messages(spark, data_dir)
     events = run.table("events", schemas.TIMED_EVENTS)
-    streams.run_together(
-        streams.start_import(stream, events, run.checkpoint("events")),
-        streams.start_quarantine(
-            stream_stored_messages(spark, data_dir),
-            run.table("message_rejects", schemas.MESSAGE_REJECTS),
-            run.checkpoint("quarantine"),
-        ),
-    )
+    rejects = run.table("message_rejects", schemas.MESSAGE_REJECTS)
+    for messages_so_far in _messages(run, data_dir):
+        streams.run_together(
+            streams.start_import(messages_so_far, events, run.checkpoint("events")),
+            streams.start_quarantine(messages_so_far, rejects, run.checkpoint("quarantine")),
+        )
     return events.read()
 
 
 def stream_parse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parser counters of the stream, summed over all micro-batches."""
     run = JobRun(spark, "stream_parse_metrics")
-    stream = stream_stored_messages(spark, data_dir)
     table = run.table("batch_parse_metrics", streams.BATCH_PARSE_METRICS, partition_by=("batch_id",))
-    streams.parse_metrics_stream(stream, table, run.checkpoint("parse_metrics"))
+    for messages_so_far in _messages(run, data_dir):
+        streams.parse_metrics_stream(messages_so_far, table, run.checkpoint("parse_metrics"))
     return streams.total_parse_metrics(table)
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered message the stream cannot use, with the reason."""
     run = JobRun(spark, "stream_quarantine")
-    stream = stream_stored_messages(spark, data_dir)
     rejects = run.table("message_rejects", schemas.MESSAGE_REJECTS)
-    streams.quarantine_stream(stream, rejects, run.checkpoint("quarantine"))
+    for messages_so_far in _messages(run, data_dir):
+        streams.quarantine_stream(messages_so_far, rejects, run.checkpoint("quarantine"))
     return rejects.read()

@@ -1,20 +1,29 @@
-"""The message stream: a landing folder of message files read with a declared envelope.
+"""Streams of landed files and of stored tables.
 
 Producers (or a Kafka-to-files bridge) drop Parquet files of messages into a
 landing folder; the stream reads new files in arrival order with a fixed
-schema, so no file is ever sampled for inference. A stored message table is
-streamed where it lies; ``arrival_parts`` cuts it into parts for jobs that need
-their input to arrive bit by bit.
+schema, so no file is ever sampled for inference. A stored table is streamed
+where it lies if it fits one micro-batch, and is otherwise landed again part by
+part in the order in which its rows arrived.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorestream import schemas
+from scorestream.sources.tables import DECLARED, read_table
+
+# About how many rows of a stored table one micro-batch takes.
+ROWS_PER_BATCH = 10_000_000
+
+# The column that tells in which order a stored table's rows arrived.
+ARRIVAL_COLUMNS = {"score_messages": "publish_time", "play_events": "play_timestamp"}
 
 
 def read_message_stream(
@@ -35,40 +44,51 @@ def read_message_stream(
     return reader.load(landing_dir)
 
 
-def stream_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream of the stored message table of ``data_dir``, be it one file or a folder of files.
+def stream_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stream of a whole stored table, be it one file or a folder of files, as one micro-batch.
 
     The table's name is given as a pattern, because the file source takes a
-    plain path for a folder. All files form one micro-batch, so no message
-    is late whatever order the files are listed in.
+    plain path for a folder. With one micro-batch no row is late whatever
+    order the files are listed in.
     """
-    return read_message_stream(spark, f"{data_dir.rstrip('/')}/{{score_messages.parquet}}")
+    return spark.readStream.schema(DECLARED[name]).parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
-def arrival_parts(messages: DataFrame, n_parts: int) -> list[DataFrame]:
-    """Split messages that carry their ``position`` into consecutive parts of equal size."""
-    size = max(1, math.ceil(messages.count() / n_parts))
-    position = F.col("position")
-    return [
-        messages.filter((position >= i * size) & (position < (i + 1) * size)).select(*schemas.SCORE_MESSAGES.names)
-        for i in range(n_parts)
-    ]
+def replay(spark: SparkSession, data_dir: str, name: str, landing_dir: str, n_parts: int | None = None) -> Iterator[DataFrame]:
+    """Streams to run a job on one after the other, each holding more of a stored table than the one before.
+
+    The rows land in order of arrival, about ``ROWS_PER_BATCH`` at a time or in
+    ``n_parts`` parts. A job that is run until it has caught up with each
+    stream, always with the same checkpoint, sees the table as bounded
+    micro-batches: its state holds only what is open, and a failure repeats
+    one part. A part reads only the row groups that reach into its times.
+    """
+    stored = read_table(spark, data_dir, name)
+    n_parts = n_parts or max(1, math.ceil(stored.count() / ROWS_PER_BATCH))
+    if n_parts == 1:
+        yield stream_stored_table(spark, data_dir, name)
+        return
+    for part in arrival_parts(stored, ARRIVAL_COLUMNS[name], n_parts):
+        part.write.mode("append").parquet(landing_dir)
+        yield spark.readStream.schema(DECLARED[name]).parquet(landing_dir)
 
 
-def published_parts(messages: DataFrame, n_parts: int) -> list[DataFrame]:
-    """Split messages into parts of similar size that follow each other in publish time.
+def arrival_parts(rows: DataFrame, column: str, n_parts: int) -> list[DataFrame]:
+    """Split rows into ``n_parts`` of similar size that follow each other in ``column``, a time.
 
-    Only the boundaries reach the driver. Messages without a publish time come first.
+    Only the boundaries reach the driver. Rows without a time come first.
     """
-    micros = messages.select(F.unix_micros("publish_time").cast("double").alias("us"))
-    cuts = micros.approxQuantile("us", [i / n_parts for i in range(1, n_parts)], 0.01)
-    published = F.col("publish_time")
-    bounds = [F.timestamp_micros(F.lit(int(cut))) for cut in cuts]
-    if not bounds:
-        return [messages]
-    between = [(published > lower) & (published <= upper) for lower, upper in zip(bounds[:-1], bounds[1:])]
-    first = published.isNull() | (published <= bounds[0])
-    return [messages.filter(part) for part in (first, *between, published > bounds[-1])]
+    is_timestamp = isinstance(rows.schema[column].dataType, T.TimestampType)
+    number = F.unix_micros(column) if is_timestamp else F.col(column)
+    shares = [i / n_parts for i in range(1, n_parts)]
+    cuts = rows.select(number.cast("double").alias("at")).approxQuantile("at", shares, min(0.01, 0.1 / n_parts))
+    if not cuts:
+        # One part, or no row with a time.
+        return [rows]
+    at = F.col(column)
+    bounds = [F.timestamp_micros(F.lit(int(cut))) if is_timestamp else F.lit(int(cut)) for cut in cuts]
+    between = [(at > lower) & (at <= upper) for lower, upper in zip(bounds, bounds[1:])]
+    return [rows.filter(part) for part in (at.isNull() | (at <= bounds[0]), *between, at > bounds[-1])]
 
 
 def land_messages(messages: DataFrame, landing_dir: str) -> None:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorestream import schemas
@@ -197,7 +198,7 @@ def test_stream_load_and_counters_survive_a_restart(spark, small_dir, scratch):
     from scorestream.streaming.source import arrival_parts, land_messages
 
     stored = tables.score_messages(spark, small_dir)
-    parts = arrival_parts(tables.score_messages_in_order(spark, small_dir), 2)
+    parts = arrival_parts(stored, "publish_time", 2)
     landing = f"{scratch}/landing"
     suffix = uuid.uuid4().hex[:8]
     events = ResultTable(spark, f"default.ev_{suffix}", schemas.TIMED_EVENTS, f"{scratch}/events")
@@ -212,3 +213,26 @@ def test_stream_load_and_counters_survive_a_restart(spark, small_dir, scratch):
     assert sorted(events.read().collect()) == expected_events
     exact = parsing.parse_metrics(stored).first()
     assert streams.total_parse_metrics(counters).first() == (exact.ParsedRecords, exact.ParseErrors)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "team_scores_stream",
+        "hourly_team_scores_stream",
+        "team_scores_stream_deduped",
+        "approx_distinct_users_stream",
+        "team_scores_stream_upsert",
+        "user_scores_stream",
+        "import_messages_stream",
+        "stream_parse_metrics",
+        "stream_quarantine",
+    ],
+)
+def test_bounded_batches_give_the_same_result(spark, small_dir, monkeypatch, job):
+    from scorestream.plans import queries
+    from scorestream.streaming import source
+
+    whole = getattr(queries, job)(spark, small_dir).collect()
+    monkeypatch.setattr(source, "ROWS_PER_BATCH", 200)
+    assert sorted(getattr(queries, job)(spark, small_dir).collect(), key=repr) == sorted(whole, key=repr)
