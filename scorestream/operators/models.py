@@ -9,6 +9,8 @@ active hours rather than by raw events.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -18,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROBOT_NAME_PATTERN = r"^Robot-[0-9]+$"
+from scorestream.workspace import reliable_checkpoint
 
 USER_FEATURES = [
     "log_events",
@@ -89,37 +91,55 @@ def _assembled(features: DataFrame) -> tuple[VectorAssembler, StandardScaler]:
     return assembler, scaler
 
 
-def robot_training_labels(features: DataFrame) -> DataFrame:
-    """Weak labels from account names: the feed names its automated players ``Robot-N``."""
-    return features.withColumn("label", F.col("user").rlike(ROBOT_NAME_PATTERN).cast("double"))
-
-
 def fit_robot_model(labelled: DataFrame):
+    """A logistic regression of ``label`` (0 or 1) on the activity features."""
     assembler, scaler = _assembled(labelled)
     classifier = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     return Pipeline(stages=[assembler, scaler, classifier]).fit(labelled)
 
 
-def robot_detection(events: DataFrame, threshold: float = 0.5, model_dir: str | None = None) -> DataFrame:
-    """Per user: activity features, the model's robot probability and a flag.
+def robot_detection(
+    events: DataFrame, labels: DataFrame, threshold: float = 0.5, folds: int = 3, model_dir: str | None = None
+) -> DataFrame:
+    """Per user: activity features, the probability that the account is automated, and a flag.
 
-    A logistic regression learns from the accounts whose names mark them as
-    robots, then scores every account by its rhythm alone.
+    ``labels`` has ``user`` and ``automated`` for the accounts known so far.
+    Accounts are dealt into ``folds`` by their activity, and each fold is
+    scored by a model that learned from the labels of the other folds only. So
+    neither an account's name nor its own label decides its flag. Where there
+    is no label to learn from, nobody is flagged.
     """
-    labelled = robot_training_labels(user_activity_features(events))
-    model = saved_and_loaded(fit_robot_model(labelled), model_dir)
-    scored = model.transform(labelled)
-    probability = vector_to_array("probability")[1]
-    return scored.select(
-        "user",
-        "n_events",
-        "n_teams",
-        "events_per_active_hour",
-        "active_hour_share",
-        "mean_score",
-        probability.alias("robot_probability"),
-        (probability > threshold).alias("likely_robot"),
-        (F.col("label") == 1.0).alias("named_robot"),
+    activity = user_activity_features(events)
+    # These are sums of whole numbers, so an account is always dealt to the same fold.
+    fold = F.pmod(F.xxhash64("n_events", "n_teams", "mean_score"), F.lit(folds)).cast("int")
+    known = labels.select("user", F.col("automated").cast("double").alias("label"))
+    accounts = reliable_checkpoint(activity.join(known, "user", "left").withColumn("fold", fold))
+    columns = ["user", "n_events", "n_teams", "events_per_active_hour", "active_hour_share", "mean_score"]
+    scored = []
+    for k in range(folds):
+        training = accounts.filter((F.col("fold") != k) & F.col("label").isNotNull())
+        own = accounts.filter(F.col("fold") == k)
+        if training.isEmpty():
+            scored.append(own.select(*columns, F.lit(0.0).alias("robot_probability")))
+            continue
+        model = saved_and_loaded(fit_robot_model(training), model_dir and f"{model_dir}/fold-{k}")
+        scored.append(model.transform(own).select(*columns, vector_to_array("probability")[1].alias("robot_probability")))
+    return reduce(DataFrame.unionByName, scored).withColumn("likely_robot", F.col("robot_probability") > threshold)
+
+
+def evaluate_detection(detected: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row: how many labelled accounts are flagged, how many flags are right, and what share of robots they find."""
+    flagged, automated = F.col("likely_robot"), F.col("automated")
+    counts = detected.join(labels, "user").agg(
+        F.count(F.lit(1)).alias("n_accounts"),
+        F.count_if(automated).alias("n_automated"),
+        F.count_if(flagged).alias("n_flagged"),
+        F.count_if(flagged & automated).alias("n_correct"),
+    )
+    return counts.select(
+        "*",
+        F.try_divide("n_correct", "n_flagged").alias("precision"),
+        F.try_divide("n_correct", "n_automated").alias("recall"),
     )
 
 

@@ -58,6 +58,7 @@ def import_events_by_date(lines: DataFrame, events: ResultTable, rejects: Result
 
     Only the dates present in this input are overwritten, so a rerun over
     the same files replaces its own days and leaves every other day alone.
+    In the same way, the rejects of these files replace earlier ones.
     """
     from scorestream.operators.activity import utc_date
 
@@ -66,7 +67,7 @@ def import_events_by_date(lines: DataFrame, events: ResultTable, rejects: Result
     timed = accepted.filter(F.col("event_time").isNotNull())
     dated = timed.select(*parsing.EVENT_COLUMNS, utc_date("timestamp").alias("event_date"))
     events.overwrite_partitions(dated)
-    rejects.append(_rejects(parsed, with_time=True))
+    rejects.merge(_rejects(parsed, with_time=True), ["source_file"], covered=lines)
 
 
 def total_user_scores(

@@ -34,6 +34,9 @@ LOOKUP_WINDOW_START = dt.datetime(2026, 3, 4, 12, 0, 0, tzinfo=dt.timezone.utc)
 # Export files from this hour on are merged into the totals by the incremental job.
 INCREMENTAL_CUTOFF_HOUR = "20260308-00"
 
+# The stream's totals continue those of the export files from this window on.
+STREAM_CUTOVER = dt.datetime(2026, 3, 6, tzinfo=dt.timezone.utc)
+
 # Parts in which messages arrive for the jobs that show what happens over time.
 ARRIVAL_PARTS = 4
 
@@ -400,10 +403,21 @@ def team_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.team_user_components(_accepted_lines(spark, data_dir))
 
 
+def _detected_robots(spark: SparkSession, data_dir: str, run: JobRun) -> tuple[DataFrame, DataFrame]:
+    labels = run.table("automated_accounts", schemas.AUTOMATED_ACCOUNTS)
+    labels.replace(activity.automated_accounts(tables.play_events(spark, data_dir)))
+    found = models.robot_detection(_timed_lines(spark, data_dir), labels.read(), model_dir=run.path("model"))
+    return found, labels.read()
+
+
 def robot_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Robot probability per user from its scoring rhythm; the model is saved with the run."""
-    run = JobRun(spark, "robot_detection")
-    return models.robot_detection(_timed_lines(spark, data_dir), model_dir=run.path("model"))
+    """Robot probability per user from its scoring rhythm, learned from other accounts' labels."""
+    return _detected_robots(spark, data_dir, JobRun(spark, "robot_detection"))[0]
+
+
+def robot_detection_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flags of robot detection are right, and how many automated accounts it finds."""
+    return models.evaluate_detection(*_detected_robots(spark, data_dir, JobRun(spark, "robot_detection_evaluation")))
 
 
 def forecast_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -519,6 +533,25 @@ def team_scores_stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return _append_windows(spark, data_dir, "team_scores_stream_resume", scores.THIRTY_SECONDS, n_parts=2)
 
 
+def team_scores_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-second team totals from export files up to a cutover time, continued by the stream from there."""
+    run = JobRun(spark, "team_scores_cutover")
+    table = run.table("team_scores", streams.TEAM_SCORES_BY_DAY, partition_by=("window_date",))
+    staging = run.path("merge_staging")
+    streams.load_team_history(_timed_lines(spark, data_dir), table, staging, STREAM_CUTOVER, scores.THIRTY_SECONDS)
+    for messages_so_far in _messages(run, data_dir):
+        streams.continue_team_scores(
+            messages_so_far,
+            table,
+            run.checkpoint("team_scores"),
+            staging,
+            STREAM_CUTOVER,
+            scores.THIRTY_SECONDS,
+            streams.LOSSLESS_DELAY,
+        )
+    return table.read().select(*schemas.TEAM_SCORES.names)
+
+
 def team_scores_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals from a stream that runs while messages arrive, until it is stopped."""
     run = JobRun(spark, "team_scores_live")

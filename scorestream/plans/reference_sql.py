@@ -357,3 +357,9 @@ UNION ALL SELECT 'rejects', count(*), NULL FROM parsed WHERE NOT ok
 UNION ALL SELECT 'user_scores', count(DISTINCT "user"), CAST(sum(score) AS BIGINT) FROM accepted
 UNION ALL SELECT 'hourly_team_scores', count(DISTINCT (team, "timestamp" // 3600000)), CAST(sum(score) AS BIGINT) FROM timed
 UNION ALL SELECT 'team_scores', count(DISTINCT (team, "timestamp" // 30000)), CAST(sum(score) AS BIGINT) FROM timed"""
+
+
+CUTOVER_TEAM_TOTALS_SQL = f"""
+SELECT * FROM ({THIRTY_SECOND_TEAM_TOTALS_SQL}) WHERE window_start < TIMESTAMP '2026-03-06 00:00:00'
+UNION ALL
+SELECT * FROM ({STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL}) WHERE window_start >= TIMESTAMP '2026-03-06 00:00:00'"""

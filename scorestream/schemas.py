@@ -45,6 +45,10 @@ GAME_EVENTS = declare(
     ("timestamp_string", STRING),
 )
 
+# Events and rejected lines of export files that are loaded as they land.
+FILE_EVENTS = declare(("source_file", STRING), *[(f.name, f.dataType) for f in GAME_EVENTS.fields])
+FILE_REJECTS = declare(("source_file", STRING), ("value", STRING), ("reason", STRING))
+
 # Loaded events partitioned by the UTC date of their event time.
 EVENTS_BY_DATE = declare(*[(f.name, f.dataType) for f in GAME_EVENTS.fields], ("event_date", DATE))
 

@@ -118,18 +118,20 @@ class ResultTable:
         require_schema(df, self.schema)
         self._point_to(self._write_version(df))
 
-    def merge(self, updates: DataFrame, keys: list[str]) -> None:
+    def merge(self, updates: DataFrame, keys: list[str], covered: DataFrame | None = None) -> None:
         """Upsert by ``keys``: rows of ``updates`` replace every stored row with their key.
 
-        Stored rows whose key is not updated are kept as they are, copies
-        included. The merged table is written as a new version and swapped in.
+        ``covered`` names the keys to replace if there are more of them than
+        ``updates`` has rows for. Stored rows with any other key are kept as
+        they are, copies included. The merged table is written as a new
+        version and swapped in.
         """
         require_schema(updates, self.schema)
         if not self.exists():
             self.replace(updates)
             return
         stored = self.read()
-        new_keys = updates.select(*keys).distinct()
+        new_keys = (updates if covered is None else covered).select(*keys).distinct()
         same_key = reduce(and_, [stored[k].eqNullSafe(new_keys[k]) for k in keys])
         kept = stored.join(new_keys, on=same_key, how="left_anti")
         self.replace(kept.unionByName(updates))

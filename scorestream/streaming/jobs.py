@@ -9,6 +9,7 @@ metadata log, and ``foreachBatch`` sinks are idempotent per batch id.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -117,6 +118,21 @@ def start_import(messages: DataFrame, table: ResultTable, checkpoint: str) -> St
     return _table_sink(schemas.conform(events, schemas.TIMED_EVENTS), table, checkpoint)
 
 
+def load_new_files(lines: DataFrame, events: ResultTable, rejects: ResultTable, checkpoint: str) -> None:
+    """Append the events of export files that have landed since the last run, and set their other lines aside.
+
+    ``lines`` is a stream of ``(source_file, value)``. The checkpoint remembers
+    which files are loaded. Both tables commit whole micro-batches, so a run
+    that failed is made good by the next one, without loss or duplicates.
+    """
+    parsed = parsing.with_parsed_fields(lines)
+    loaded = parsed.filter(parsing.is_parsed()).select(*schemas.FILE_EVENTS.names)
+    bad = parsed.filter(~parsing.is_parsed()).select("source_file", "value", F.col("parse_error").alias("reason"))
+    run_together(
+        start_append(loaded, events, f"{checkpoint}/events"), start_append(bad, rejects, f"{checkpoint}/rejects")
+    )
+
+
 def foreach_batch_stream(
     plan: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "update"
 ) -> None:
@@ -161,6 +177,35 @@ def upsert_team_scores_stream(
     foreach_batch_stream(plan, checkpoint, merge, mode="update")
 
 
+def load_team_history(events: DataFrame, table: ResultTable, staging_root: str, cutover: dt.datetime, duration: str) -> None:
+    """Put the team totals of all windows before ``cutover`` into a table that a stream continues from there.
+
+    Totals are merged by team and window, so loading the history again, even
+    while the stream runs, changes nothing.
+    """
+    history = scores.team_scores(events.filter(F.col("event_time") < F.lit(cutover)), duration)
+    table.merge_partitions(with_window_date(history), ["team", "window_start"], f"{staging_root}/history-{uuid.uuid4().hex[:8]}")
+
+
+def continue_team_scores(
+    messages: DataFrame, table: ResultTable, checkpoint: str, staging_root: str, cutover: dt.datetime, duration: str, delay: str
+) -> None:
+    """Add each window from ``cutover`` on to ``table`` once the watermark has closed it.
+
+    Files added by a batch job are invisible in a folder that a stream's file
+    sink commits to, so each micro-batch is merged by team and window instead.
+    A batch that is replayed after a failure writes the same rows again.
+    Messages before the cutover add to no total, but still move the watermark.
+    """
+    closed = windowed_team_scores_plan(messages, duration, delay).filter(F.col("window_start") >= F.lit(cutover))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = with_window_date(schemas.conform(batch, schemas.TEAM_SCORES))
+        table.merge_partitions(rows, ["team", "window_start"], f"{staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}")
+
+    foreach_batch_stream(closed, checkpoint, merge, mode="append")
+
+
 class KeyedUpdateLog:
     """Latest values per key, kept as a log of per-batch updates plus a compacted base.
 

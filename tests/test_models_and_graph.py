@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from scorestream.operators import graph, models, parsing
+from scorestream.operators import activity, graph, models, parsing
 from scorestream.sources import tables
 
 
@@ -48,21 +48,39 @@ def test_components_on_stored_lines(spark, small_dir):
     assert got == _union_find_components(pairs)
 
 
-def test_robot_model_generalises_to_held_out_users(spark, data_root):
-    events = parsing.timed_events(tables.score_lines(spark, f"{data_root}/sf0.01"))
-    labelled = models.robot_training_labels(models.user_activity_features(events))
-    bucket = F.pmod(F.xxhash64("user"), F.lit(10))
-    train, test = labelled.filter(bucket < 7), labelled.filter(bucket >= 7)
-    model = models.fit_robot_model(train)
-    scored = model.transform(test)
-    n, correct, robots_found, robots = scored.select(
-        F.count(F.lit(1)),
-        F.sum((F.col("prediction") == F.col("label")).cast("int")),
-        F.sum(((F.col("prediction") == 1.0) & (F.col("label") == 1.0)).cast("int")),
-        F.sum(F.col("label").cast("int")),
-    ).first()
-    assert correct / n >= 0.95
-    assert robots == 0 or robots_found / robots >= 0.5
+def _robot_inputs(spark, data_dir):
+    events = parsing.timed_events(tables.score_lines(spark, data_dir))
+    return events, activity.automated_accounts(tables.play_events(spark, data_dir))
+
+
+def test_most_flags_are_right_and_most_robots_found(spark, data_root):
+    events, labels = _robot_inputs(spark, f"{data_root}/sf0.01")
+    result = models.evaluate_detection(models.robot_detection(events, labels), labels).first()
+    assert result.n_automated < result.n_accounts / 10
+    assert result.precision >= 0.7 and result.recall >= 0.7
+
+
+def test_flags_depend_on_neither_the_name_nor_the_own_label(spark, small_dir):
+    events, labels = _robot_inputs(spark, small_dir)
+
+    def flags(events, labels):
+        return {r.user: r.robot_probability for r in models.robot_detection(events, labels).collect()}
+
+    found = flags(events, labels)
+    renamed = F.reverse(F.concat(F.lit("x"), "user"))
+    other_names = flags(events.withColumn("user", renamed), labels.withColumn("user", renamed))
+    assert all(abs(other_names[("x" + user)[::-1]] - value) < 1e-9 for user, value in found.items())
+    one = labels.filter("automated").orderBy("user").first().user
+    relabelled = labels.withColumn("automated", F.col("automated") & (F.col("user") != one))
+    assert abs(flags(events, relabelled)[one] - found[one]) < 1e-9
+
+
+def test_nobody_is_flagged_without_labels(spark, small_dir):
+    events, labels = _robot_inputs(spark, small_dir)
+    for known in (labels.limit(0), labels.filter("not automated")):
+        found = models.robot_detection(events, known)
+        assert found.count() == events.select("user").distinct().count() and found.filter("likely_robot").count() == 0
+    assert models.evaluate_detection(found, labels.limit(0)).first() == (0, 0, 0, 0, None, None)
 
 
 def test_every_user_gets_one_cluster(spark, small_dir):
@@ -120,6 +138,6 @@ def test_models_score_after_an_observed_job_in_the_same_session(spark, small_dir
     observation = Observation("probe")
     spark.range(5).observe(observation, F.count(F.lit(1)).alias("n")).collect()
     events = parsing.timed_events(tables.score_lines(spark, small_dir))
-    assert models.robot_detection(events, model_dir=f"{scratch}/robots").count() > 0
+    assert models.robot_detection(events, _robot_inputs(spark, small_dir)[1], model_dir=f"{scratch}/robots").count() > 0
     assert models.user_activity_clusters(events, model_dir=f"{scratch}/clusters").count() > 0
     assert models.forecast_team_scores(events, model_dir=f"{scratch}/forecast").count() > 0

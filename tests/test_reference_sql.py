@@ -52,6 +52,7 @@ CHECKED = {
     "dedupe_messages": reference_sql.FIRST_DELIVERIES_SQL,
     "import_events_partitioned": reference_sql.EVENTS_BY_DATE_SQL,
     "team_scores_stream": reference_sql.STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL,
+    "team_scores_stream_resume": reference_sql.STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL,
     "team_scores_stream_upsert": reference_sql.STREAM_ALL_THIRTY_SECOND_TEAM_TOTALS_SQL,
     "team_scores_stream_deduped": reference_sql.STREAM_DEDUPED_THIRTY_SECOND_TEAM_TOTALS_SQL,
     "user_scores_stream": reference_sql.STREAM_USER_TOTALS_SQL,
@@ -62,6 +63,7 @@ CHECKED = {
     "refresh_score_tables": reference_sql.SCORE_TABLE_REPORT_SQL,
     "player_retention": reference_sql.PLAYER_RETENTION_SQL,
     "robot_detection_labels": reference_sql.AUTOMATED_ACCOUNTS_SQL,
+    "team_scores_cutover": reference_sql.CUTOVER_TEAM_TOTALS_SQL,
     "team_scores_live": reference_sql.STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL,
     "user_scores_incremental_merge": reference_sql.USER_TOTALS_SQL,
     "hourly_team_scores_stream": reference_sql.STREAM_HOURLY_TEAM_TOTALS_SQL,

@@ -98,3 +98,23 @@ def test_partition_merge_rewrites_only_touched_partitions(spark, scratch):
     table.merge_partitions(updates, ["k", "day"], f"{scratch}/staging-1")
     table.merge_partitions(updates, ["k", "day"], f"{scratch}/staging-2")
     assert sorted(table.read().collect()) == [("a", 3, "d2"), ("a", 10, "d1"), ("b", 2, "d1"), ("c", 4, "d1")]
+
+
+def test_reloaded_dates_do_not_double_their_rejects(spark, small_dir, scratch):
+    from scorestream.plans import batch
+    from scorestream.sources import tables
+
+    suffix = uuid.uuid4().hex[:8]
+    events = ResultTable(spark, f"default.ed_{suffix}", schemas.EVENTS_BY_DATE, f"{scratch}/events", ("event_date",))
+    rejects = ResultTable(spark, f"default.er_{suffix}", schemas.LINE_REJECTS, f"{scratch}/rejects")
+    lines = tables.score_lines(spark, small_dir)
+    batch.import_events_by_date(lines, events, rejects)
+    before = events.read().count(), rejects.read().count()
+    assert before[1] > 0
+    batch.import_events_by_date(lines, events, rejects)
+    assert (events.read().count(), rejects.read().count()) == before
+    # A file that comes again without bad lines has none left.
+    name = rejects.read().first().source_file
+    own = lines.filter(F.col("source_file") == name)
+    rejects.merge(rejects.read().limit(0), ["source_file"], covered=own)
+    assert rejects.read().filter(F.col("source_file") == name).count() == 0

@@ -236,3 +236,74 @@ def test_bounded_batches_give_the_same_result(spark, small_dir, monkeypatch, job
     whole = getattr(queries, job)(spark, small_dir).collect()
     monkeypatch.setattr(source, "ROWS_PER_BATCH", 200)
     assert sorted(getattr(queries, job)(spark, small_dir).collect(), key=repr) == sorted(whole, key=repr)
+
+
+def test_stream_continues_the_history_at_the_cutover(spark, scratch):
+    import uuid
+
+    from scorestream.sinks.tables import ResultTable
+
+    def moment(seconds):
+        return dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=seconds)
+
+    history = spark.createDataFrame([("T", 7, moment(5)), ("T", 1, moment(29)), ("T", 9, moment(31))], "team string, score long, event_time timestamp")
+    name = f"default.cut_{uuid.uuid4().hex[:8]}"
+    table = ResultTable(spark, name, streams.TEAM_SCORES_BY_DAY, f"{scratch}/out", ("window_date",))
+
+    def load():
+        streams.load_team_history(history, table, f"{scratch}/staging", moment(30), "30 seconds")
+
+    def run():
+        stream = read_message_stream(spark, f"{scratch}/landing", REPLAY_FILES_PER_BATCH)
+        args = (f"{scratch}/ckpt", f"{scratch}/staging", moment(30), "30 seconds", "10 minutes")
+        streams.continue_team_scores(stream, table, *args)
+        return sorted((r.window_start.second, r.total_score) for r in table.read().collect())
+
+    load()
+    _land(spark, f"{scratch}/landing", FILES[:3])
+    assert run() == [(0, 8)]
+    _land(spark, f"{scratch}/landing", FILES[3:] + [SENTINEL], first_id=100)
+    closed = [(0, 8), (30, 38), (30, 64)]
+    assert run() == closed
+    # Loading the history again and restarting the stream change nothing.
+    load()
+    assert run() == closed
+
+
+def test_new_files_are_loaded_once_however_they_arrive(spark, scratch):
+    import uuid
+
+    from scorestream.sinks.tables import ResultTable
+    from scorestream.sources.lines import stream_line_files, write_line_files
+
+    # Made-up export lines: a header, a repeated line, text with a carriage return, and junk.
+    texts = {
+        "exports/a-20240101-00.csv": ["user,team,score, timestamp,time,id", "u,T,1, 5, x,e", "u,T,1, 5, x,e"],
+        "exports/b-20240101-01.csv": ["v,T,2, 6, y\r,e", "", "junk"],
+        "exports/c-20240101-02.csv": ["w,T,3, 7,z"],
+    }
+    rows = [(name, i + 1, value) for name, values in texts.items() for i, value in enumerate(values)]
+    lines = spark.createDataFrame(rows, schemas.SCORE_LINES)
+    names = sorted(texts)
+
+    def load(portions):
+        root = f"{scratch}/{uuid.uuid4().hex[:8]}"
+        suffix = uuid.uuid4().hex[:8]
+        events = ResultTable(spark, f"default.fe_{suffix}", schemas.FILE_EVENTS, f"{root}/events")
+        rejects = ResultTable(spark, f"default.fr_{suffix}", schemas.FILE_REJECTS, f"{root}/rejects")
+        for n, portion in enumerate(portions):
+            if portion:
+                write_line_files(lines.filter(F.col("source_file").isin(portion)), f"{root}/portions/{n}")
+                for folder in os.listdir(f"{root}/portions/{n}"):
+                    if folder.startswith("source_file"):
+                        os.makedirs(f"{root}/files", exist_ok=True)
+                        os.rename(f"{root}/portions/{n}/{folder}", f"{root}/files/{folder}")
+            streams.load_new_files(stream_line_files(spark, f"{root}/files"), events, rejects, f"{root}/ckpt")
+        return sorted(events.read().collect()), sorted(rejects.read().select("source_file", "value").collect())
+
+    loaded, rejected = load([names])
+    assert [tuple(r) for r in loaded] == [
+        (names[0], "u", "T", 1, 5, " x"), (names[0], "u", "T", 1, 5, " x"), (names[1], "v", "T", 2, 6, " y\r"), (names[2], "w", "T", 3, 7, "z")
+    ]
+    assert [tuple(r) for r in rejected] == [(names[0], texts[names[0]][0]), (names[1], ""), (names[1], "junk")]
+    assert load([names[2:], [], names[:1], names[1:2]]) == (loaded, rejected)
