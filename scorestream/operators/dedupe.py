@@ -24,17 +24,22 @@ def message_identity() -> Column:
     ).otherwise(F.struct(F.lit(2).alias("kind"), F.col("message_id").alias("id")))
 
 
-def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One delivery per published event, the copy with the earliest publish time.
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """One delivery per published event, the copy with the earliest publish time, with its event time.
 
     ``min`` over a struct led by ``publish_time`` picks that copy; it is a
     partial aggregate, so repeated copies are dropped before the shuffle.
     """
     fields = with_message_fields(messages)
     first = fields.groupBy(message_identity().alias("identity")).agg(
-        F.min(F.struct("publish_time", "message_id", "value", "unique_id")).alias("m")
+        F.min(F.struct("publish_time", "message_id", "value", "unique_id", "event_time")).alias("m")
     )
-    return first.select("m.message_id", "m.publish_time", "m.value", "m.unique_id")
+    return first.select("m.message_id", "m.publish_time", "m.value", "m.unique_id", "m.event_time")
+
+
+def dedupe_messages(messages: DataFrame) -> DataFrame:
+    """One delivery per published event, without redelivered copies and publisher retries."""
+    return first_deliveries(messages).drop("event_time")
 
 
 def dedupe_message_stream(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:

@@ -41,24 +41,25 @@ def hourly_team_leaders(hourly: DataFrame) -> DataFrame:
     )
 
 
-def user_rank_in_team(events: DataFrame) -> DataFrame:
+def user_rank_in_team(events: DataFrame, chunk_points: int = 10_000) -> DataFrame:
     """Each user's total and rank within every team it scored for.
 
     rank = 1 + number of the team's users with a strictly larger total, so
-    it depends only on how many users hold each total. The ordered window
-    therefore runs over each team's distinct totals with their user counts,
-    not over its users, and the ranks are joined back on (team, total).
+    it depends only on how many users hold each total. A team's distinct
+    totals are cut into chunks of ``chunk_points`` points, each ranked by a
+    task of its own; a running sum over the team's chunks, one row each, adds
+    the users above a chunk. The ranks are joined back on (team, total).
     """
     pairs = events.groupBy("team", "user").agg(F.sum("score").alias("total_score"))
-    histogram = pairs.groupBy("team", "total_score").agg(F.count(F.lit(1)).alias("n_users"))
-    larger = Window.partitionBy("team").orderBy(F.col("total_score").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranks = histogram.select(
-        "team",
-        "total_score",
-        (F.coalesce(F.sum("n_users").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
-    )
+    chunk = F.expr(f"total_score div {chunk_points}")
+    histogram = pairs.groupBy("team", chunk.alias("chunk"), "total_score").agg(F.count(F.lit(1)).alias("n_users"))
+    higher = Window.partitionBy("team", "chunk").orderBy(F.col("total_score").desc())
+    within = histogram.withColumn("above_in_chunk", F.sum("n_users").over(higher.rowsBetween(Window.unboundedPreceding, -1)))
+    chunks = within.groupBy("team", "chunk").agg(F.sum("n_users").alias("n_users"))
+    higher_chunks = Window.partitionBy("team").orderBy(F.col("chunk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = chunks.select("team", "chunk", F.sum("n_users").over(higher_chunks).alias("above_chunk"))
+    rank = 1 + F.coalesce("above_in_chunk", F.lit(0)) + F.coalesce("above_chunk", F.lit(0))
+    ranks = within.join(above, ["team", "chunk"]).select("team", "total_score", rank.cast("int").alias("rank"))
     return pairs.join(ranks, ["team", "total_score"]).select("team", "user", "total_score", "rank")
 
 

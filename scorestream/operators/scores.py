@@ -99,3 +99,26 @@ def sliding_team_scores(events: DataFrame, size_minutes: int = 60, slide_minutes
     return windows.groupBy("team", "start_ms").agg(F.sum("pane_total").alias("total_score")).select(
         "team", F.timestamp_millis("start_ms").alias("window_start"), "total_score"
     )
+
+
+def fair_team_scores(events: DataFrame, accounts: DataFrame, duration: str = HOUR) -> DataFrame:
+    """Team totals per window with ``fair_score``, the total without the accounts labelled ``automated``.
+
+    Scores are summed per user first, so a busy account meets its label once
+    per team and window instead of once per event.
+    """
+    per_user = events.groupBy("team", "user", F.window("event_time", duration).alias("window")).agg(F.sum("score").alias("score"))
+    robots = accounts.filter("automated").select("user", F.lit(True).alias("automated"))
+    marked = per_user.join(robots, "user", "left")
+    fair = F.when(F.col("automated").isNull(), F.col("score")).otherwise(F.lit(0))
+    sums = marked.groupBy("team", "window").agg(F.sum("score").alias("total_score"), F.sum(fair).alias("fair_score"))
+    return sums.select("team", F.col("window.start").alias("window_start"), "total_score", "fair_score")
+
+
+def differing_totals(files: DataFrame, messages: DataFrame) -> DataFrame:
+    """Team windows whose totals differ between two routes; a route without events there has no score."""
+    by = ["team", "window_start"]
+    joined = files.select(*by, F.col("total_score").alias("file_score")).join(
+        messages.select(*by, F.col("total_score").alias("message_score")), by, "full_outer"
+    )
+    return joined.filter(~F.col("file_score").eqNullSafe(F.col("message_score")))

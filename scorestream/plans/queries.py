@@ -24,7 +24,8 @@ from scorestream.sources import tables
 from scorestream.sources.events import read_game_events as choose_source
 from scorestream.sources.lines import read_line_files, write_line_files
 from scorestream.streaming import jobs as streams
-from scorestream.streaming.source import arrival_parts, land_messages, read_message_stream, replay
+from scorestream.streaming import late_scores, score_plays
+from scorestream.streaming.source import arrival_parts, land_messages, n_replay_parts, read_message_stream, replay
 
 # Fixed parameters of the follow-up lookups.
 LOOKUP_USER = "Robot-7"
@@ -355,6 +356,15 @@ def robot_detection_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.read()
 
 
+def fair_team_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly team totals beside those without the points of automated accounts."""
+    run = JobRun(spark, "fair_team_scores")
+    fair = run.table("fair_team_scores", schemas.FAIR_TEAM_SCORES)
+    accounts = activity.automated_accounts(tables.play_events(spark, data_dir))
+    fair.append(scores.fair_team_scores(_timed_lines(spark, data_dir), accounts))
+    return fair.read()
+
+
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines more than a minute older than the newest earlier line of their file."""
     lines = tables.score_lines(spark, data_dir)
@@ -381,6 +391,14 @@ def approx_distinct_users_hourly(spark: SparkSession, data_dir: str) -> DataFram
     return approx.approx_distinct_users_hourly(_timed_lines(spark, data_dir))
 
 
+def active_users_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct players in the day and the week up to each hour, from stored hourly sketches alone."""
+    run = JobRun(spark, "active_users_any_period")
+    sketches = run.table("player_sketches", schemas.PLAYER_SKETCHES)
+    sketches.append(approx.hourly_player_sketches(_timed_lines(spark, data_dir)))
+    return approx.users_in_last_hours(sketches.read(), users_24h=24, users_7d=168)
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of event scores per team."""
     return approx.approx_score_quantiles(_accepted_lines(spark, data_dir))
@@ -403,6 +421,11 @@ def team_user_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.team_user_components(_accepted_lines(spark, data_dir))
 
 
+def teams_sharing_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of teams with at least three players in common, and how alike their players are."""
+    return graph.teams_sharing_players(_accepted_lines(spark, data_dir))
+
+
 def _detected_robots(spark: SparkSession, data_dir: str, run: JobRun) -> tuple[DataFrame, DataFrame]:
     labels = run.table("automated_accounts", schemas.AUTOMATED_ACCOUNTS)
     labels.replace(activity.automated_accounts(tables.play_events(spark, data_dir)))
@@ -479,6 +502,17 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe.dedupe_messages(tables.score_messages(spark, data_dir))
 
 
+def files_stream_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team hours for which export files and messages give different totals, each event counted once."""
+    lines = tables.score_lines(spark, data_dir)
+    # A digest tells equal lines apart from others and is shorter to shuffle.
+    digests = lines.select("value", F.unhex(F.md5(F.col("value").cast("binary"))).alias("digest"))
+    once = parsing.timed_events(digests, keep=("digest",)).dropDuplicates(["digest"])
+    first = dedupe.first_deliveries(tables.score_messages(spark, data_dir)).filter(F.col("event_time").isNotNull())
+    published = parsing.parse_events(first, keep=("event_time",))
+    return scores.differing_totals(scores.team_scores(once, scores.HOUR), scores.team_scores(published, scores.HOUR))
+
+
 # -- streaming jobs -------------------------------------------------------------
 
 APPROX_DISTINCT_USERS = schemas.declare(
@@ -552,6 +586,28 @@ def team_scores_cutover(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*schemas.TEAM_SCORES.names)
 
 
+def team_scores_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-second team totals published when their window ends, with the scores that came later beside them."""
+    run = JobRun(spark, "team_scores_late_corrections")
+    on_time = run.table("on_time_scores", late_scores.ON_TIME_SCORES)
+    late = run.table("late_scores", late_scores.LATE_SCORES)
+    for messages_so_far in _messages(run, data_dir):
+        late_scores.publish_with_corrections(messages_so_far, on_time, late, run.checkpoint("team_scores"))
+    return late_scores.corrected_scores(on_time.read(), late.read())
+
+
+def scores_with_plays_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that led to each streamed score, and the scores without one."""
+    run = JobRun(spark, "scores_with_plays_stream")
+    table = run.table("score_plays", score_plays.SCORE_PLAYS)
+    n_parts = max(n_replay_parts(tables.read_table(spark, data_dir, name)) for name in ("score_messages", "play_events"))
+    plays = replay(spark, data_dir, "play_events", run.path("landing_plays"), n_parts)
+    for messages_so_far, plays_so_far in zip(_messages(run, data_dir, n_parts), plays):
+        joined = score_plays.scores_with_plays(messages_so_far, plays_so_far)
+        streams.append_stream(joined, table, run.checkpoint("score_plays"))
+    return table.read()
+
+
 def team_scores_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second team totals from a stream that runs while messages arrive, until it is stopped."""
     run = JobRun(spark, "team_scores_live")

@@ -363,3 +363,63 @@ CUTOVER_TEAM_TOTALS_SQL = f"""
 SELECT * FROM ({THIRTY_SECOND_TEAM_TOTALS_SQL}) WHERE window_start < TIMESTAMP '2026-03-06 00:00:00'
 UNION ALL
 SELECT * FROM ({STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL}) WHERE window_start >= TIMESTAMP '2026-03-06 00:00:00'"""
+
+LATE_CORRECTIONS_SQL = with_ctes(
+    LINES_CTE,
+    MESSAGES_CTE,
+    f"""placed AS (SELECT team, score, {_win('attr_ms', 30_000)} AS start_ms, epoch_us(publish_time) AS clock FROM mvalid),
+judged AS (SELECT *, clock >= (start_ms + 30000) * 1000 AS late FROM placed)""",
+) + f"""
+SELECT team, {_ts('start_ms')} AS window_start, CAST(coalesce(sum(score) FILTER (WHERE NOT late), 0) AS BIGINT) AS on_time_score,
+       CAST(coalesce(sum(score) FILTER (WHERE late), 0) AS BIGINT) AS late_score, count(*) FILTER (WHERE late) AS n_late
+FROM judged WHERE (start_ms + 30000) * 1000 <= (SELECT max(clock) FROM placed) GROUP BY team, start_ms"""
+
+# Scores more than 20 minutes before the end of both streams, which the job has certainly given.
+SCORES_WITH_PLAYS_SQL = with_ctes(
+    LINES_CTE,
+    MESSAGES_CTE,
+    """scored AS (SELECT DISTINCT message_id, "user", attr_ms FROM mvalid)""",
+    f"""played AS (SELECT DISTINCT unique_id AS play_id, trim("user", {_WS}) AS "user", play_timestamp FROM play_events)""",
+    """ends AS (SELECT least((SELECT max(attr_ms) FROM scored), (SELECT max(play_timestamp) FROM played)) - 1200000 AS settled)""",
+) + f"""
+SELECT message_id, play_id, s."user", {_ts('attr_ms')} AS event_time, attr_ms - play_timestamp AS lead_ms
+FROM scored s LEFT JOIN played p ON s."user" = p."user" AND attr_ms - play_timestamp BETWEEN 0 AND 10499
+WHERE attr_ms <= (SELECT settled FROM ends)"""
+
+TEAMS_SHARING_PLAYERS_SQL = with_ctes(
+    LINES_CTE,
+    """members AS (SELECT DISTINCT team, "user" FROM accepted)""",
+    """sizes AS (SELECT team, count(*) AS size FROM members GROUP BY 1)""",
+    """shared AS (SELECT a.team AS team_a, b.team AS team_b, count(*) AS n_shared
+            FROM members a JOIN members b ON a."user" = b."user" AND a.team < b.team GROUP BY 1, 2)""",
+) + """
+SELECT team_a, team_b, n_shared, n_shared / (a.size + b.size - n_shared) AS likeness
+FROM shared JOIN sizes a ON a.team = team_a JOIN sizes b ON b.team = team_b WHERE n_shared >= 3"""
+
+# Exact counts, which the stored sketches estimate.
+DISTINCT_USERS_BEFORE_EACH_HOUR_SQL = with_ctes(
+    LINES_CTE, """active AS (SELECT DISTINCT "timestamp" // 3600000 AS hour, "user" FROM timed)"""
+) + f"""
+SELECT {_ts('h.hour * 3600000')} AS window_start,
+       count(DISTINCT a."user") FILTER (WHERE a.hour > h.hour - 24) AS users_24h, count(DISTINCT a."user") AS users_7d
+FROM (SELECT DISTINCT hour FROM active) h JOIN active a ON a.hour BETWEEN h.hour - 167 AND h.hour GROUP BY h.hour"""
+
+FAIR_TEAM_TOTALS_SQL = f"""
+WITH labels AS ({AUTOMATED_ACCOUNTS_SQL}),
+""" + LINES_CTE.strip() + f"""
+SELECT team, {_ts(_win('"timestamp"', 3_600_000))} AS window_start, CAST(sum(score) AS BIGINT) AS total_score,
+       CAST(coalesce(sum(score) FILTER (WHERE automated IS NOT TRUE), 0) AS BIGINT) AS fair_score
+FROM timed LEFT JOIN labels USING ("user") GROUP BY 1, 2"""
+
+DIFFERING_TOTALS_SQL = with_ctes(
+    LINES_CTE,
+    MESSAGES_CTE,
+    f"""once AS (SELECT DISTINCT ON (value) * FROM timed)""",
+    """firsts AS (SELECT DISTINCT ON (coalesce('u' || attributes['unique_id'], 'm' || message_id)) *
+            FROM mparsed ORDER BY coalesce('u' || attributes['unique_id'], 'm' || message_id), publish_time, message_id)""",
+    f"""f AS (SELECT team, {_win('"timestamp"', 3_600_000)} AS ms, CAST(sum(score) AS BIGINT) AS file_score FROM once GROUP BY 1, 2)""",
+    f"""m AS (SELECT team, {_win('attr_ms', 3_600_000)} AS ms, CAST(sum(score) AS BIGINT) AS message_score
+       FROM firsts WHERE ok AND attr_ms BETWEEN {_MIN_MS} AND {_MAX_MS} GROUP BY 1, 2)""",
+) + f"""
+SELECT team, {_ts('ms')} AS window_start, file_score, message_score FROM f FULL JOIN m USING (team, ms)
+WHERE file_score IS DISTINCT FROM message_score"""

@@ -61,6 +61,12 @@ USER_SCORES = declare(("total_score", LONG), ("user", STRING))
 # Totals per team and event-time window.
 TEAM_SCORES = declare(("team", STRING), ("total_score", LONG), ("window_start", TIMESTAMP))
 
+# Team totals per window with and without the points of automated accounts.
+FAIR_TEAM_SCORES = declare(("team", STRING), ("window_start", TIMESTAMP), ("total_score", LONG), ("fair_score", LONG))
+
+# Mergeable sketches of the distinct users per team and hour.
+PLAYER_SKETCHES = declare(("team", STRING), ("window_start", TIMESTAMP), ("users", T.BinaryType()))
+
 # Accounts labelled by how fast they score after a play.
 AUTOMATED_ACCOUNTS = declare(("user", STRING), ("n_plays", LONG), ("n_fast", LONG), ("automated", T.BooleanType()))
 

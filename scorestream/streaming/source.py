@@ -54,6 +54,11 @@ def stream_stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
     return spark.readStream.schema(DECLARED[name]).parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
+def n_replay_parts(stored: DataFrame) -> int:
+    """How many parts of about ``ROWS_PER_BATCH`` rows a stored table has, one at least."""
+    return max(1, math.ceil(stored.count() / ROWS_PER_BATCH))
+
+
 def replay(spark: SparkSession, data_dir: str, name: str, landing_dir: str, n_parts: int | None = None) -> Iterator[DataFrame]:
     """Streams to run a job on one after the other, each holding more of a stored table than the one before.
 
@@ -64,7 +69,7 @@ def replay(spark: SparkSession, data_dir: str, name: str, landing_dir: str, n_pa
     one part. A part reads only the row groups that reach into its times.
     """
     stored = read_table(spark, data_dir, name)
-    n_parts = n_parts or max(1, math.ceil(stored.count() / ROWS_PER_BATCH))
+    n_parts = n_parts or n_replay_parts(stored)
     if n_parts == 1:
         yield stream_stored_table(spark, data_dir, name)
         return
@@ -84,7 +89,7 @@ def arrival_parts(rows: DataFrame, column: str, n_parts: int) -> list[DataFrame]
     cuts = rows.select(number.cast("double").alias("at")).approxQuantile("at", shares, min(0.01, 0.1 / n_parts))
     if not cuts:
         # One part, or no row with a time.
-        return [rows]
+        return [rows, *[rows.limit(0)] * (n_parts - 1)]
     at = F.col(column)
     bounds = [F.timestamp_micros(F.lit(int(cut))) if is_timestamp else F.lit(int(cut)) for cut in cuts]
     between = [(at > lower) & (at <= upper) for lower, upper in zip(bounds, bounds[1:])]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorestream.plans import queries
@@ -68,3 +69,26 @@ def test_sample_is_reproducible_and_sized(spark, data_root):
     assert first == again
     assert len({(r.source_file, r.line_no) for r in first}) == len(first)
     assert abs(len(first) - 0.01 * n) <= 4 * math.sqrt(0.01 * 0.99 * n) + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stored_sketches_answer_for_any_period(spark, data_root, folder):
+    from scorestream.plans import queries, reference_sql
+    from tests.compare import duckdb_rows, spark_rows
+
+    found = {row[0]: row[1:] for row in spark_rows(queries.active_users_any_period(spark, f"{data_root}/{folder}"))}
+    _, rows = duckdb_rows(reference_sql.DISTINCT_USERS_BEFORE_EACH_HOUR_SQL, f"{data_root}/{folder}")
+    assert found.keys() == {row[0] for row in rows}
+    for start, *exact in rows:
+        assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(found[start], exact))
+
+
+def test_periods_skip_quiet_hours_and_count_the_empty_name(spark):
+    from scorestream.operators import approx
+
+    hours = {0: ["a", ""], 1: ["b"], 5: ["a", "c"], 30: ["d"]}
+    rows = [("T", user, hour * 3600) for hour, users in hours.items() for user in users]
+    events = spark.createDataFrame(rows, "team string, user string, s long").selectExpr("team", "user", "timestamp_seconds(s) AS event_time")
+    found = approx.users_in_last_hours(approx.hourly_player_sketches(events), one=1, five=5, six=6, day=24)
+    rows = found.selectExpr("unix_seconds(window_start) div 3600", "one", "five", "six", "day").collect()
+    assert sorted(map(tuple, rows)) == [(0, 2, 2, 2, 2), (1, 1, 3, 3, 3), (5, 2, 3, 4, 4), (30, 1, 1, 1, 1)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from scorestream.operators import activity, graph, models, parsing
@@ -141,3 +144,16 @@ def test_models_score_after_an_observed_job_in_the_same_session(spark, small_dir
     assert models.robot_detection(events, _robot_inputs(spark, small_dir)[1], model_dir=f"{scratch}/robots").count() > 0
     assert models.user_activity_clusters(events, model_dir=f"{scratch}/clusters").count() > 0
     assert models.forecast_team_scores(events, model_dir=f"{scratch}/forecast").count() > 0
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 3])
+def test_shared_players_equal_brute_force_with_a_player_in_every_team(spark, min_shared):
+    draw = random.Random(min_shared)
+    teams = {f"T{i}": {f"u{draw.randrange(60)}" for _ in range(draw.randrange(1, 12))} | {"everywhere"} for i in range(80)}
+    events = spark.createDataFrame([(team, user) for team, users in teams.items() for user in users] * 2, "team string, user string")
+    expected = {
+        (a, b, len(teams[a] & teams[b]), len(teams[a] & teams[b]) / len(teams[a] | teams[b]))
+        for a in teams for b in teams if a < b and len(teams[a] & teams[b]) >= min_shared
+    }
+    found = [tuple(row) for row in graph.teams_sharing_players(events, min_shared).collect()]
+    assert len(found) == len(expected) and set(found) == expected

@@ -64,6 +64,10 @@ CHECKED = {
     "player_retention": reference_sql.PLAYER_RETENTION_SQL,
     "robot_detection_labels": reference_sql.AUTOMATED_ACCOUNTS_SQL,
     "team_scores_cutover": reference_sql.CUTOVER_TEAM_TOTALS_SQL,
+    "team_scores_late_corrections": reference_sql.LATE_CORRECTIONS_SQL,
+    "teams_sharing_players": reference_sql.TEAMS_SHARING_PLAYERS_SQL,
+    "fair_team_scores": reference_sql.FAIR_TEAM_TOTALS_SQL,
+    "files_stream_reconciliation": reference_sql.DIFFERING_TOTALS_SQL,
     "team_scores_live": reference_sql.STREAM_THIRTY_SECOND_TEAM_TOTALS_SQL,
     "user_scores_incremental_merge": reference_sql.USER_TOTALS_SQL,
     "hourly_team_scores_stream": reference_sql.STREAM_HOURLY_TEAM_TOTALS_SQL,
@@ -94,3 +98,14 @@ def test_read_game_events_refuses_both_or_neither(spark, small_dir):
         read_game_events()
     with pytest.raises(SourceChoiceError):
         read_game_events(lines=tables.score_lines(spark, small_dir), messages=tables.score_messages(spark, small_dir))
+
+
+@pytest.mark.parametrize("rows_per_batch", [10**7, 200])
+def test_every_settled_score_has_its_plays(spark, small_dir, monkeypatch, rows_per_batch):
+    from scorestream.streaming import source
+
+    monkeypatch.setattr(source, "ROWS_PER_BATCH", rows_per_batch)
+    _, expected = duckdb_rows(reference_sql.SCORES_WITH_PLAYS_SQL, small_dir)
+    settled = max(row[3] for row in expected)
+    found = [row for row in spark_rows(queries.scores_with_plays_stream(spark, small_dir)) if row[3] <= settled]
+    assert expected and not diff(found, expected), diff(found, expected)

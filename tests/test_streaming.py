@@ -227,6 +227,7 @@ def test_stream_load_and_counters_survive_a_restart(spark, small_dir, scratch):
         "import_messages_stream",
         "stream_parse_metrics",
         "stream_quarantine",
+        "team_scores_late_corrections",
     ],
 )
 def test_bounded_batches_give_the_same_result(spark, small_dir, monkeypatch, job):
