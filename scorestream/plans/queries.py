@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorestream import schemas
-from scorestream.operators import activity, approx, dedupe, graph, messages, models, parsing, rankings, reports, scores
+from scorestream.operators import activity, approx, dedupe, graph, messages, models, parsing, rankings, reports, scores, strength
 from scorestream.plans import batch
 from scorestream.plans.incremental import IncrementalUserTotals, before_hour
 from scorestream.plans.run import JobRun
@@ -292,6 +292,11 @@ def team_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.team_running_total(_hourly(spark, data_dir))
 
 
+def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's strength, from which teams it outscores hour by hour."""
+    return strength.team_strength(_hourly(spark, data_dir))
+
+
 def team_window_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each team's hourly total against its previous active hour."""
     return rankings.team_window_delta(_hourly(spark, data_dir))
