@@ -99,6 +99,10 @@ def find_candidates(docs: DataFrame, text: str = "text", path: str | None = None
     return docs.select("doc_id", where, found).select("doc_id", "path", "found.*")
 
 
+#: Shorter secrets show none of their characters.
+SHOWN_FROM = 20
+
+
 def common_words(docs: DataFrame, text: str = "text", most: int = 400) -> list[str]:
     """The ``most`` frequent words of three to six letters, counted over all documents."""
     words = docs.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word"))
@@ -131,12 +135,15 @@ def add_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
     return candidates.withColumns({name: values[name].cast("double") for name in FEATURES})
 
 
-def train_forest(findings: DataFrame, max_per_label: int = 10_000, trees: int = 40, seed: int = 7) -> PipelineModel:
+def train_forest(findings: DataFrame, max_per_label: int = 10_000, trees: int = 40, seed: int = 7) -> PipelineModel | None:
     """Fit the forest on findings with features and a ``label`` (1: a secret).
 
     At most ``max_per_label`` findings of each label are used, chosen by hash.
+    Without findings of both labels there is no forest.
     """
     labelled = findings.where("label in (0, 1)").select(F.col("label").cast("double").alias("label"), "candidate", *FEATURES)
+    if labelled.select("label").distinct().count() < 2:
+        return None
     order = F.xxhash64("candidate", *FEATURES)
     parts = [labelled.where(F.col("label") == label).orderBy(order).limit(max_per_label) for label in (0, 1)]
     forest = RandomForestClassifier(
@@ -145,18 +152,23 @@ def train_forest(findings: DataFrame, max_per_label: int = 10_000, trees: int =
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(reduce(DataFrame.union, parts))
 
 
-def judge(candidates: DataFrame, model: PipelineModel) -> DataFrame:
+def judge(candidates: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Candidates with the probability that each is a secret.
 
-    The secret itself is left out; its digest links equal ones, and its first
-    characters help to find it.
+    The secret itself is left out; its digest links equal ones, and the first
+    characters of a long one help to find it. Without a forest every candidate
+    counts as a secret, with a probability of one half.
     """
-    judged = model.transform(candidates).withColumn("probability", vector_to_array("probability")[1])
+    if model is None:
+        judged = candidates.withColumn("probability", F.lit(0.5))
+    else:
+        judged = model.transform(candidates).withColumn("probability", vector_to_array("probability")[1])
+    shown = F.when(F.char_length("candidate") >= SHOWN_FROM, F.substring("candidate", 1, 4)).otherwise(F.lit(""))
     return judged.select(
         "doc_id",
         "start",
         F.char_length("candidate").alias("length"),
-        F.concat(F.substring("candidate", 1, 4), F.lit("…")).alias("preview"),
+        F.concat(shown, F.lit("…")).alias("preview"),
         F.sha2("candidate", 256).alias("secret_sha256"),
         "probability",
         (F.col("probability") >= 0.5).alias("is_secret"),

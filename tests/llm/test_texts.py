@@ -135,6 +135,16 @@ def test_archives_round_trip(spark, scratch):
     assert {r.payload_digest for r in revisits} == {kept.payload_digest}
 
 
+def test_candidates_without_a_forest_all_count_as_secrets(spark):
+    # A made-up password, too short to show any of it.
+    docs = spark.createDataFrame([(1, "password = x#1y", "src")], "doc_id long, text string, source string")
+    for rows, expected in ((docs, [(1, "…", 0.5, True)]), (docs.limit(0), [])):
+        found = secret_scan.add_features(secret_scan.find_candidates(rows, path="source"), secret_scan.common_words(rows))
+        model = secret_scan.train_forest(found.withColumn("label", F.lit(1)))
+        judged = secret_scan.judge(found, model).select("doc_id", "preview", "probability", "is_secret")
+        assert model is None and [tuple(row) for row in judged.collect()] == expected
+
+
 def test_secrets_are_told_from_long_words(spark):
     def secret(i: int) -> str:  # random digits, no real credential
         return "".join("0123456789abcdef"[hash((i, k)) % 16] for k in range(40))
