@@ -14,10 +14,11 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, IntegerType, StructField, StructType
 
 from scorestream.llm.arrow import add_text_columns
 from scorestream.sources.tables import read_table
+from scorestream.workspace import reliable_checkpoint
 
 WORD = re.compile(r"\w+")
 NGRAM_SIZES = (3, 4, 5, 6)
@@ -98,47 +99,25 @@ def subword_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(
-    bags: list[tuple[np.ndarray, np.ndarray]],
+    averages: np.ndarray,
     labels: np.ndarray,
     weights: np.ndarray,
     dimensions: int = 4,
     epochs: int = 200,
     rate: float = 0.02,
     decay: float = 1e-3,
-    embedded: int = 512,
     seed: int = 7,
-) -> SubwordModel:
-    """Fit embeddings and softmax together by full-batch Adam.
+) -> tuple[np.ndarray, float]:
+    """Fit embeddings and softmax together by full-batch Adam: each n-gram's share of the log-odds, and the bias.
 
-    The ``embedded`` n-grams that tell the labels apart best get a vector; all
-    others count in the averages with a vector of zero.
+    ``averages`` has a row for each document and a column for each n-gram.
     """
-    share = float(np.average(labels, weights=weights)) if len(labels) else 0.5
-    log_odds = np.zeros(BUCKETS, np.float32)
-    if not len(labels) or not 0 < share < 1:
-        return SubwordModel(log_odds, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    seen = np.zeros((2, BUCKETS), np.float32)
-    for (buckets, _), label in zip(bags, labels):
-        seen[int(label), buckets] += 1
-    sizes = np.bincount(labels.astype(int), minlength=2)[:, None]
-    rates = seen / sizes
-    spread = (seen.sum(axis=0) + 1) / sizes.sum()
-    apart = np.abs(rates[1] - rates[0]) / np.sqrt(spread * (1.001 - np.minimum(spread, 1)))
-    apart[seen.sum(axis=0) < 3] = 0
-    chosen = np.sort(np.argsort(-apart, kind="stable")[:embedded])
-    chosen = chosen[apart[chosen] > 0]
-    column = np.full(BUCKETS, -1, np.int32)
-    column[chosen] = np.arange(len(chosen))
-    averages = np.zeros((len(bags), len(chosen)), np.float32)
-    for row, (buckets, shares) in enumerate(bags):
-        at = column[buckets]
-        averages[row, at[at >= 0]] = shares[at >= 0]
     scale = 1 / np.sqrt(np.square(averages).mean(axis=0) + 1e-12)
-    averages *= scale
+    averages = averages * scale
 
     random = np.random.default_rng(seed)
     parameters = [
-        random.normal(0, 0.01, (len(chosen), dimensions)).astype(np.float32),
+        random.normal(0, 0.01, (averages.shape[1], dimensions)).astype(np.float32),
         random.normal(0, 1.0, (dimensions, 2)).astype(np.float32),
         np.zeros(2, np.float32),
     ]
@@ -158,8 +137,7 @@ def train(
             move = (first[i] / (1 - 0.9**step)) / (np.sqrt(second[i] / (1 - 0.99**step)) + 1e-8)
             parameters[i] = (parameters[i] - rate * move).astype(np.float32)
     embedding, output, bias = parameters
-    log_odds[chosen] = (embedding @ (output[:, 1] - output[:, 0])) * scale
-    return SubwordModel(log_odds, float(bias[1] - bias[0]))
+    return (embedding @ (output[:, 1] - output[:, 0])) * scale, float(bias[1] - bias[0])
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, max_per_label: int) -> DataFrame:
@@ -179,25 +157,53 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_per_label: int) -> D
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_per_label: int = 2000) -> SubwordModel:
+def telling_subwords(bags: DataFrame, most: int) -> DataFrame:
+    """The ``most`` n-grams whose presence tells the labels apart best, as ``bucket``; rare ones are left out."""
+    sizes = {label: bags.where(F.col("label") == label).count() for label in (0, 1)}
+    seen = bags.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+        F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("clean")
+    )
+    both = F.col("toxic") + F.col("clean")
+    spread = (both + 1) / sum(sizes.values())
+    apart = F.abs(F.col("toxic") / sizes[1] - F.col("clean") / sizes[0]) / F.sqrt(spread * (1.001 - F.least(spread, F.lit(1.0))))
+    ranked = seen.where(both >= 3).select("bucket", apart.alias("apart")).where("apart > 0")
+    return ranked.orderBy(F.desc("apart"), "bucket").limit(most).select("bucket")
+
+
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_per_label: int = 2000, embedded: int = 512) -> SubwordModel:
     """Train on a bounded sample of labelled documents.
 
-    At most ``2 * max_per_label`` documents reach the driver, as the weights
-    of their n-grams; tasks take the texts apart.
+    At most ``max_per_label`` documents of each label are taken apart by tasks.
+    The ``embedded`` n-grams that tell the labels apart best get a vector; all
+    others count in the averages with a vector of zero. Only the weights of the
+    former reach the driver. A vocabulary of more than some thirty toxic words
+    needs a larger ``embedded``.
     """
-    bag_type = StructType([StructField("buckets", BinaryType()), StructField("shares", BinaryType())])
+    bag_type = StructType([StructField("buckets", ArrayType(IntegerType())), StructField("shares", ArrayType(FloatType()))])
 
-    def bags_of(texts: list[str | None]) -> list[list[bytes]]:
-        bags = [subword_bag(text) for text in texts]
-        return [[buckets.tobytes() for buckets, _ in bags], [shares.tobytes() for _, shares in bags]]
+    def bags_of(texts: list[str | None]) -> list[list[np.ndarray]]:
+        return [list(column) for column in zip(*map(subword_bag, texts))]
 
     sample = sample_labelled(docs, labels, max_per_label)
-    rows = add_text_columns(sample, "text", bag_type, bags_of).drop("text").toPandas()
-    rows = rows.sort_values(["doc_id", "buckets", "shares"], ignore_index=True)
-    bags = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for b, s in zip(rows.buckets, rows.shares)]
-    per_label = rows.groupby("label").size()
-    weights = (rows.labelled / rows.label.map(per_label)).to_numpy(float)
-    return train(bags, rows.label.to_numpy(int), weights)
+    bags = reliable_checkpoint(add_text_columns(sample, "text", bag_type, bags_of).drop("text"))
+    bags = bags.withColumn("row", F.monotonically_increasing_id())
+    rows = bags.select("row", "doc_id", "label", "labelled").toPandas().sort_values(["doc_id", "row"], ignore_index=True)
+    log_odds = np.zeros(BUCKETS, np.float32)
+    weights = (rows.labelled / rows.label.map(rows.groupby("label").size())).to_numpy(float)
+    toxic = rows.label.to_numpy(int)
+    share = float(np.average(toxic, weights=weights)) if len(rows) else 0.5
+    if not len(rows) or not 0 < share < 1:
+        return SubwordModel(log_odds, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
+
+    chosen = np.sort(np.array([row.bucket for row in telling_subwords(bags, embedded).collect()], np.int64))
+    telling = docs.sparkSession.createDataFrame([(int(bucket),) for bucket in chosen], "bucket int")
+    held = bags.select("row", F.explode(F.arrays_zip("buckets", "shares")).alias("held")).select("row", "held.*")
+    found = held.join(F.broadcast(telling), F.col("buckets") == F.col("bucket")).select("row", "bucket", "shares").toPandas()
+    averages = np.zeros((len(rows), len(chosen)), np.float32)
+    place = dict(zip(rows["row"], range(len(rows))))
+    averages[found["row"].map(place).to_numpy(int), np.searchsorted(chosen, found.bucket)] = found.shares
+    log_odds[chosen], bias = train(averages, toxic, weights)
+    return SubwordModel(log_odds, bias)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel, text: str = "text", score: str = "score") -> DataFrame:
