@@ -5,14 +5,18 @@ suffix array. Every piece of the vocabulary is looked up in it by binary
 search, which gives all places it occurs at: the edges of a lattice. Sorted by
 position, they are relaxed in order of merit: the best edge that joins two
 neighbouring symbols of a word does so, until no edge fits. That is the order
-in which a BPE model merges, so the ids equal the model's own.
+in which a BPE model merges, so the ids equal the model's own. Ordinary words
+are relaxed side by side, one edge of each at a time; a long run without blanks
+keeps its edges in a queue, so its time grows with its length and not faster.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +30,14 @@ from scorestream.sources.tables import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 PIECE_BITS = 20
 #: Text encoded at a time; looking up the whole vocabulary is worth it for many words at once.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
+#: Characters of new words indexed at a time. The index takes some 200 times as many bytes.
+INDEXED_CHARACTERS = 1 << 19
+#: Words with more characters than this are relaxed by a queue.
+LONG_WORD = 200
 
 
 class Vocabulary:
@@ -85,7 +93,10 @@ class Encoder:
             self.known.clear()
         fresh = list(set().union(*words) - self.known.keys())
         if fresh:
-            self.known.update(zip(fresh, encode_words(fresh, self.vocabulary)))
+            sizes = np.array([len(word) for word in fresh])
+            cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // INDEXED_CHARACTERS)) + 1
+            for first, after in zip([0, *cuts.tolist()], [*cuts.tolist(), len(fresh)]):
+                self.known.update(zip(fresh[first:after], encode_words(fresh[first:after], self.vocabulary)))
         ids = self.known.__getitem__
         return [b"".join(map(ids, own)) for own in words]
 
@@ -160,6 +171,43 @@ def piece_occurrences(order: np.ndarray, columns: list[np.ndarray], vocabulary:
     return piece, order[np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)]
 
 
+def relax_by_queue(
+    start: np.ndarray, end: np.ndarray, merits: np.ndarray, edge: np.ndarray, rank: np.ndarray, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Join the symbols of one word, best edge first, and return those that remain.
+
+    ``merits`` has the rank of the edge over each symbol and the next, or -1;
+    ``edge`` and ``rank`` hold the word's edges by position and length.
+    """
+    first, last, edges = start.tolist(), end.tolist(), memoryview(edge)
+    count = len(first)
+    before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+    # Rank, place and length share one integer: the best edge comes first, the leftmost of equals.
+    queue = [
+        merit << 48 | left << 16 | last[left + 1] - first[left] for left, merit in enumerate(merits.tolist()) if merit >= 0
+    ]
+    heapify(queue)
+    while queue:
+        best = heappop(queue)
+        left = best >> 16 & 0xFFFFFFFF
+        right = after[left]
+        if last[left] < 0 or right == count or last[right] - first[left] != best & 0xFFFF:
+            continue  # one of its symbols has joined another since
+        last[left], last[right] = last[right], -1
+        after[left] = after[right]
+        if after[left] < count:
+            before[after[left]] = left
+        for a, b in ((before[left], left), (left, after[left])):
+            if a < 0 or b == count:
+                continue
+            length = last[b] - first[a]
+            wanted = first[a] * step + length
+            if length < step and (at := bisect_left(edges, wanted)) < len(edges) and edges[at] == wanted:
+                heappush(queue, int(rank[at]) << 48 | a << 16 | length)
+    ends = np.array(last)
+    return start[ends >= 0], ends[ends >= 0]
+
+
 def encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
     """Ids of each word, as 32-bit integers."""
     encoded = [word.encode("utf-8", "surrogatepass") for word in words]
@@ -188,6 +236,18 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> list[bytes]:
 
     if len(edge):
         value = np.append(merit(np.arange(len(start) - 1), np.arange(1, len(start))), worst)
+        symbols = np.bincount(word)
+        if (symbols > LONG_WORD).any():
+            borders = np.append(0, np.cumsum(symbols))
+            for long_word in np.flatnonzero(symbols > LONG_WORD):
+                own = slice(borders[long_word], borders[long_word + 1])
+                low, high = np.searchsorted(edge, [start[own][0] * step, end[own][-1] * step])
+                merits = np.where(value[own] == worst, -1, value[own] >> 32)
+                done.append(relax_by_queue(start[own], end[own], merits, edge[low:high], vocabulary.rank[piece[low:high]], step))
+            short = (symbols <= LONG_WORD)[word]
+            start, end, word, value = start[short], end[short], word[short], value[short]
+            fits = value != worst
+            value[fits] = value[fits] >> 32 << 32 | np.flatnonzero(fits)
         while len(start):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             best = np.minimum.reduceat(value, first)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from scorestream.llm import decontamination, fingerprints, pseudonyms, secret_scan, sentencepiece_bpe, toxicity, web_archives
@@ -103,6 +106,20 @@ def test_token_ids_equal_the_models_and_round_trip(docs):
     assert [len(ids) // 4 for ids in encoder.encode(odd)] == [len(model.encode(text)) for text in odd]
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "的一是不了人我在", "abcdefghijklmnopqrstuvwxyz0123456789+/"])
+def test_long_runs_without_blanks_have_the_models_ids(letters, monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    path = sentencepiece_bpe.model_path()
+    model, vocabulary = SentencePieceProcessor(model_file=path), sentencepiece_bpe.Vocabulary(path)
+    monkeypatch.setattr(sentencepiece_bpe, "INDEXED_CHARACTERS", 4_000)
+    choose = random.Random(7)
+    texts = ["".join(choose.choices(letters, k=size)) for size in (199, 200, 201, 5_000, 60_000)]
+    texts.append(f"short words {texts[2]} around {texts[3]} it")
+    encoded = sentencepiece_bpe.Encoder(vocabulary).encode(texts)
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in encoded] == [model.encode(text) for text in texts]
+
+
 def test_fingerprints_and_block_tables(spark, docs):
     prints = fingerprints.add_fingerprints(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), "doc_id", {"text": "print"})
     by_id = {r.doc_id: r.print for r in prints.collect()}
