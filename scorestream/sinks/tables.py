@@ -176,3 +176,29 @@ class ResultTable:
         self.spark.sql(f"ALTER TABLE {_quote(self.name)} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
+    def replace_partitions(self, df: DataFrame, values: list[str]) -> None:
+        """Replace the partitions named by ``values``; one that ``df`` has no rows for ends up empty.
+
+        The new rows are complete in a folder of their own before the catalog
+        points the first partition at them, so a failed write changes nothing.
+        For tables with one partition column of strings.
+        """
+        require_schema(df, self.schema)
+        if len(self.partition_by) != 1:
+            raise ValueError(f"{self.name} needs exactly one partition column")
+        self.create_if_missing()
+        (column,) = self.partition_by
+        location = self._write_version(df)
+        written = self.spark.read.schema(self.schema).parquet(location).select(column).distinct()
+        filled = {row[0] for row in written.collect()}
+        if not filled <= set(values):
+            raise ValueError(f"rows outside the replaced partitions: {sorted(filled - set(values))}")
+        for value in values:
+            partition = f"ALTER TABLE {_quote(self.name)} {{}} PARTITION (`{column}` = '{value}')"
+            if value in filled:
+                folder = f"{location}/{column}={value}"
+                self.spark.sql(f"{partition.format('ADD IF NOT EXISTS')} LOCATION '{folder}'")
+                self.spark.sql(f"{partition.format('')} SET LOCATION '{folder}'")
+            else:
+                self.spark.sql(partition.format("DROP IF EXISTS"))
+        self.spark.catalog.refreshTable(self.name)
