@@ -308,3 +308,33 @@ def test_new_files_are_loaded_once_however_they_arrive(spark, scratch):
     ]
     assert [tuple(r) for r in rejected] == [(names[0], texts[names[0]][0]), (names[1], ""), (names[1], "junk")]
     assert load([names[2:], [], names[:1], names[1:2]]) == (loaded, rejected)
+
+
+def test_scores_meet_only_the_plays_around_them(spark, scratch, capsys):
+    import uuid
+
+    from scorestream.sinks.tables import ResultTable
+    from scorestream.streaming import score_plays
+
+    lead = score_plays.MAX_LEAD_MS
+    # The start of a stretch of time, so that plays lie on both sides of it.
+    edge = BASE_MS // (4 * (lead + 1)) * 4 * (lead + 1)
+    end = edge + 86_400_000
+    # Made-up scores and plays of one player, then one of each that lets the stream forget them.
+    scored = {"a": edge, "b": edge + lead, "c": edge - lead - 2, "end": end}
+    played = {"p0": edge, "p1": edge - 1, "p2": edge - lead, "p3": edge - lead - 1, "p4": edge + lead + 1, "end": end + 1}
+    sent = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(name, sent, f"u,T,1, 0, x,{name}", {"timestamp": str(ms)}) for name, ms in scored.items()]
+    spark.createDataFrame(rows, schemas.SCORE_MESSAGES).write.parquet(f"{scratch}/landing")
+    plays = spark.createDataFrame([(name, "u", ms) for name, ms in played.items()], "unique_id string, user string, play_timestamp long")
+    plays.write.parquet(f"{scratch}/plays")
+    joined = score_plays.scores_with_plays(
+        read_message_stream(spark, f"{scratch}/landing"), spark.readStream.schema(plays.schema).parquet(f"{scratch}/plays")
+    )
+    joined.explain()
+    (join,) = [line for line in capsys.readouterr().out.splitlines() if "StreamingSymmetricHashJoin" in line]
+    assert "stretch" in join.split("]")[0]
+    table = ResultTable(spark, f"default.sp_{uuid.uuid4().hex[:8]}", score_plays.SCORE_PLAYS, f"{scratch}/out")
+    streams.append_stream(joined, table, f"{scratch}/ckpt")
+    found = sorted((r.message_id, r.play_id or "", r.lead_ms) for r in table.read().collect())
+    assert found == [("a", "p0", 0), ("a", "p1", 1), ("a", "p2", lead), ("b", "p0", lead), ("c", "", None)]
