@@ -7,12 +7,8 @@ into micro-batches changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from scorestream import schemas
 from scorestream.operators import messages as msg
@@ -43,30 +39,16 @@ def judged_messages(messages: DataFrame, window_ms: int) -> DataFrame:
 def on_time_scores(messages: DataFrame, window_ms: int) -> DataFrame:
     """Each window's total over its on-time messages, once the clock has reached its end.
 
-    A team's window keeps one number as state, which a timer publishes and
-    removes. The messages have to arrive in order of publish time.
+    An on-time message opens a session from its publish time to its window's
+    end. A team's sessions for one window share that end, so they merge into
+    one, which closes on time by the clock and keeps one number as state. The
+    messages have to arrive in order of publish time.
     """
-
-    def publish(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        team, start_ms = key
-        total = state.get[0] if state.exists else 0
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame({"team": [team], "start_ms": [start_ms], "on_time_score": [total]})
-            return
-        state.update((total + sum(int(batch["score"].sum()) for batch in batches),))
-        # A timer goes off once the clock is past it.
-        state.setTimeoutTimestamp(int(start_ms) + window_ms - 1)
-
-    # Late messages move the clock too, so they are left out only after it is set.
-    clocked = judged_messages(messages, window_ms).withWatermark("publish_time", "0 seconds").filter(~F.col("late"))
-    totals = clocked.select("team", "start_ms", "score", "publish_time").groupBy("team", "start_ms").applyInPandasWithState(
-        publish,
-        "team string, start_ms long, on_time_score long",
-        "total long",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    clocked = judged_messages(messages, window_ms).withWatermark("publish_time", "0 seconds")
+    left = (F.col("start_ms") + window_ms) * 1000 - F.unix_micros("publish_time")
+    # Late messages move the clock too. A filter by publish time, unlike one by the flag, stays behind the watermark.
+    session = F.session_window("publish_time", F.make_interval(secs=left.cast("decimal(18,0)") / 1_000_000))
+    totals = clocked.filter(left > 0).groupBy("team", "start_ms", session).agg(F.sum("score").alias("on_time_score"))
     return totals.select("team", F.timestamp_millis("start_ms").alias("window_start"), "on_time_score")
 
 

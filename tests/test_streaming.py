@@ -338,3 +338,32 @@ def test_scores_meet_only_the_plays_around_them(spark, scratch, capsys):
     streams.append_stream(joined, table, f"{scratch}/ckpt")
     found = sorted((r.message_id, r.play_id or "", r.lead_ms) for r in table.read().collect())
     assert found == [("a", "p0", 0), ("a", "p1", 1), ("a", "p2", lead), ("b", "p0", lead), ("c", "", None)]
+
+
+def test_windows_are_published_once_by_the_clock_without_python(spark, scratch, capsys):
+    import uuid
+
+    from scorestream.sinks.tables import ResultTable
+    from scorestream.streaming import late_scores
+
+    # (published, happened, score) in seconds. The second message is sent before its window begins,
+    # the fourth as its window ends, and the last, a late one, moves the clock.
+    files = [[(5, 1, 1), (6, 65, 2)], [(29, 2, 4), (30, 3, 8)], [(31, 31, 16), (59, 30, 32)], [(89, 60, 64)], [(95, 10, 128)]]
+    for n, sent in enumerate(files):
+        rows = [
+            (f"{n}-{i}", dt.datetime.fromtimestamp(BASE_MS / 1000 + at, dt.timezone.utc), f"u,T,{score}, 0, x", {"timestamp": str(BASE_MS + event * 1000)})
+            for i, (at, event, score) in enumerate(sent)
+        ]
+        spark.createDataFrame(rows, schemas.SCORE_MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        time.sleep(0.02)
+    stream = read_message_stream(spark, f"{scratch}/landing", REPLAY_FILES_PER_BATCH)
+    late_scores.on_time_scores(stream, 30_000).explain()
+    assert "Pandas" not in capsys.readouterr().out
+    suffix = uuid.uuid4().hex[:8]
+    on_time = ResultTable(spark, f"default.ot_{suffix}", late_scores.ON_TIME_SCORES, f"{scratch}/on_time")
+    late = ResultTable(spark, f"default.lt_{suffix}", late_scores.LATE_SCORES, f"{scratch}/late")
+    for _ in range(2):
+        late_scores.publish_with_corrections(stream, on_time, late, f"{scratch}/ckpt")
+        published = sorted((int(r.window_start.timestamp() - BASE_MS / 1000), r.on_time_score) for r in on_time.read().collect())
+        assert published == [(0, 5), (30, 48), (60, 66)]
+        assert sorted(r.score for r in late.read().collect()) == [8, 128]
